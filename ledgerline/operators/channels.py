@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline import schemas
+from ledgerline.workspace import materialize
 
 # A channel catalogue is a small dimension table; beyond this many rows it is
 # joined with a regular shuffle join instead of a broadcast.
@@ -81,7 +82,11 @@ def audience_rule(usage: DataFrame, used: str, unused: str, threshold: Column |
 
 
 def audience(usage: DataFrame, used: str, unused: str, threshold: Column | float | None = None) -> DataFrame:
-    """Matrix rows that use ``used`` more than ``threshold`` and never ``unused``."""
+    """Matrix rows that use ``used`` more than ``threshold`` and never ``unused``.
+
+    The default threshold reads ``usage`` a second time, so pass a matrix that is
+    stored or materialised rather than one still to be aggregated from messages.
+    """
     return usage.where(audience_rule(usage, used, unused, threshold))
 
 
@@ -115,10 +120,10 @@ def successor_audiences(payments: DataFrame, catalogue: DataFrame) -> DataFrame:
     is the channel's payment total divided by the number of customers, and the
     "never used the successor" test is an anti join on ``(oid, name, successor)``.
     Customer keys are compared null-safely because a null id is a customer of
-    its own.
+    its own.  The counts are materialised once, since four branches read them.
     """
-    counts = payments.groupBy("oid", "name", F.col("ptype").alias("code")).agg(
-        F.count(F.lit(1)).alias("uses")
+    counts = materialize(
+        payments.groupBy("oid", "name", F.col("ptype").alias("code")).agg(F.count(F.lit(1)).alias("uses"))
     )
     customers = counts.select("oid", "name").distinct().agg(F.count(F.lit(1))).scalar()
     cat = catalogue.select("code", "channel", "successor_code")

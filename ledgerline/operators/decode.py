@@ -30,7 +30,6 @@ MALFORMED = "malformed_payload"
 OBJECT = "object"
 
 _PARSED = "_payload"
-_STATE = "_payload_state"
 _UNPARSED = "_unparsed_payload"
 
 
@@ -142,7 +141,10 @@ def parse(
     text = F.col("value").cast("string")
     parsed = F.from_json(text, schema, {"columnNameOfCorruptRecord": _UNPARSED})
     carried = list(keep) + (["value"] if with_state and "value" not in keep else [])
-    staged = messages.select(*carried, parsed.alias(_PARSED))
+    # The parsed struct leaves a one-element explode (a Generate node).  A filter on
+    # decoded columns cannot be pushed below a generator's output, so the optimizer
+    # cannot copy the JSON parse into the filter: each payload is parsed once.
+    staged = messages.select(*carried, F.explode(F.array(parsed)).alias(_PARSED))
     out = [F.col(c) for c in carried] + [_field(kind, c) for c in columns]
     if with_state:
         out.append(_state(schema).alias("payload_state"))

@@ -23,7 +23,7 @@ from ledgerline.operators import channels, decode, transfers
 from ledgerline.sources.documents import DocumentStore
 from ledgerline.sources.topics import Topic, publish, read_topic
 from ledgerline.sources.warehouse import RelationalTable, export_csv, read_csv
-from ledgerline.workspace import checkpoint_root
+from ledgerline.workspace import materialize
 
 BANK_VOLUME = "bank_volume"
 LAST_WEEK_STATS = "last_week_stats"
@@ -43,11 +43,6 @@ def require_rows(frame: DataFrame, what: str) -> None:
         raise EmptySourceError(f"{what} is empty; no result was replaced")
 
 
-def _checkpointed(frame: DataFrame) -> DataFrame:
-    checkpoint_root(frame.sparkSession)
-    return frame.checkpoint(eager=True)
-
-
 def transfer_batch_report(
     spark: SparkSession, topic: Topic, store: DocumentStore, as_of: dt.date | str | None = None
 ) -> None:
@@ -62,7 +57,7 @@ def transfer_batch_report(
     decoded = decode.decode_transfers(messages, ["pid", "event_time", "receiver_bank", "amount"], keep=())
     monday, sunday = transfers.previous_week(as_of or transfers.today_utc())
     in_week = parsing.utc_date("event_time").between(F.lit(monday), F.lit(sunday))
-    per_bank = _checkpointed(
+    per_bank = materialize(
         decoded.groupBy(F.col("receiver_bank").alias("bank")).agg(
             F.sum("amount").alias("total_volume"),
             F.sum(F.when(in_week, F.col("amount"))).alias("week_volume"),
@@ -86,7 +81,7 @@ def channel_segmentation(spark: SparkSession, topic: Topic, store: DocumentStore
     messages = read_topic(spark, topic)
     require_rows(messages, f"topic {topic.name}")
     decoded = decode.decode_payments(messages, ["oid", "name", "ptype"], keep=())
-    usage = _checkpointed(channels.usage_matrix(decoded))
+    usage = materialize(channels.usage_matrix(decoded))
     flagged = channels.with_audience_flags(usage)
     store.replace(flagged, CHANNEL_USAGE)
     plain = schemas.USAGE_COLUMNS

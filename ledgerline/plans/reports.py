@@ -21,7 +21,7 @@ from ledgerline.plans import jobs
 from ledgerline.sources.documents import DocumentStore
 from ledgerline.sources.topics import Topic, read_topic
 from ledgerline.sources.warehouse import export_csv, read_csv
-from ledgerline.workspace import new_folder
+from ledgerline.workspace import materialize, new_folder
 
 REPORT_DATE = dt.date(2025, 6, 18)
 RANGE_START, RANGE_END = dt.date(2025, 3, 3), dt.date(2025, 3, 9)
@@ -225,13 +225,16 @@ def virtual_card_candidates_fixed(
 
 
 def qr_audience(spark: SparkSession, folder: str) -> DataFrame:
-    """QR campaign audience: above-average chip users who never paid by QR."""
-    return channels.qr_audience(_usage(spark, folder))
+    """QR campaign audience: above-average chip users who never paid by QR.
+
+    The matrix is written once; its mean and the audience filter both read it.
+    """
+    return channels.qr_audience(materialize(_usage(spark, folder)))
 
 
 def virtual_card_audience(spark: SparkSession, folder: str) -> DataFrame:
     """Virtual-card campaign audience: above-average mail-order users who never used a virtual card."""
-    return channels.virtual_card_audience(_usage(spark, folder))
+    return channels.virtual_card_audience(materialize(_usage(spark, folder)))
 
 
 def successor_audiences(spark: SparkSession, folder: str) -> DataFrame:

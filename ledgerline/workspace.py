@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -29,3 +29,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, unused folder name below the checkpoint folder."""
     return f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """``frame`` written to the checkpoint folder and read from there, its lineage cut.
+
+    For small results that several later steps read: the work behind them runs
+    once, and a lost executor costs a re-read of the written table.
+    """
+    checkpoint_root(frame.sparkSession)
+    return frame.checkpoint(eager=True)
