@@ -116,11 +116,11 @@ def decoded_objects(messages: DataFrame, kind: decode.MessageKind) -> DataFrame:
     return rows.where(F.col("payload_state") == decode.OBJECT).select(*kind.columns)
 
 
-def publish_transfers(records: DataFrame, topic: Topic, partitions: int = 4) -> None:
+def publish_transfers(records: DataFrame, topic: Topic, partitions: int | None = None) -> None:
     """Publish decoded transfers as nested JSON messages without a key."""
     publish(records.select(encoding.transfer_message().alias("value")), topic, partitions)
 
 
-def publish_payments(records: DataFrame, topic: Topic, partitions: int = 4) -> None:
+def publish_payments(records: DataFrame, topic: Topic, partitions: int | None = None) -> None:
     """Publish decoded card payments as flat JSON messages without a key."""
     publish(records.select(encoding.payment_message().alias("value")), topic, partitions)

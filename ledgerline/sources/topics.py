@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline import schemas
+from ledgerline.workspace import materialize
 
 # Topic partitions a start-offset table may list and still be broadcast.
 MAX_TOPIC_PARTITIONS = 100_000
@@ -85,8 +86,8 @@ def read_topic(
 
 
 def _bounded_broadcast(table: DataFrame, max_rows: int) -> DataFrame:
-    """``table`` persisted and marked for broadcast when it has at most ``max_rows`` rows."""
-    table = table.persist()
+    """``table`` written once to the checkpoint folder, marked for broadcast when it has at most ``max_rows`` rows."""
+    table = materialize(table)
     return F.broadcast(table) if table.limit(max_rows + 1).count() <= max_rows else table
 
 
@@ -159,11 +160,13 @@ def _recorded_start_offsets(spark: SparkSession, topic: Topic, path: str) -> Dat
     return starts
 
 
-def publish(records: DataFrame, topic: Topic, partitions: int = 4) -> None:
+def publish(records: DataFrame, topic: Topic, partitions: int | None = None) -> None:
     """Append one keyless message per row of ``records`` (a binary ``value`` column) to ``topic``.
 
-    On the file stand-in the rows are spread round-robin over ``partitions``
-    topic partitions and get offsets after each partition's current end.
+    On the file stand-in each Spark partition of ``records`` becomes one topic
+    partition, so publishing needs no shuffle; ``partitions`` spreads the rows
+    round-robin over that many topic partitions instead.  Offsets continue after
+    each partition's current end.
     """
     values = records.select(F.lit(None).cast("binary").alias("key"), F.col("value"))
     if topic.is_kafka:
@@ -175,10 +178,11 @@ def publish(records: DataFrame, topic: Topic, partitions: int = 4) -> None:
             .save()
         )
         return
-    spread = values.repartition(partitions)
+    if partitions:
+        values = values.repartition(partitions)
     part = F.spark_partition_id()
     row_in_part = F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33)
-    staged = spread.select(
+    staged = values.select(
         "key",
         "value",
         F.lit(topic.name).alias("topic"),
@@ -187,17 +191,17 @@ def publish(records: DataFrame, topic: Topic, partitions: int = 4) -> None:
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )
+    spark = spark_of(records)
     try:
-        existing = topic._files(spark_of(records).read).parquet(topic.path)
-        ours = existing.where((F.col("topic") == topic.name) & (F.col("partition") < partitions))
-        bases = end_offsets(ours).drop("topic").collect()
+        existing = topic._files(spark.read).parquet(topic.path)
+        ends = end_offsets(existing.where(F.col("topic") == topic.name))
+        ends = _bounded_broadcast(ends.drop("topic"), MAX_TOPIC_PARTITIONS)
+        staged = staged.join(ends, "partition", "left")
+        base = F.coalesce(F.col("end_offset"), F.lit(0).cast("long"))
     except Exception as missing:  # a new topic has no files yet
         if "PATH_NOT_FOUND" not in str(missing) and "does not exist" not in str(missing):
             raise
-        bases = []
-    base = F.lit(0).cast("long")
-    for row in bases:  # one entry per partition written to, at most ``partitions``
-        base = F.when(F.col("partition") == row["partition"], F.lit(row["end_offset"])).otherwise(base)
+        base = F.lit(0).cast("long")
     out = staged.select(
         "key", "value", "topic", "partition", (base + F.col("_row")).alias("offset"), "timestamp", "timestampType"
     )
