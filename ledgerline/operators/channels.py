@@ -19,26 +19,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline import schemas
+from ledgerline.operators.dimensions import for_join, is_small
 from ledgerline.workspace import materialize
 
-# A channel catalogue is a small dimension table; beyond this many rows it is
-# joined with a regular shuffle join instead of a broadcast.
-CATALOGUE_BROADCAST_ROWS = 100_000
-
 # Channel codes a discovered matrix may have before it refuses to widen further.
 MAX_DISCOVERED_CODES = 1_000
 
 
-def is_small(table: DataFrame, max_rows: int = CATALOGUE_BROADCAST_ROWS) -> bool:
-    """Whether ``table`` has at most ``max_rows`` rows; reads at most ``max_rows + 1`` of them."""
-    return table.limit(max_rows + 1).count() <= max_rows
-
-
-def catalogue_for_join(catalogue: DataFrame, max_rows: int = CATALOGUE_BROADCAST_ROWS) -> DataFrame:
-    """``catalogue`` marked for broadcast once its row count is known to be small."""
-    return F.broadcast(catalogue) if is_small(catalogue, max_rows) else catalogue
-
-
 def usage_matrix(
     payments: DataFrame,
     channels: Mapping[int, str] = schemas.CHANNELS,
@@ -183,7 +170,7 @@ def volume_by_channel_currency(payments: DataFrame, catalogue: DataFrame) -> Dat
     grouped = payments.groupBy("ptype", "btype").agg(
         F.count(F.lit(1)).alias("payments"), F.sum("amount").alias("total_amount")
     )
-    names = catalogue_for_join(catalogue.select(F.col("code").alias("_code"), "channel"))
+    names = for_join(catalogue.select(F.col("code").alias("_code"), "channel"))
     return grouped.join(names, grouped["ptype"] == names["_code"], "left").select(
         "ptype", "channel", "btype", "payments", "total_amount"
     )

@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from ledgerline import schemas
 from ledgerline.functions import parsing
+from ledgerline.operators.dimensions import for_join
 
 MISSING = "missing_payload"
 MALFORMED = "malformed_payload"
@@ -272,10 +273,8 @@ def payment_rejects(messages: DataFrame, channels: DataFrame) -> DataFrame:
     bad_amount.  The catalogue is a dimension of a handful of rows; it is joined
     as a broadcast only after its size is checked.
     """
-    from ledgerline.operators.channels import catalogue_for_join
-
     decoded = parse(messages, PAYMENT, ["oid", "ptype", "event_time", "amount"], with_state=True)
-    codes = catalogue_for_join(channels.select(F.col("code").alias("_known_code")))
+    codes = for_join(channels.select(F.col("code").alias("_known_code")))
     joined = decoded.join(codes, decoded["ptype"] == codes["_known_code"], "left")
     state = F.col("payload_state")
     reason = _first_failure(

@@ -1,0 +1,23 @@
+"""Joining small dimension tables such as the channel catalogue.
+
+A dimension is broadcast only after its row count is checked, reading at most
+one row more than the bound; a larger one falls back to a shuffle join.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A dimension with at most this many rows is broadcast to every task.
+BROADCAST_ROWS = 100_000
+
+
+def is_small(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> bool:
+    """Whether ``table`` has at most ``max_rows`` rows; reads at most ``max_rows + 1`` of them."""
+    return table.limit(max_rows + 1).count() <= max_rows
+
+
+def for_join(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``table`` marked for broadcast once its row count is known to be small."""
+    return F.broadcast(table) if is_small(table, max_rows) else table

@@ -153,3 +153,43 @@ def approx_amount_quantiles_per_bank(transfers: DataFrame, accuracy: int = 10000
         F.col("q")[1].alias("p90"),
         F.col("q")[2].alias("p99"),
     )
+
+
+def top_senders_per_bank(transfers: DataFrame, n: int = 3) -> DataFrame:
+    """For each receiving bank, the ``n`` senders who sent it the most money, and their share of it.
+
+    ``share`` is the sender's volume over the bank's whole received volume and
+    ``share_of_transfers`` its transfers over all transfers the bank received.
+    Senders without an id or without any valid amount are not ranked; ties go
+    to the smaller sender id.  Per ``(bank, sender)`` sums are one aggregation,
+    which both the ranking and the bank totals read.  The ranking is a
+    ``row_number`` window kept to ``rank <= n``, which Spark plans with a
+    partial group limit before the window's exchange: each task forwards at most
+    ``n`` senders per bank, so a bank with millions of senders never reaches one
+    task whole.
+    """
+    per_sender = transfers.groupBy(F.col("receiver_bank").alias("bank"), "sender_oid").agg(
+        F.sum("amount").alias("volume"), F.count(F.lit(1)).alias("transfers")
+    )
+    # Unrankable rows sort last and are dropped after the ranking, not before it,
+    # so the ranking and the totals read the same aggregate and share its exchange.
+    unrankable = F.col("sender_oid").isNull() | F.col("volume").isNull()
+    order = Window.partitionBy("bank").orderBy(unrankable, F.desc("volume"), F.asc("sender_oid"))
+    ranked = (
+        per_sender.withColumn("rank", F.row_number().over(order).cast("int"))
+        .where(F.col("rank") <= n)
+        .where(~unrankable)
+    )
+    totals = per_sender.groupBy("bank").agg(
+        F.sum("volume").alias("bank_volume"), F.sum("transfers").alias("bank_transfers")
+    )
+    joined = ranked.join(totals, ranked["bank"].eqNullSafe(totals["bank"])).drop(totals["bank"])
+    return joined.select(
+        "bank",
+        "rank",
+        "sender_oid",
+        "volume",
+        "transfers",
+        (F.col("volume") / F.col("bank_volume")).alias("share"),
+        (F.col("transfers") / F.col("bank_transfers")).alias("share_of_transfers"),
+    )

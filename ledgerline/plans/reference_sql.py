@@ -332,3 +332,18 @@ SELECT {_TRANSFER_COLUMNS} FROM transfers WHERE state = 'object'"""
 
 DECODED_PAYMENTS_WITH_OBJECT_PAYLOAD = f"""{DECODED_PAYMENTS_CTE}
 SELECT {_PAYMENT_COLUMNS} FROM payments WHERE state = 'object'"""
+
+TOP_SENDERS_PER_BANK = f"""{DECODED_TRANSFERS_CTE},
+  per_sender AS (
+    SELECT receiver_bank AS bank, sender_oid, sum(amount) AS volume, count(*) AS transfers
+    FROM transfers GROUP BY receiver_bank, sender_oid
+  ),
+  totals AS (SELECT bank, sum(volume) AS bank_volume, sum(transfers) AS bank_transfers FROM per_sender GROUP BY bank),
+  ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY bank ORDER BY volume DESC, sender_oid) AS rank
+    FROM per_sender WHERE sender_oid IS NOT NULL AND volume IS NOT NULL
+  )
+SELECT r.bank, CAST(r.rank AS INTEGER) AS rank, r.sender_oid, r.volume, r.transfers,
+       r.volume / t.bank_volume AS share, r.transfers / t.bank_transfers AS share_of_transfers
+FROM ranked r JOIN totals t ON r.bank IS NOT DISTINCT FROM t.bank
+WHERE r.rank <= 3"""

@@ -62,6 +62,11 @@ def top_banks(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
     return transfers.top_banks(bank_volume(spark, folder), n)
 
 
+def top_senders_per_bank(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
+    """The ``n`` senders sending the most money to each receiving bank, with their share of it."""
+    return transfers.top_senders_per_bank(_transfers(spark, folder, ["sender_oid", "receiver_bank", "amount"]), n)
+
+
 def bank_volume_by_transfer_type(spark: SparkSession, folder: str) -> DataFrame:
     """Money received and transfer count per receiving bank and transfer kind."""
     rows = _transfers(spark, folder, ["pid", "ptype", "receiver_bank", "amount"])

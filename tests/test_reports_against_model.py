@@ -406,3 +406,23 @@ def test_exports_and_topics(spark, modelled):
     source = reports.decode_payments(spark, folder).drop("partition", "offset")
     assert published.count() == sum(m["state"] == "object" for m in modelled["payments"])
     assert published.exceptAll(source).count() == 0
+
+
+def test_top_senders_per_bank(spark, modelled):
+    per = {}
+    for m in modelled["transfers"]:
+        per.setdefault(m["receiver_bank"], {}).setdefault(m["sender_oid"], []).append(m["amount"])
+    want = set()
+    for bank, senders in per.items():
+        volume = {s: model.fsum(a) for s, a in senders.items()}
+        count = {s: len(a) for s, a in senders.items()}
+        bank_volume = model.fsum(volume.values())
+        bank_count = sum(count.values())
+        ranked = sorted(((-v, s) for s, v in volume.items() if s is not None and v is not None))
+        for rank, (neg, s) in enumerate(ranked[:3], start=1):
+            want.add((bank, rank, s, round(-neg, 4), count[s], round(-neg / bank_volume, 9),
+                      round(count[s] / bank_count, 9)))
+    got = {(r["bank"], r["rank"], r["sender_oid"], round(r["volume"], 4), r["transfers"], round(r["share"], 9),
+            round(r["share_of_transfers"], 9))
+           for r in reports.top_senders_per_bank(spark, modelled["folder"]).collect()}
+    assert got == want
