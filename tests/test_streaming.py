@@ -211,3 +211,20 @@ def test_watermarked_weeks_are_final_weeks(spark, source, scratch):
     assert weeks.columns == ["week_start", "bank", "total_volume", "txn_count"]
     assert weeks.where(F.dayofweek("week_start") != 2).count() == 0
     assert weeks.groupBy("week_start", "bank").count().where("count > 1").count() == 0
+
+
+def test_default_trigger_runs_until_stopped(spark, source, scratch):
+    topic = Topic("t", path=f"{scratch}/topic")
+    messages = stage(spark, source, "transfer_messages", topic.path, 2)
+    store = DocumentStore(f"{scratch}/store")
+    query = live.start_snapshot(
+        live.running_bank_totals(read_topic_stream(spark, topic)), store, "totals", f"{scratch}/cp"
+    )
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+        assert_same_totals(totals(store.read(spark, "totals")),
+                           totals(transfers.bank_totals(decode.decode_transfers(messages))))
+    finally:
+        query.stop()
+    assert not query.isActive
