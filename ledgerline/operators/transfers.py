@@ -190,6 +190,8 @@ def top_senders_per_bank(transfers: DataFrame, n: int = 3) -> DataFrame:
         "sender_oid",
         "volume",
         "transfers",
-        (F.col("volume") / F.col("bank_volume")).alias("share"),
-        (F.col("transfers") / F.col("bank_transfers")).alias("share_of_transfers"),
+        F.try_divide("volume", "bank_volume").alias("share"),
+        F.try_divide(F.col("transfers").cast("double"), F.col("bank_transfers").cast("double")).alias(
+            "share_of_transfers"
+        ),
     )

@@ -20,6 +20,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.workspace import path_exists
+
 _VERSION = "store_version"
 
 
@@ -73,15 +75,12 @@ class DocumentStore:
             return
         spark = frame.sparkSession
         path = self._path(collection)
-        try:
+        previous = None
+        if path_exists(spark, path):
             stored = spark.read.format(self.format).options(**self.options).load(path)
             earlier = stored.where(F.col(_VERSION) < batch_id)
             newest = earlier.agg(F.max(_VERSION)).scalar()
             previous = earlier.where(F.col(_VERSION) == newest).drop(_VERSION)
-        except Exception as missing:  # the collection has no version yet
-            if "PATH_NOT_FOUND" not in str(missing) and "does not exist" not in str(missing):
-                raise
-            previous = None
         merged = frame
         if previous is not None:
             same_key = reduce(

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline import schemas
-from ledgerline.workspace import materialize
+from ledgerline.workspace import materialize, path_exists
 
 # Topic partitions a start-offset table may list and still be broadcast.
 MAX_TOPIC_PARTITIONS = 100_000
@@ -147,13 +147,9 @@ def read_topic_stream(
 
 def _recorded_start_offsets(spark: SparkSession, topic: Topic, path: str) -> DataFrame:
     """End offsets seen when the stream first started, written once and read back after."""
-    try:
-        return spark.read.parquet(path)
-    except Exception as missing:  # the record does not exist before the first start
-        if "PATH_NOT_FOUND" not in str(missing) and "does not exist" not in str(missing):
-            raise
-    current = end_offsets(topic._files(spark.read).parquet(topic.path))
-    current.coalesce(1).write.mode("errorifexists").parquet(path)
+    if not path_exists(spark, path):
+        current = end_offsets(topic._files(spark.read).parquet(topic.path))
+        current.coalesce(1).write.mode("errorifexists").parquet(path)
     starts = spark.read.parquet(path)
     if starts.limit(MAX_TOPIC_PARTITIONS + 1).count() > MAX_TOPIC_PARTITIONS:
         raise ValueError("too many topic partitions to broadcast their start offsets")
@@ -192,16 +188,13 @@ def publish(records: DataFrame, topic: Topic, partitions: int | None = None) ->
         F.lit(0).alias("timestampType"),
     )
     spark = spark_of(records)
-    try:
+    base = F.lit(0).cast("long")
+    if path_exists(spark, topic.path):
         existing = topic._files(spark.read).parquet(topic.path)
         ends = end_offsets(existing.where(F.col("topic") == topic.name))
         ends = _bounded_broadcast(ends.drop("topic"), MAX_TOPIC_PARTITIONS)
         staged = staged.join(ends, "partition", "left")
-        base = F.coalesce(F.col("end_offset"), F.lit(0).cast("long"))
-    except Exception as missing:  # a new topic has no files yet
-        if "PATH_NOT_FOUND" not in str(missing) and "does not exist" not in str(missing):
-            raise
-        base = F.lit(0).cast("long")
+        base = F.coalesce(F.col("end_offset"), base)
     out = staged.select(
         "key", "value", "topic", "partition", (base + F.col("_row")).alias("offset"), "timestamp", "timestampType"
     )
