@@ -13,8 +13,9 @@ the topic.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline import schemas
@@ -32,6 +33,8 @@ QR_AUDIENCE = "qr_audience"
 VIRTUAL_CARD_AUDIENCE = "virtual_card_audience"
 WAREHOUSE_TRANSFERS = "warehouse_transfers"
 
+log = logging.getLogger(__name__)
+
 
 class EmptySourceError(RuntimeError):
     """The job's source holds no rows, so it stops before replacing any result."""
@@ -43,17 +46,25 @@ def require_rows(frame: DataFrame, what: str) -> None:
         raise EmptySourceError(f"{what} is empty; no result was replaced")
 
 
+def counted(frame: DataFrame, name: str) -> tuple[DataFrame, Observation]:
+    """``frame`` with its row count observed while a later action reads it, without a pass of its own."""
+    observation = Observation(name)
+    return frame.observe(observation, F.count(F.lit(1)).alias("rows")), observation
+
+
 def transfer_batch_report(
     spark: SparkSession, topic: Topic, store: DocumentStore, as_of: dt.date | str | None = None
-) -> None:
+) -> dict[str, int]:
     """Money received per bank, and the previous week's totals, from the whole transfer topic.
 
     One scan and one aggregation give, per bank, the all-time volume and the
     week's volume and count; the one-row week result adds up those few rows.
-    ``as_of`` defaults to today in UTC.
+    ``as_of`` defaults to today in UTC.  Returns the number of messages read,
+    damaged ones included, counted during that same scan.
     """
     messages = read_topic(spark, topic)
     require_rows(messages, f"topic {topic.name}")
+    messages, observed = counted(messages, "transfer_messages_read")
     decoded = decode.decode_transfers(messages, ["pid", "event_time", "receiver_bank", "amount"], keep=())
     monday, sunday = transfers.previous_week(as_of or transfers.today_utc())
     in_week = parsing.utc_date("event_time").between(F.lit(monday), F.lit(sunday))
@@ -70,16 +81,21 @@ def transfer_batch_report(
         F.coalesce(F.sum("week_count"), F.lit(0)).cast("long").alias("txn_count"),
     )
     store.replace(week, LAST_WEEK_STATS)
+    read = observed.get["rows"]
+    log.info("transfer report: %d messages read from %s", read, topic.name)
+    return {"messages": read}
 
 
-def channel_segmentation(spark: SparkSession, topic: Topic, store: DocumentStore) -> None:
+def channel_segmentation(spark: SparkSession, topic: Topic, store: DocumentStore) -> dict[str, int]:
     """Usage matrix with campaign flags, and the QR and virtual-card audiences, from the payment topic.
 
     The matrix is checkpointed once; the means, the flags and all three writes
-    read the checkpoint.
+    read the checkpoint.  Returns the number of messages read and of customers
+    in the matrix.
     """
     messages = read_topic(spark, topic)
     require_rows(messages, f"topic {topic.name}")
+    messages, observed = counted(messages, "payment_messages_read")
     decoded = decode.decode_payments(messages, ["oid", "name", "ptype"], keep=())
     usage = materialize(channels.usage_matrix(decoded))
     flagged = channels.with_audience_flags(usage)
@@ -87,6 +103,10 @@ def channel_segmentation(spark: SparkSession, topic: Topic, store: DocumentStore
     plain = schemas.USAGE_COLUMNS
     store.replace(flagged.where("in_qr_audience").select(*plain), QR_AUDIENCE)
     store.replace(flagged.where("in_virtual_card_audience").select(*plain), VIRTUAL_CARD_AUDIENCE)
+    read = observed.get["rows"]
+    customers = usage.count()
+    log.info("segmentation: %d messages read from %s, %d customers", read, topic.name, customers)
+    return {"messages": read, "customers": customers}
 
 
 def warehouse_migration(

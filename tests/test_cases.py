@@ -222,3 +222,15 @@ def test_plans_parse_once_without_python(spark, week_messages):
     usage = channels.usage_matrix(decode.decode_payments(week_messages))
     plan = usage._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_jobs_report_messages_read(spark, week_messages, usage_messages, tmp_path):
+    topic_path = str(tmp_path / "transfers")
+    week_messages.write.parquet(topic_path)
+    summary = jobs.transfer_batch_report(spark, Topic("t", path=topic_path), DocumentStore(str(tmp_path / "a")),
+                                         "2025-03-12")
+    assert summary == {"messages": 9}
+    payments_path = str(tmp_path / "payments")
+    envelope(spark, usage_messages + [b"{broken"]).write.parquet(payments_path)
+    summary = jobs.channel_segmentation(spark, Topic("p", path=payments_path), DocumentStore(str(tmp_path / "b")))
+    assert summary == {"messages": len(usage_messages) + 1, "customers": 6}

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.plans import reference_sql as sql
+from ledgerline.plans import duckdb_sql as sql
 from ledgerline.plans import reports
 from ledgerline.streaming import reports as live
 
