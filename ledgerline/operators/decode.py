@@ -5,11 +5,13 @@ with all payload columns null when the payload is missing or is not a JSON
 object.  Keys match case-sensitively, unknown keys are ignored and JSON
 numbers in text fields keep their digits.
 
-The JSON schema handed to ``from_json`` is narrowed to the fields a caller
-asks for, so a report over two fields does not materialise the rest of a
-multi-kilobyte payload.  Whether a payload is a JSON object is settled in the
-same parse for well-formed messages; only messages that parse to nothing are
-looked at a second time.
+Payloads are read as strict JSON: single-quoted strings, bare ``NaN`` and
+unescaped control characters make a payload malformed.  The JSON schema
+handed to ``from_json`` is narrowed to the fields a caller asks for, so a
+report over two fields does not materialise the rest of a multi-kilobyte
+payload.  Whether a payload is a JSON object is settled in the same parse for
+well-formed messages; only messages that parse to nothing are looked at a
+second time.
 """
 
 from __future__ import annotations
@@ -33,6 +35,12 @@ OBJECT = "object"
 _PARSED = "_payload"
 _UNPARSED = "_unparsed_payload"
 
+# Strict JSON: no single-quoted strings and no bare NaN or Infinity.
+JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# Schema of the object test: one text field, which no JSON value can mismatch.
+_PROBE = T.StructType([T.StructField("_probe", T.StringType()), T.StructField(_UNPARSED, T.StringType())])
+
 
 @dataclass(frozen=True)
 class MessageKind:
@@ -100,13 +108,21 @@ def _narrow(schema: T.StructType, paths: Iterable[tuple[str, ...]]) -> T.StructT
 
 
 def _state(kind_schema: T.StructType) -> Column:
-    """missing_payload, malformed_payload or object, from the parsed struct."""
+    """missing_payload, malformed_payload or object, from the parsed struct.
+
+    A clean parse that found at least one field is an object.  Anything else
+    (empty objects, type mismatches, syntax errors, arrays) is parsed once more
+    with a one-field text schema, which cannot mismatch, under the same strict
+    options: it is an object exactly when that parse succeeds.  Only those rare
+    rows pay for the second parse.
+    """
     value = F.col("value")
     parsed = F.col(_PARSED)
     names = [f.name for f in kind_schema.fields if f.name != _UNPARSED]
     has_field = reduce(lambda a, b: a | b, [parsed[n].isNotNull() for n in names], F.lit(False))
     clean = parsed[_UNPARSED].isNull() & has_field
-    is_object = F.json_object_keys(value.cast("string")).isNotNull()
+    probe = F.from_json(value.cast("string"), _PROBE, {**JSON_OPTIONS, "columnNameOfCorruptRecord": _UNPARSED})
+    is_object = probe.isNotNull() & probe[_UNPARSED].isNull()
     return (
         F.when(value.isNull() | (F.octet_length(value) == 0), F.lit(MISSING))
         .when(clean, F.lit(OBJECT))
@@ -140,7 +156,7 @@ def parse(
     if with_state:
         schema = schema.add(_UNPARSED, T.StringType())
     text = F.col("value").cast("string")
-    parsed = F.from_json(text, schema, {"columnNameOfCorruptRecord": _UNPARSED})
+    parsed = F.from_json(text, schema, {**JSON_OPTIONS, "columnNameOfCorruptRecord": _UNPARSED})
     carried = list(keep) + (["value"] if with_state and "value" not in keep else [])
     # The parsed struct leaves a one-element explode (a Generate node).  A filter on
     # decoded columns cannot be pushed below a generator's output, so the optimizer

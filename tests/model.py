@@ -32,12 +32,16 @@ def rows(folder: str, name: str) -> list[dict]:
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
 
+def _reject(name):
+    raise ValueError(f"{name} is not JSON")
+
+
 def load_payload(value: bytes | None):
     """(state, object or None)."""
     if value is None or len(value) == 0:
         return "missing_payload", None
     try:
-        obj = json.loads(value.decode("utf-8"), parse_float=Raw, parse_int=Raw)
+        obj = json.loads(value.decode("utf-8"), parse_float=Raw, parse_int=Raw, parse_constant=_reject)
     except (ValueError, UnicodeDecodeError):
         return "malformed_payload", None
     if not isinstance(obj, dict):

@@ -107,12 +107,20 @@ def test_decoder_edge_cases(spark):
         b'{"pid": "p5", "balance": "1.005", "timestamp": "2025-03-09"}',
         b'{"pid": "p6", "balance": "", "timestamp": "2025-03-09T10:00:00+03:00"}',
         b'{"pid": "p7", "balance": 18604.19, "timestamp": "2025-03-09T10:00:00.5Z"}',
+        b"{'pid': 'single quotes'}",
+        b'{"pid": "p9", "balance": NaN}',
+        b'{"pid": "tab\there"}',
+        b'{"pid": "p11", "timesta',
+        b'"just text"',
     ]
     messages = envelope(spark, values)
     rows = decode.parse(messages, decode.TRANSFER, with_state=True).orderBy("offset").collect()
     states = [r["payload_state"] for r in rows]
     assert states == ["malformed_payload", "malformed_payload", "missing_payload", "missing_payload", "object",
-                      "malformed_payload", "object", "object", "object", "object", "object", "object", "object"]
+                      "malformed_payload", "object", "object", "object", "object", "object", "object", "object",
+                      "malformed_payload", "malformed_payload", "malformed_payload", "malformed_payload",
+                      "malformed_payload"]
+    assert all(r["pid"] is None and r["balance"] is None for r in rows[13:])
     assert all(r["pid"] is None for r in rows[:6])
     assert rows[6]["pid"] == "p1"
     assert rows[7]["sender_oid"] == "104721800395" and rows[7]["amount"] == 7.25
