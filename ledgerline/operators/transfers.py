@@ -195,3 +195,51 @@ def top_senders_per_bank(transfers: DataFrame, n: int = 3) -> DataFrame:
             "share_of_transfers"
         ),
     )
+
+
+# Arrival-delay buckets: name and upper bound in seconds (exclusive); the last is open.
+DELAY_BUCKETS = [
+    ("ahead_of_event", 0),
+    ("under_1_minute", 60),
+    ("under_1_hour", 3_600),
+    ("under_1_day", 86_400),
+    ("under_3_days", 259_200),
+    ("under_7_days", 604_800),
+    ("over_7_days", None),
+]
+
+
+def arrival_delay(transfers: DataFrame, appended: str = "timestamp", event_time: str = "event_time") -> DataFrame:
+    """How long after their event time messages were appended to the topic, in buckets.
+
+    One row per bucket that holds messages, in bucket order: ``messages`` in
+    it, and ``share_within`` = the share of all timed messages appended no
+    later than the bucket's upper bound, which is what a watermark allowing
+    that much lateness keeps.  Messages without a valid event time are left
+    out.  One aggregation of a handful of groups; the running share is a window
+    over those few rows.
+    """
+    delay = F.unix_seconds(F.col(appended)) - F.unix_seconds(F.col(event_time))
+    bucket = None
+    for order, (name, upper) in enumerate(DELAY_BUCKETS):
+        label = F.struct(F.lit(order).alias("order"), F.lit(name).alias("name"), F.lit(upper).cast("long").alias("upper"))
+        if upper is None:
+            bucket = bucket.otherwise(label)
+        elif bucket is None:
+            bucket = F.when(delay < upper, label)
+        else:
+            bucket = bucket.when(delay < upper, label)
+    counted = (
+        transfers.where(F.col(event_time).isNotNull())
+        .groupBy(bucket.alias("bucket"))
+        .agg(F.count(F.lit(1)).alias("messages"))
+    )
+    running = Window.orderBy("bucket.order").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    everything = Window.partitionBy()
+    return counted.select(
+        F.col("bucket.name").alias("delay"),
+        F.col("bucket.upper").alias("upper_bound_seconds"),
+        "messages",
+        (F.sum("messages").over(running) / F.sum("messages").over(everything)).alias("share_within"),
+        F.col("bucket.order").alias("_order"),
+    ).orderBy("_order").drop("_order")

@@ -347,3 +347,23 @@ SELECT r.bank, CAST(r.rank AS INTEGER) AS rank, r.sender_oid, r.volume, r.transf
        r.volume / t.bank_volume AS share, r.transfers / t.bank_transfers AS share_of_transfers
 FROM ranked r JOIN totals t ON r.bank IS NOT DISTINCT FROM t.bank
 WHERE r.rank <= 3"""
+
+TRANSFER_ARRIVAL_DELAY = f"""{DECODED_TRANSFERS_CTE},
+  delays AS (
+    SELECT floor(epoch_us(append_time) / 1000000) - floor(epoch_us(event_time) / 1000000) AS d
+    FROM transfers WHERE event_time IS NOT NULL
+  ),
+  buckets AS (
+    SELECT CASE WHEN d < 0 THEN 0 WHEN d < 60 THEN 1 WHEN d < 3600 THEN 2 WHEN d < 86400 THEN 3
+                WHEN d < 259200 THEN 4 WHEN d < 604800 THEN 5 ELSE 6 END AS o,
+           count(*) AS messages
+    FROM delays GROUP BY 1
+  )
+SELECT CASE o WHEN 0 THEN 'ahead_of_event' WHEN 1 THEN 'under_1_minute' WHEN 2 THEN 'under_1_hour'
+              WHEN 3 THEN 'under_1_day' WHEN 4 THEN 'under_3_days' WHEN 5 THEN 'under_7_days'
+              ELSE 'over_7_days' END AS delay,
+       CAST(CASE o WHEN 0 THEN 0 WHEN 1 THEN 60 WHEN 2 THEN 3600 WHEN 3 THEN 86400 WHEN 4 THEN 259200
+                   WHEN 5 THEN 604800 END AS BIGINT) AS upper_bound_seconds,
+       messages,
+       sum(messages) OVER (ORDER BY o) / sum(messages) OVER () AS share_within
+FROM buckets ORDER BY o"""

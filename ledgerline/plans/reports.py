@@ -67,6 +67,12 @@ def top_senders_per_bank(spark: SparkSession, folder: str, n: int = 3) -> DataFr
     return transfers.top_senders_per_bank(_transfers(spark, folder, ["sender_oid", "receiver_bank", "amount"]), n)
 
 
+def transfer_arrival_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """How long after their event time transfer messages reach the topic, in buckets."""
+    rows = _transfers(spark, folder, ["event_time"], keep=("timestamp",))
+    return transfers.arrival_delay(rows)
+
+
 def bank_volume_by_transfer_type(spark: SparkSession, folder: str) -> DataFrame:
     """Money received and transfer count per receiving bank and transfer kind."""
     rows = _transfers(spark, folder, ["pid", "ptype", "receiver_bank", "amount"])

@@ -22,6 +22,7 @@ CASES = {
     "bank_volume": (reports.bank_volume, sql.BANK_VOLUME),
     "top_banks": (reports.top_banks, sql.TOP_BANKS),
     "top_senders_per_bank": (reports.top_senders_per_bank, sql.TOP_SENDERS_PER_BANK),
+    "transfer_arrival_delay": (reports.transfer_arrival_delay, sql.TRANSFER_ARRIVAL_DELAY),
     "bank_volume_by_transfer_type": (reports.bank_volume_by_transfer_type, sql.BANK_VOLUME_BY_TRANSFER_TYPE),
     "transfers_in_range": (reports.transfers_in_range, sql.TRANSFERS_IN_MARCH_FIRST_WEEK),
     "last_week_stats": (reports.last_week_stats, sql.LAST_WEEK_BEFORE_JUNE_18),

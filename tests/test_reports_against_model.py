@@ -426,3 +426,22 @@ def test_top_senders_per_bank(spark, modelled):
             round(r["share_of_transfers"], 9))
            for r in reports.top_senders_per_bank(spark, modelled["folder"]).collect()}
     assert got == want
+
+
+def test_transfer_arrival_delay(spark, modelled):
+    appended = {(r["partition"], r["offset"]): r["timestamp"] for r in model.rows(modelled["folder"], "transfer_messages")}
+    bounds = [0, 60, 3600, 86400, 259200, 604800]
+    counts = Counter()
+    for m in modelled["transfers"]:
+        if m["event_time"] is None:
+            continue
+        delay = int(appended[(m["partition"], m["offset"])].timestamp() // 1) - int(m["event_time"].timestamp())
+        counts[next((i for i, b in enumerate(bounds) if delay < b), len(bounds))] += 1
+    total = sum(counts.values())
+    got = reports.transfer_arrival_delay(spark, modelled["folder"]).collect()
+    running = 0
+    want = []
+    for i in sorted(counts):
+        running += counts[i]
+        want.append((counts[i], running / total))
+    assert [(r["messages"], round(r["share_within"], 12)) for r in got] == [(n, round(s, 12)) for n, s in want]
