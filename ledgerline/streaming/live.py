@@ -152,12 +152,17 @@ def start_keyed(
     keys = list(key)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = batch
-        ids = keys
-        if document_key:
-            rows = batch.select(F.col(keys[0]).alias(document_key), *batch.columns)
-            ids = [document_key]
-        store.replace_by_key(rows, collection, ids, batch_id)
+        # The merge reads the batch twice (to drop replaced keys and to add the
+        # rows); persisting it keeps the stateful aggregation to one run.
+        rows = batch.persist()
+        try:
+            ids = keys
+            if document_key:
+                rows = rows.select(F.col(keys[0]).alias(document_key), *batch.columns)
+                ids = [document_key]
+            store.replace_by_key(rows, collection, ids, batch_id)
+        finally:
+            batch.unpersist()
 
     writer = aggregate.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     writer = _trigger(writer.foreachBatch(upsert), trigger, available_now)
