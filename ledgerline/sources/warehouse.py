@@ -43,17 +43,26 @@ class RelationalTable:
         lower_bound: str | int | None = None,
         upper_bound: str | int | None = None,
         num_partitions: int | None = None,
+        predicates: Sequence[str] | None = None,
         fetch_size: int = 10_000,
     ) -> DataFrame:
-        """The whole table; JDBC reads split on ``partition_column`` when it is given."""
+        """The whole table, read in parallel when the source allows it.
+
+        A JDBC read is split on ``partition_column`` between the bounds, or into
+        one partition per SQL predicate in ``predicates``.  The predicates suit
+        tables with text columns only, such as a hash of the transfer id modulo
+        the partition count; together they must cover every row exactly once.
+        """
         if self.jdbc_url is None:
             return spark.read.parquet(self.path) if self.path else spark.table(self.name)
+        properties = {"fetchsize": str(fetch_size), **self.properties}
+        if predicates:
+            return spark.read.jdbc(self.jdbc_url, self.name, predicates=list(predicates), properties=properties)
         reader = (
             spark.read.format("jdbc")
             .option("url", self.jdbc_url)
             .option("dbtable", self.name)
-            .option("fetchsize", str(fetch_size))
-            .options(**self.properties)
+            .options(**properties)
         )
         if partition_column:
             reader = (
