@@ -242,3 +242,16 @@ def test_jobs_report_messages_read(spark, week_messages, usage_messages, tmp_pat
     envelope(spark, usage_messages + [b"{broken"]).write.parquet(payments_path)
     summary = jobs.channel_segmentation(spark, Topic("p", path=payments_path), DocumentStore(str(tmp_path / "b")))
     assert summary == {"messages": len(usage_messages) + 1, "customers": 6}
+
+
+def test_empty_topic_leaves_earlier_results(spark, week_messages, tmp_path):
+    full, empty = str(tmp_path / "full"), str(tmp_path / "empty")
+    week_messages.write.parquet(full)
+    week_messages.limit(0).write.parquet(empty)
+    store = DocumentStore(str(tmp_path / "store"))
+    jobs.transfer_batch_report(spark, Topic("t", path=full), store, "2025-03-12")
+    before = sorted(map(tuple, store.read(spark, jobs.BANK_VOLUME).collect()), key=repr)
+    with pytest.raises(jobs.EmptySourceError):
+        jobs.transfer_batch_report(spark, Topic("t", path=empty), store, "2025-03-12")
+    assert sorted(map(tuple, store.read(spark, jobs.BANK_VOLUME).collect()), key=repr) == before
+    assert store.read(spark, jobs.LAST_WEEK_STATS).first()["txn_count"] == 5
