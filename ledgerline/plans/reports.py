@@ -33,11 +33,11 @@ _RANGE_COLUMNS = ["pid", "event_time", "receiver_bank", "amount"]
 
 
 def _transfers(spark: SparkSession, folder: str, columns=None, keep=()) -> DataFrame:
-    return decode.decode_transfers(read_topic(spark, tables.transfer_topic(folder)), columns, keep)
+    return decode.decode_transfers(read_topic(spark, tables.transfer_topic(spark, folder)), columns, keep)
 
 
 def _payments(spark: SparkSession, folder: str, columns=None, keep=()) -> DataFrame:
-    return decode.decode_payments(read_topic(spark, tables.payment_topic(folder)), columns, keep)
+    return decode.decode_payments(read_topic(spark, tables.payment_topic(spark, folder)), columns, keep)
 
 
 def _usage(spark: SparkSession, folder: str, known_customers_only: bool = False) -> DataFrame:
@@ -130,17 +130,17 @@ def decode_payments(spark: SparkSession, folder: str) -> DataFrame:
 
 def flatten_transfers(spark: SparkSession, folder: str) -> DataFrame:
     """The eleven warehouse columns of every transfer message with an object payload."""
-    return decode.flatten_transfers(read_topic(spark, tables.transfer_topic(folder)))
+    return decode.flatten_transfers(read_topic(spark, tables.transfer_topic(spark, folder)))
 
 
 def transfer_input_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Transfer messages read, and how many are missing, malformed or incomplete."""
-    return decode.transfer_input_counts(read_topic(spark, tables.transfer_topic(folder)))
+    return decode.transfer_input_counts(read_topic(spark, tables.transfer_topic(spark, folder)))
 
 
 def payment_input_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Payment messages read, and how many are missing, malformed or incomplete."""
-    return decode.payment_input_counts(read_topic(spark, tables.payment_topic(folder)))
+    return decode.payment_input_counts(read_topic(spark, tables.payment_topic(spark, folder)))
 
 
 def _quarantined(spark: SparkSession, rejects: DataFrame, purpose: str) -> DataFrame:
@@ -151,20 +151,20 @@ def _quarantined(spark: SparkSession, rejects: DataFrame, purpose: str) -> DataF
 
 def transfer_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Transfer messages that fail validation, written to a quarantine folder and read back."""
-    rejects = decode.transfer_rejects(read_topic(spark, tables.transfer_topic(folder)))
+    rejects = decode.transfer_rejects(read_topic(spark, tables.transfer_topic(spark, folder)))
     return _quarantined(spark, rejects, "transfer-quarantine")
 
 
 def payment_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Payment messages that fail validation, written to a quarantine folder and read back."""
-    messages = read_topic(spark, tables.payment_topic(folder))
+    messages = read_topic(spark, tables.payment_topic(spark, folder))
     rejects = decode.payment_rejects(messages, tables.channel_catalogue(spark, folder))
     return _quarantined(spark, rejects, "payment-quarantine")
 
 
 def repeated_transfer_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Transfer payloads delivered more than once, with copies and first delivery."""
-    return quality.repeated_transfer_messages(read_topic(spark, tables.transfer_topic(folder)))
+    return quality.repeated_transfer_messages(read_topic(spark, tables.transfer_topic(spark, folder)))
 
 
 def _roundtrip(spark: SparkSession, folder: str, kind: decode.MessageKind, topic: Topic, encoder) -> DataFrame:
@@ -179,25 +179,25 @@ def transfer_json_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Decoded transfers encoded as nested JSON message bytes and decoded again."""
     from ledgerline.functions import encoding
 
-    return _roundtrip(spark, folder, decode.TRANSFER, tables.transfer_topic(folder), encoding.transfer_message)
+    return _roundtrip(spark, folder, decode.TRANSFER, tables.transfer_topic(spark, folder), encoding.transfer_message)
 
 
 def payment_json_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Decoded payments encoded as flat JSON message bytes and decoded again."""
     from ledgerline.functions import encoding
 
-    return _roundtrip(spark, folder, decode.PAYMENT, tables.payment_topic(folder), encoding.payment_message)
+    return _roundtrip(spark, folder, decode.PAYMENT, tables.payment_topic(spark, folder), encoding.payment_message)
 
 
 def transfers_from_offset(spark: SparkSession, folder: str, since: dt.datetime = APPEND_TIME_START) -> DataFrame:
     """Transfer topic from each partition's first message appended at or after ``since``, decoded."""
-    messages = read_topic(spark, tables.transfer_topic(folder), since=since)
+    messages = read_topic(spark, tables.transfer_topic(spark, folder), since=since)
     return decode.decode_transfers(messages, _RANGE_COLUMNS)
 
 
 def payments_from_offset(spark: SparkSession, folder: str, since: dt.datetime = APPEND_TIME_START) -> DataFrame:
     """Payment topic from each partition's first message appended at or after ``since``, decoded."""
-    return decode.decode_payments(read_topic(spark, tables.payment_topic(folder), since=since))
+    return decode.decode_payments(read_topic(spark, tables.payment_topic(spark, folder), since=since))
 
 
 # Channel analysis -----------------------------------------------------------------
@@ -300,14 +300,14 @@ def _store(spark: SparkSession, purpose: str) -> DocumentStore:
 def transfer_batch_report(spark: SparkSession, folder: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
     """Run the transfer batch job and return the stored per-bank result, largest first."""
     store = _store(spark, "transfer-report")
-    jobs.transfer_batch_report(spark, tables.transfer_topic(folder), store, as_of)
+    jobs.transfer_batch_report(spark, tables.transfer_topic(spark, folder), store, as_of)
     return transfers.by_volume(store.read(spark, jobs.BANK_VOLUME))
 
 
 def channel_segmentation_job(spark: SparkSession, folder: str) -> DataFrame:
     """Run the segmentation job and return the stored, flagged usage matrix."""
     store = _store(spark, "segmentation")
-    jobs.channel_segmentation(spark, tables.payment_topic(folder), store)
+    jobs.channel_segmentation(spark, tables.payment_topic(spark, folder), store)
     return store.read(spark, jobs.CHANNEL_USAGE)
 
 
@@ -321,7 +321,7 @@ def warehouse_migration(spark: SparkSession, folder: str) -> DataFrame:
 def transfer_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     """Export flattened transfers as one CSV folder and return the export read back as text."""
     path = new_folder(spark, "transfer-csv")
-    jobs.export_transfers_csv(spark, tables.transfer_topic(folder), path)
+    jobs.export_transfers_csv(spark, tables.transfer_topic(spark, folder), path)
     return read_csv(spark, path, schemas.WAREHOUSE)
 
 
@@ -335,14 +335,14 @@ def _published(spark: SparkSession, folder: str, kind: decode.MessageKind, sourc
 def transfer_topic_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Publish decoded transfers to a new topic and return the topic read back and decoded."""
     return _published(
-        spark, folder, decode.TRANSFER, tables.transfer_topic(folder), "published-transfers", jobs.publish_transfers
+        spark, folder, decode.TRANSFER, tables.transfer_topic(spark, folder), "published-transfers", jobs.publish_transfers
     )
 
 
 def payment_topic_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Publish decoded card payments to a new topic and return the topic read back and decoded."""
     return _published(
-        spark, folder, decode.PAYMENT, tables.payment_topic(folder), "published-payments", jobs.publish_payments
+        spark, folder, decode.PAYMENT, tables.payment_topic(spark, folder), "published-payments", jobs.publish_payments
     )
 
 

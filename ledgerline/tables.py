@@ -1,6 +1,7 @@
 """The input tables of a data folder: message topics, the relational table, the channel catalogue.
 
-A data folder holds one Parquet table per name: ``transfer_messages`` and
+A data folder holds one Parquet table per name, a single file or a folder of
+part files: ``transfer_messages`` and
 ``payment_messages`` (topic dumps in the Kafka envelope), ``dwh_transfers``
 (the relational transfer table) and ``payment_channels`` (the channel
 catalogue).
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.sources.topics import Topic
 from ledgerline.sources.warehouse import RelationalTable
+from ledgerline.workspace import is_directory
 
 TRANSFER_TOPIC = "fund-transfers"
 PAYMENT_TOPIC = "card-payments"
@@ -26,14 +28,22 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def transfer_topic(folder: str) -> Topic:
+def _topic(spark: SparkSession, folder: str, table_name: str, topic_name: str) -> Topic:
+    """A topic dump as a file topic: its own folder of part files, or one file of ``folder``."""
+    path = table_path(folder, table_name)
+    if is_directory(spark, path):
+        return Topic(topic_name, path=path)
+    return Topic(topic_name, path=folder.rstrip("/"), files=f"{table_name}.parquet")
+
+
+def transfer_topic(spark: SparkSession, folder: str) -> Topic:
     """The transfer topic dump of ``folder`` as a file topic."""
-    return Topic(TRANSFER_TOPIC, path=folder.rstrip("/"), files="transfer_messages.parquet")
+    return _topic(spark, folder, "transfer_messages", TRANSFER_TOPIC)
 
 
-def payment_topic(folder: str) -> Topic:
+def payment_topic(spark: SparkSession, folder: str) -> Topic:
     """The card-payment topic dump of ``folder`` as a file topic."""
-    return Topic(PAYMENT_TOPIC, path=folder.rstrip("/"), files="payment_messages.parquet")
+    return _topic(spark, folder, "payment_messages", PAYMENT_TOPIC)
 
 
 def warehouse_table(folder: str) -> RelationalTable:
