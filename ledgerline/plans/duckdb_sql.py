@@ -367,3 +367,22 @@ SELECT CASE o WHEN 0 THEN 'ahead_of_event' WHEN 1 THEN 'under_1_minute' WHEN 2 T
        messages,
        sum(messages) OVER (ORDER BY o) / sum(messages) OVER () AS share_within
 FROM buckets ORDER BY o"""
+
+CARD_PROSPECTS = f"""{DECODED_TRANSFERS_CTE},
+  senders AS (
+    SELECT sender_oid AS oid, count(*) AS transfers, sum(amount) AS total_volume
+    FROM transfers WHERE sender_oid IS NOT NULL GROUP BY sender_oid
+  ),
+  payloads AS (
+    SELECT CASE WHEN value IS NOT NULL AND octet_length(value) > 0 THEN try(decode(value)) END AS txt
+    FROM payment_messages
+  ),
+  holders AS (
+    SELECT DISTINCT oid FROM (
+      SELECT CASE WHEN txt IS NOT NULL AND json_valid(txt) AND json_type(txt) = 'OBJECT'
+                  THEN json_extract_string(txt, '$.oid') END AS oid
+      FROM payloads
+    ) WHERE oid IS NOT NULL
+  )
+SELECT s.oid, s.transfers, s.total_volume
+FROM senders s WHERE NOT EXISTS (SELECT 1 FROM holders h WHERE h.oid = s.oid)"""

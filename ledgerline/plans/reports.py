@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline import schemas, tables
-from ledgerline.operators import channels, decode, quality, transfers
+from ledgerline.operators import channels, customers, decode, quality, transfers
 from ledgerline.plans import jobs
 from ledgerline.sources.documents import DocumentStore
 from ledgerline.sources.topics import Topic, read_topic
@@ -265,6 +265,12 @@ def approx_channel_customers(spark: SparkSession, folder: str) -> DataFrame:
     return channels.approx_channel_customers(_payments(spark, folder, ["oid", "ptype"]))
 
 
+def card_prospects(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers who send transfers but have never paid by card, with their transfer count and volume."""
+    senders = _transfers(spark, folder, ["sender_oid", "amount"])
+    return customers.card_prospects(senders, _payments(spark, folder, ["oid"]))
+
+
 # Warehouse ------------------------------------------------------------------------
 
 

@@ -45,6 +45,7 @@ CASES = {
     "successor_audiences": (reports.successor_audiences, sql.SUCCESSOR_AUDIENCES),
     "payment_volume_by_channel_currency": (reports.payment_volume_by_channel_currency,
                                            sql.PAYMENT_VOLUME_BY_CHANNEL_CURRENCY),
+    "card_prospects": (reports.card_prospects, sql.CARD_PROSPECTS),
     "normalize_warehouse": (reports.normalize_warehouse, sql.NORMALIZED_WAREHOUSE),
     "warehouse_duplicate_rows": (reports.warehouse_duplicate_rows, sql.WAREHOUSE_DUPLICATE_ROWS),
     "warehouse_bank_volume": (reports.warehouse_bank_volume, sql.WAREHOUSE_BANK_VOLUME),

@@ -445,3 +445,16 @@ def test_transfer_arrival_delay(spark, modelled):
         running += counts[i]
         want.append((counts[i], running / total))
     assert [(r["messages"], round(r["share_within"], 12)) for r in got] == [(n, round(s, 12)) for n, s in want]
+
+
+def test_card_prospects(spark, modelled):
+    holders = {m["oid"] for m in modelled["payments"] if m["oid"] is not None}
+    senders = {}
+    for m in modelled["transfers"]:
+        if m["sender_oid"] is not None:
+            senders.setdefault(m["sender_oid"], []).append(m["amount"])
+    want = {oid: (len(a), model.fsum(a)) for oid, a in senders.items() if oid not in holders}
+    got = {r["oid"]: (r["transfers"], r["total_volume"]) for r in reports.card_prospects(spark, modelled["folder"]).collect()}
+    assert set(got) == set(want)
+    for oid, (n, volume) in want.items():
+        assert got[oid][0] == n and close(got[oid][1], volume)
