@@ -25,6 +25,9 @@ LARGE_INPUT = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # Let Spark delete the checkpoint files of materialised intermediates once
+    # nothing references them any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Calendar reports are in UTC; the decoders are correct in any zone, but
     # timestamps shown to people read best in the zone they are reported in.
     "spark.sql.session.timeZone": "UTC",
