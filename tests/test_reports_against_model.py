@@ -458,3 +458,20 @@ def test_card_prospects(spark, modelled):
     assert set(got) == set(want)
     for oid, (n, volume) in want.items():
         assert got[oid][0] == n and close(got[oid][1], volume)
+
+
+def test_segmentation_job_stores_both_audiences(spark, modelled, tmp_path):
+    from ledgerline import tables
+    from ledgerline.plans import jobs
+    from ledgerline.sources.documents import DocumentStore
+
+    store = DocumentStore(str(tmp_path / "store"))
+    summary = jobs.channel_segmentation(spark, tables.payment_topic(spark, modelled["folder"]), store)
+    matrix = model.usage(modelled["payments"])
+    assert summary == {"messages": len(modelled["payments"]), "customers": len(matrix)}
+    mean_chip = sum(v[0] for v in matrix.values()) / len(matrix)
+    mean_mail = sum(v[2] for v in matrix.values()) / len(matrix)
+    qr = {(r["oid"], r["name"]): tuple(r)[2:] for r in store.read(spark, jobs.QR_AUDIENCE).collect()}
+    vc = {(r["oid"], r["name"]): tuple(r)[2:] for r in store.read(spark, jobs.VIRTUAL_CARD_AUDIENCE).collect()}
+    assert qr == {k: v for k, v in matrix.items() if v[0] > mean_chip and v[1] == 0}
+    assert vc == {k: v for k, v in matrix.items() if v[2] > mean_mail and v[3] == 0}
