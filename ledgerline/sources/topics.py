@@ -121,6 +121,7 @@ def read_topic_stream(
     starting_offsets: str = "earliest",
     start_offsets_path: str | None = None,
     max_files_per_trigger: int | None = None,
+    max_offsets_per_trigger: int | None = None,
 ) -> DataFrame:
     """``topic`` as an unbounded stream of envelope rows.
 
@@ -129,9 +130,16 @@ def read_topic_stream(
     file stand-in, ``"latest"`` records each partition's end offset in
     ``start_offsets_path`` on the first start and reuses that record later;
     partitions created afterwards are read from their beginning, as Kafka does.
+
+    ``max_offsets_per_trigger`` (Kafka) and ``max_files_per_trigger`` (files)
+    bound each micro-batch, so a stream that starts on a large backlog works
+    through it in batches of that size, ``availableNow`` included.
     """
     if topic.is_kafka:
-        return topic._kafka(spark.readStream).option("startingOffsets", starting_offsets).load()
+        reader = topic._kafka(spark.readStream).option("startingOffsets", starting_offsets)
+        if max_offsets_per_trigger:
+            reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+        return reader.load()
     reader = topic._files(spark.readStream)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

@@ -19,6 +19,22 @@ from ledgerline.sources.topics import Topic, read_topic_stream
 from ledgerline.streaming import live
 from ledgerline.workspace import new_folder
 
+# Micro-batch bounds when a stream starts on a backlog: files of a file topic,
+# or offsets of a Kafka topic, per trigger.
+FILES_PER_TRIGGER = 1_000
+OFFSETS_PER_TRIGGER = 50_000_000
+
+
+def _stream(spark: SparkSession, topic: Topic, starting_offsets: str = "earliest", start_offsets_path=None):
+    return read_topic_stream(
+        spark,
+        topic,
+        starting_offsets,
+        start_offsets_path=start_offsets_path,
+        max_files_per_trigger=FILES_PER_TRIGGER,
+        max_offsets_per_trigger=OFFSETS_PER_TRIGGER,
+    )
+
 
 def _run(query: StreamingQuery) -> None:
     query.awaitTermination()
@@ -33,7 +49,7 @@ def _state_partitions(spark: SparkSession) -> int:
 def run_bank_totals(spark: SparkSession, topic: Topic, work: str, starting_offsets: str = "earliest") -> DataFrame:
     """Drain ``topic`` through the live bank totals stream checkpointed in ``work``; return the snapshot."""
     store = DocumentStore(f"{work}/store")
-    stream = read_topic_stream(spark, topic, starting_offsets, start_offsets_path=f"{work}/start-offsets")
+    stream = _stream(spark, topic, starting_offsets, start_offsets_path=f"{work}/start-offsets")
     _run(
         live.start_snapshot(
             live.running_bank_totals(stream),
@@ -56,7 +72,7 @@ def live_bank_totals_keyed(spark: SparkSession, folder: str) -> DataFrame:
     """Running bank totals kept in a keyed collection whose document id is the bank."""
     work = new_folder(spark, "live-bank-totals-keyed")
     store = DocumentStore(f"{work}/store")
-    stream = read_topic_stream(spark, tables.transfer_topic(spark, folder))
+    stream = _stream(spark, tables.transfer_topic(spark, folder))
     _run(
         live.start_keyed(
             live.running_bank_totals(stream),
@@ -76,7 +92,7 @@ def live_channel_usage(spark: SparkSession, folder: str) -> DataFrame:
     """The customer-by-channel usage matrix kept by a stream, from the stored snapshot."""
     work = new_folder(spark, "live-channel-usage")
     store = DocumentStore(f"{work}/store")
-    stream = read_topic_stream(spark, tables.payment_topic(spark, folder))
+    stream = _stream(spark, tables.payment_topic(spark, folder))
     _run(
         live.start_snapshot(
             live.running_channel_usage(stream),
@@ -94,7 +110,7 @@ def live_campaign_audiences(spark: SparkSession, folder: str) -> DataFrame:
     """The flagged usage matrix kept by the streaming segmentation, from the stored snapshot."""
     work = new_folder(spark, "live-campaign")
     store = DocumentStore(f"{work}/store")
-    stream = read_topic_stream(spark, tables.payment_topic(spark, folder))
+    stream = _stream(spark, tables.payment_topic(spark, folder))
     _run(
         live.start_campaign_audiences(
             stream, store, f"{work}/checkpoint", available_now=True, state_partitions=_state_partitions(spark)
@@ -107,7 +123,7 @@ def live_transfer_input_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Streaming counts of transfer messages read, missing, malformed and incomplete."""
     work = new_folder(spark, "live-input-counts")
     store = DocumentStore(f"{work}/store")
-    stream = read_topic_stream(spark, tables.transfer_topic(spark, folder))
+    stream = _stream(spark, tables.transfer_topic(spark, folder))
     _run(
         live.start_snapshot(
             live.running_input_counts(stream), store, "input_counts", f"{work}/checkpoint", available_now=True
@@ -120,7 +136,7 @@ def live_weekly_bank_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Streaming volume and count per receiving bank and event-time week, late messages included."""
     work = new_folder(spark, "live-weekly")
     store = DocumentStore(f"{work}/store")
-    stream = read_topic_stream(spark, tables.transfer_topic(spark, folder))
+    stream = _stream(spark, tables.transfer_topic(spark, folder))
     _run(
         live.start_keyed(
             live.weekly_bank_totals(stream),
@@ -138,7 +154,7 @@ def live_weekly_bank_totals(spark: SparkSession, folder: str) -> DataFrame:
 def live_weekly_bank_totals_watermarked(spark: SparkSession, folder: str, lateness: str = "3 days") -> DataFrame:
     """Weekly bank totals appended once each week is final; later messages are dropped."""
     work = new_folder(spark, "live-weekly-final")
-    stream = read_topic_stream(spark, tables.transfer_topic(spark, folder))
+    stream = _stream(spark, tables.transfer_topic(spark, folder))
     path = f"{work}/weeks"
     _run(
         live.start_append(
@@ -151,7 +167,7 @@ def live_weekly_bank_totals_watermarked(spark: SparkSession, folder: str, latene
 def live_transfer_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Transfer messages failing validation, appended by a stream to a quarantine folder."""
     work = new_folder(spark, "live-quarantine")
-    stream = read_topic_stream(spark, tables.transfer_topic(spark, folder))
+    stream = _stream(spark, tables.transfer_topic(spark, folder))
     path = f"{work}/quarantine"
     _run(live.start_append(live.transfer_quarantine(stream), path, f"{work}/checkpoint", available_now=True))
     return spark.read.parquet(path)
@@ -160,7 +176,7 @@ def live_transfer_rejects(spark: SparkSession, folder: str) -> DataFrame:
 def live_transfer_landing(spark: SparkSession, folder: str) -> DataFrame:
     """Every transfer message decoded and appended by a stream to a landing table."""
     work = new_folder(spark, "live-transfer-landing")
-    stream = read_topic_stream(spark, tables.transfer_topic(spark, folder))
+    stream = _stream(spark, tables.transfer_topic(spark, folder))
     path = f"{work}/landing"
     _run(live.start_append(live.landing_transfers(stream), path, f"{work}/checkpoint", available_now=True))
     return spark.read.parquet(path)
@@ -169,7 +185,7 @@ def live_transfer_landing(spark: SparkSession, folder: str) -> DataFrame:
 def live_payment_landing(spark: SparkSession, folder: str) -> DataFrame:
     """Every card-payment message decoded and appended by a stream to a landing table."""
     work = new_folder(spark, "live-payment-landing")
-    stream = read_topic_stream(spark, tables.payment_topic(spark, folder))
+    stream = _stream(spark, tables.payment_topic(spark, folder))
     path = f"{work}/landing"
     _run(live.start_append(live.landing_payments(stream), path, f"{work}/checkpoint", available_now=True))
     return spark.read.parquet(path)
