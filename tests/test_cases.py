@@ -255,3 +255,21 @@ def test_empty_topic_leaves_earlier_results(spark, week_messages, tmp_path):
         jobs.transfer_batch_report(spark, Topic("t", path=empty), store, "2025-03-12")
     assert sorted(map(tuple, store.read(spark, jobs.BANK_VOLUME).collect()), key=repr) == before
     assert store.read(spark, jobs.LAST_WEEK_STATS).first()["txn_count"] == 5
+
+
+@pytest.mark.parametrize("zone", ["UTC", "Pacific/Kiritimati", "America/Los_Angeles"])
+def test_results_do_not_depend_on_session_time_zone(spark, week_messages, zone):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        decoded = decode.decode_transfers(week_messages)
+        week = transfers.week_totals(decoded, "2025-03-12").first()
+        in_range = transfers.transfers_in_range(decoded, "2025-03-03", "2025-03-09").count()
+        days = transfers.previous_week_bounds(decoded).orderBy("as_of").collect()
+        micros = [r[0] for r in decoded.select(F.unix_micros("event_time")).orderBy("offset").collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert (week["total_volume"], week["txn_count"]) == (pytest.approx(25081.25), 5)
+    assert in_range == 6
+    assert [r["as_of"] for r in days] == [dt.date(2025, 3, d) for d in (2, 3, 5, 6, 9, 10)]
+    assert micros[0] == (dt.datetime(2025, 3, 2, 23, 59, 59, tzinfo=UTC) - dt.datetime(1970, 1, 1, tzinfo=UTC)) // dt.timedelta(microseconds=1)
