@@ -147,19 +147,28 @@ def discovered_usage_matrix(payments: DataFrame, max_codes: int = MAX_DISCOVERED
     """Usage matrix with one column per channel code present in the payments.
 
     Columns are named by the code, ``null`` for payments without one, in code
-    order.  Discovering the codes is a small distinct aggregation whose result
-    is bounded by ``max_codes``; the matrix itself is then one aggregation.
+    order.  Payments are counted per ``(oid, name, code)`` once and that long
+    table is materialised; the codes are discovered from it (at most
+    ``max_codes``, else the matrix is refused) and the wide matrix is one more
+    aggregation over it, so the messages are parsed a single time.
     """
-    found = payments.select("ptype").distinct().limit(max_codes + 1).collect()
+    long = materialize(
+        payments.groupBy("oid", "name", F.col("ptype").alias("code")).agg(F.count(F.lit(1)).alias("n"))
+    )
+    found = [r["code"] for r in long.select("code").distinct().limit(max_codes + 1).collect()]
     if len(found) > max_codes:
         raise ValueError(f"more than {max_codes} distinct channel codes; refusing to pivot")
-    codes = sorted(r["ptype"] for r in found if r["ptype"] is not None)
-    counts = [F.count_if(F.col("ptype") == F.lit(c)).alias(str(c)) for c in codes]
-    if any(r["ptype"] is None for r in found):
-        counts.append(F.count_if(F.col("ptype").isNull()).alias("null"))
+    codes = sorted(c for c in found if c is not None)
+
+    def cell(hit, name: str):
+        return F.coalesce(F.sum(F.when(hit, F.col("n"))), F.lit(0)).cast("long").alias(name)
+
+    counts = [cell(F.col("code") == F.lit(c), str(c)) for c in codes]
+    if None in found:
+        counts.append(cell(F.col("code").isNull(), "null"))
     if not counts:
-        return payments.groupBy("oid", "name").agg(F.count(F.lit(1)).alias("_n")).drop("_n")
-    return payments.groupBy("oid", "name").agg(*counts)
+        return long.select("oid", "name").distinct()
+    return long.groupBy("oid", "name").agg(*counts)
 
 
 def volume_by_channel_currency(payments: DataFrame, catalogue: DataFrame) -> DataFrame:
