@@ -91,11 +91,13 @@ def weekly_bank_totals(messages: DataFrame) -> DataFrame:
     )
 
 
-def watermarked_weekly_bank_totals(messages: DataFrame, lateness: str = "3 days") -> DataFrame:
+def watermarked_weekly_bank_totals(messages: DataFrame, lateness: str = "10 days") -> DataFrame:
     """Weekly bank totals that are final once the watermark passes the week's end.
 
     The watermark trails the largest event time seen by ``lateness``; a message
-    for an already final week is dropped.  Weeks are tumbling seven-day windows
+    for an already final week is dropped.  Transfers reach the topic up to
+    about ten days after their event time, hence the default allowance; the
+    arrival-delay report shows what share a shorter one would keep.  Weeks are tumbling seven-day windows
     aligned to Monday 00:00 UTC (the Unix epoch was a Thursday, hence the
     four-day offset).
     """

@@ -151,7 +151,7 @@ def live_weekly_bank_totals(spark: SparkSession, folder: str) -> DataFrame:
     return store.read(spark, "weekly_bank_totals")
 
 
-def live_weekly_bank_totals_watermarked(spark: SparkSession, folder: str, lateness: str = "3 days") -> DataFrame:
+def live_weekly_bank_totals_watermarked(spark: SparkSession, folder: str, lateness: str = "10 days") -> DataFrame:
     """Weekly bank totals appended once each week is final; later messages are dropped."""
     work = new_folder(spark, "live-weekly-final")
     stream = _stream(spark, tables.transfer_topic(spark, folder))

@@ -273,3 +273,22 @@ def test_results_do_not_depend_on_session_time_zone(spark, week_messages, zone):
     assert in_range == 6
     assert [r["as_of"] for r in days] == [dt.date(2025, 3, d) for d in (2, 3, 5, 6, 9, 10)]
     assert micros[0] == (dt.datetime(2025, 3, 2, 23, 59, 59, tzinfo=UTC) - dt.datetime(1970, 1, 1, tzinfo=UTC)) // dt.timedelta(microseconds=1)
+
+
+@pytest.mark.parametrize("partitions", [None, 3])
+def test_publishing_twice_continues_offsets(spark, week_messages, tmp_path, partitions):
+    from ledgerline.sources.topics import read_topic
+
+    records = jobs.decoded_objects(week_messages, decode.TRANSFER).repartition(2)
+    topic = Topic("published", path=str(tmp_path / "topic"))
+    jobs.publish_transfers(records, topic, partitions)
+    jobs.publish_transfers(records, topic, partitions)
+    back = read_topic(spark, topic)
+    assert back.count() == 2 * records.count()
+    assert back.where(F.col("key").isNotNull()).count() == 0
+    offsets = back.groupBy("partition").agg(F.min("offset"), F.max("offset"), F.count(F.lit(1)), F.countDistinct("offset"))
+    for _, low, high, n, distinct in offsets.collect():
+        assert low == 0 and high == n - 1 and distinct == n
+    again = decode.decode_transfers(back, keep=()).drop("partition", "offset")
+    once = jobs.decoded_objects(week_messages, decode.TRANSFER)
+    assert again.exceptAll(once.unionAll(once)).count() == 0
