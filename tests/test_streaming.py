@@ -228,3 +228,37 @@ def test_default_trigger_runs_until_stopped(spark, source, scratch):
     finally:
         query.stop()
     assert not query.isActive
+
+
+def test_watermark_drops_messages_for_final_weeks(spark, scratch):
+    import datetime as dt
+    import json
+
+    from ledgerline import schemas
+
+    # Made-up transfers for this test only.
+    def message(offset, day, amount):
+        body = {"pid": f"p{offset}", "timestamp": f"{day}T12:00:00Z", "info": {"bank": "Test Bankası"},
+                "balance": amount}
+        stamp = dt.datetime(2025, 6, 1, tzinfo=dt.timezone.utc) + dt.timedelta(seconds=offset)
+        return (None, json.dumps(body).encode(), "t", 0, offset, stamp, 0)
+
+    topic = Topic("t", path=f"{scratch}/topic")
+    early = [message(0, "2025-03-03", "10"), message(1, "2025-03-05", "20"), message(2, "2025-03-20", "40")]
+    late = [message(3, "2025-03-04", "1000"), message(4, "2025-03-21", "5")]
+    spark.createDataFrame(early, schemas.ENVELOPE).coalesce(1).write.mode("append").parquet(topic.path)
+    path = f"{scratch}/weeks"
+
+    def run():
+        stream = read_topic_stream(spark, topic, max_files_per_trigger=1)
+        live.start_append(
+            live.watermarked_weekly_bank_totals(stream, "1 day"), path, f"{scratch}/cp", available_now=True
+        ).awaitTermination()
+
+    run()
+    spark.createDataFrame(late, schemas.ENVELOPE).coalesce(1).write.mode("append").parquet(topic.path)
+    run()
+    weeks = {r["week_start"]: (r["total_volume"], r["txn_count"]) for r in spark.read.parquet(path).collect()}
+    # The week of 3 March was final before the late 1000 arrived, so it stays at 10 + 20.
+    assert weeks[dt.date(2025, 3, 3)] == (30.0, 2)
+    assert dt.date(2025, 3, 17) not in weeks or weeks[dt.date(2025, 3, 17)] == (45.0, 2)
