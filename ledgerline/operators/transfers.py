@@ -138,20 +138,24 @@ def approx_distinct_senders_per_bank(transfers: DataFrame, rsd: float = 0.01) ->
     )
 
 
-def approx_amount_quantiles_per_bank(transfers: DataFrame, accuracy: int = 10000) -> DataFrame:
+def approx_amount_quantiles_per_bank(transfers: DataFrame, k: int = 1000) -> DataFrame:
     """Estimated median, 90th and 99th percentile of amounts per receiving bank.
 
-    Banks whose amounts are all null are left out.
+    Each task builds one KLL sketch per bank and the sketches merge in the
+    final aggregation.  A KLL sketch keeps a few times ``k`` values whatever the
+    input size, so the shuffle and the merge stay small even when a bank's
+    amounts come from hundreds of thousands of tasks; ``k`` = 1000 bounds the
+    rank error near 0.3 %.  Banks whose amounts are all null are left out.
     """
-    quantiles = F.percentile_approx("amount", [0.5, 0.9, 0.99], accuracy)
     per_bank = transfers.groupBy(F.col("receiver_bank").alias("bank")).agg(
-        quantiles.alias("q"), F.count("amount").alias("n")
+        F.kll_sketch_agg_double("amount", F.lit(k)).alias("sketch"), F.count("amount").alias("n")
     )
+    quantiles = F.kll_sketch_get_quantile_double("sketch", F.array(F.lit(0.5), F.lit(0.9), F.lit(0.99)))
     return per_bank.where(F.col("n") > 0).select(
         "bank",
-        F.col("q")[0].alias("p50"),
-        F.col("q")[1].alias("p90"),
-        F.col("q")[2].alias("p99"),
+        quantiles[0].alias("p50"),
+        quantiles[1].alias("p90"),
+        quantiles[2].alias("p99"),
     )
 
 
