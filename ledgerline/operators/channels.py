@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline import schemas
+from ledgerline.functions import money
 from ledgerline.operators.dimensions import for_join, is_small
 from ledgerline.workspace import materialize
 
@@ -177,7 +178,7 @@ def volume_by_channel_currency(payments: DataFrame, catalogue: DataFrame) -> Dat
     The aggregation runs first and the catalogue names are joined to its few rows.
     """
     grouped = payments.groupBy("ptype", "btype").agg(
-        F.count(F.lit(1)).alias("payments"), F.sum("amount").alias("total_amount")
+        F.count(F.lit(1)).alias("payments"), money.total("amount").alias("total_amount")
     )
     names = for_join(catalogue.select(F.col("code").alias("_code"), "channel"))
     return grouped.join(names, grouped["ptype"] == names["_code"], "left").select(

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.functions import money
+
 
 def card_prospects(transfers: DataFrame, payments: DataFrame) -> DataFrame:
     """Customers who send transfers but have never made a card payment: targets for a card offer.
@@ -19,7 +21,7 @@ def card_prospects(transfers: DataFrame, payments: DataFrame) -> DataFrame:
     senders = (
         transfers.where(F.col("sender_oid").isNotNull())
         .groupBy(F.col("sender_oid").alias("oid"))
-        .agg(F.count(F.lit(1)).alias("transfers"), F.sum("amount").alias("total_volume"))
+        .agg(F.count(F.lit(1)).alias("transfers"), money.total("amount").alias("total_volume"))
     )
     card_holders = payments.where(F.col("oid").isNotNull()).select("oid").distinct()
     return senders.join(card_holders, "oid", "left_anti")

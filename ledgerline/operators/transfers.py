@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions import parsing
+from ledgerline.functions import money, parsing
 
 
 def _date(value: dt.date | str) -> Column:
@@ -33,7 +33,7 @@ def bank_volume(transfers: DataFrame) -> DataFrame:
     Bank names are compared exactly; messages without a bank form the null bank.
     """
     totals = transfers.groupBy(F.col("receiver_bank").alias("bank")).agg(
-        F.sum("amount").alias("total_volume")
+        money.total("amount").alias("total_volume")
     )
     return by_volume(totals)
 
@@ -41,7 +41,7 @@ def bank_volume(transfers: DataFrame) -> DataFrame:
 def bank_totals(transfers: DataFrame) -> DataFrame:
     """Money received and transfers with an id per receiving bank, largest first."""
     totals = transfers.groupBy(F.col("receiver_bank").alias("bank")).agg(
-        F.sum("amount").alias("total_volume"), F.count("pid").alias("txn_count")
+        money.total("amount").alias("total_volume"), F.count("pid").alias("txn_count")
     )
     return by_volume(totals)
 
@@ -61,7 +61,7 @@ def top_banks(volumes: DataFrame, n: int = 3) -> DataFrame:
 def bank_volume_by_transfer_type(transfers: DataFrame) -> DataFrame:
     """Money received and transfer count per receiving bank and transfer kind."""
     return transfers.groupBy(F.col("receiver_bank").alias("bank"), F.col("ptype")).agg(
-        F.sum("amount").alias("total_volume"), F.count("pid").alias("txn_count")
+        money.total("amount").alias("total_volume"), F.count("pid").alias("txn_count")
     )
 
 
@@ -96,7 +96,7 @@ def week_totals(
     monday, sunday = previous_week(as_of or today_utc())
     in_week = parsing.utc_date(event_time).between(F.lit(monday), F.lit(sunday))
     return transfers.agg(
-        F.sum(F.when(in_week, F.col(amount))).alias("total_volume"),
+        money.total(F.when(in_week, F.col(amount))).alias("total_volume"),
         F.count(F.when(in_week, F.col("pid"))).alias("txn_count"),
     )
 
@@ -125,7 +125,7 @@ def weekly_stats_for_month(transfers: DataFrame, month: str) -> DataFrame:
     return (
         transfers.select(parsing.utc_date("event_time").alias("day"), "amount", "pid")
         .groupBy(F.when(in_month, parsing.week_monday("day")).alias("week_start"))
-        .agg(F.sum("amount").alias("total_volume"), F.count("pid").alias("txn_count"))
+        .agg(money.total("amount").alias("total_volume"), F.count("pid").alias("txn_count"))
         .where(F.col("week_start").isNotNull())
         .orderBy("week_start")
     )
@@ -166,14 +166,17 @@ def top_senders_per_bank(transfers: DataFrame, n: int = 3) -> DataFrame:
     ``share_of_transfers`` its transfers over all transfers the bank received.
     Senders without an id or without any valid amount are not ranked; ties go
     to the smaller sender id.  Per ``(bank, sender)`` sums are one aggregation,
-    which both the ranking and the bank totals read.  The ranking is a
+    which both the ranking and the bank totals read (its aggregates are listed
+    in the order the ranking reads them, so the two plans share its exchange).  The ranking is a
     ``row_number`` window kept to ``rank <= n``, which Spark plans with a
     partial group limit before the window's exchange: each task forwards at most
     ``n`` senders per bank, so a bank with millions of senders never reaches one
     task whole.
     """
-    per_sender = transfers.groupBy(F.col("receiver_bank").alias("bank"), "sender_oid").agg(
-        F.sum("amount").alias("volume"), F.count(F.lit(1)).alias("transfers")
+    per_sender = (
+        transfers.groupBy(F.col("receiver_bank").alias("bank"), "sender_oid")
+        .agg(F.count(F.lit(1)).alias("transfers"), *money.partial_total("amount", "sent"))
+        .withColumn("volume", money.partial_value("sent"))
     )
     # Unrankable rows sort last and are dropped after the ranking, not before it,
     # so the ranking and the totals read the same aggregate and share its exchange.
@@ -185,7 +188,7 @@ def top_senders_per_bank(transfers: DataFrame, n: int = 3) -> DataFrame:
         .where(~unrankable)
     )
     totals = per_sender.groupBy("bank").agg(
-        F.sum("volume").alias("bank_volume"), F.sum("transfers").alias("bank_transfers")
+        money.final_total("sent").alias("bank_volume"), F.sum("transfers").alias("bank_transfers")
     )
     joined = ranked.join(totals, ranked["bank"].eqNullSafe(totals["bank"])).drop(totals["bank"])
     return joined.select(

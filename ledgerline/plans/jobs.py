@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline import schemas
-from ledgerline.functions import encoding, parsing
+from ledgerline.functions import encoding, money, parsing
 from ledgerline.operators import channels, decode, transfers
 from ledgerline.sources.documents import DocumentStore
 from ledgerline.sources.topics import Topic, publish, read_topic
@@ -70,14 +70,14 @@ def transfer_batch_report(
     in_week = parsing.utc_date("event_time").between(F.lit(monday), F.lit(sunday))
     per_bank = materialize(
         decoded.groupBy(F.col("receiver_bank").alias("bank")).agg(
-            F.sum("amount").alias("total_volume"),
-            F.sum(F.when(in_week, F.col("amount"))).alias("week_volume"),
+            money.total("amount").alias("total_volume"),
+            *money.partial_total(F.when(in_week, F.col("amount")), "week"),
             F.count(F.when(in_week, F.col("pid"))).alias("week_count"),
         )
     )
     store.replace(transfers.by_volume(per_bank.select("bank", "total_volume")), BANK_VOLUME)
     week = per_bank.agg(
-        F.sum("week_volume").alias("total_volume"),
+        money.final_total("week").alias("total_volume"),
         F.coalesce(F.sum("week_count"), F.lit(0)).cast("long").alias("txn_count"),
     )
     store.replace(week, LAST_WEEK_STATS)

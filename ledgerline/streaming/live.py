@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline import schemas
-from ledgerline.functions import parsing
+from ledgerline.functions import money, parsing
 from ledgerline.operators import channels, decode
 from ledgerline.sources.documents import DocumentStore
 
@@ -62,7 +62,7 @@ def running_bank_totals(messages: DataFrame) -> DataFrame:
     """Running volume and count of transfers with an id per receiving bank (event time plays no part)."""
     decoded = decode.decode_transfers(messages, ["pid", "receiver_bank", "amount"], keep=())
     return decoded.groupBy(F.col("receiver_bank").alias("bank")).agg(
-        F.sum("amount").alias("total_volume"), F.count("pid").alias("txn_count")
+        money.total("amount").alias("total_volume"), F.count("pid").alias("txn_count")
     )
 
 
@@ -87,7 +87,7 @@ def weekly_bank_totals(messages: DataFrame) -> DataFrame:
     return (
         decoded.where(F.col("event_time").isNotNull())
         .groupBy(week.alias("week_start"), F.col("receiver_bank").alias("bank"))
-        .agg(F.sum("amount").alias("total_volume"), F.count("pid").alias("txn_count"))
+        .agg(money.total("amount").alias("total_volume"), F.count("pid").alias("txn_count"))
     )
 
 
@@ -107,7 +107,7 @@ def watermarked_weekly_bank_totals(messages: DataFrame, lateness: str = "10 days
         decoded.where(F.col("event_time").isNotNull())
         .withWatermark("event_time", lateness)
         .groupBy(week.alias("week"), F.col("receiver_bank").alias("bank"))
-        .agg(F.sum("amount").alias("total_volume"), F.count("pid").alias("txn_count"))
+        .agg(money.total("amount").alias("total_volume"), F.count("pid").alias("txn_count"))
         .select(
             parsing.utc_date("week.start").alias("week_start"), "bank", "total_volume", "txn_count"
         )

@@ -292,3 +292,20 @@ def test_publishing_twice_continues_offsets(spark, week_messages, tmp_path, part
     again = decode.decode_transfers(back, keep=()).drop("partition", "offset")
     once = jobs.decoded_objects(week_messages, decode.TRANSFER)
     assert again.exceptAll(once.unionAll(once)).count() == 0
+
+
+def test_money_totals_keep_huge_amounts(spark):
+    from ledgerline.functions import money
+
+    frame = spark.createDataFrame([("a", 1.005), ("a", 2.0), ("b", 1e300), ("b", 1.0), ("c", None)], "k string, v double")
+    got = {r["k"]: r["t"] for r in frame.groupBy("k").agg(money.total("v").alias("t")).collect()}
+    assert got["a"] == 3.005 and got["b"] == 1e300 and got["c"] is None
+
+
+def test_top_senders_parse_once_and_share_the_aggregate(spark, week_messages):
+    ranked = transfers.top_senders_per_bank(decode.decode_transfers(week_messages))
+    ranked.collect()
+    plan = ranked._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "WindowGroupLimit" in plan
+    assert "ReusedExchange" in plan
+    assert plan.count("from_json(") == 1

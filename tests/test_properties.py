@@ -98,8 +98,5 @@ def test_bank_totals_ignore_partitioning(spark, rows, parts):
     encoded = built.select("partition", "offset", encoding.transfer_message().alias("value"))
     spread = transfers.bank_totals(decode.decode_transfers(encoded.repartition(parts))).collect()
     single = transfers.bank_totals(decode.decode_transfers(encoded.coalesce(1))).collect()
-    assert [(r["bank"], r["txn_count"]) for r in spread] == [(r["bank"], r["txn_count"]) for r in single]
-    for a, b in zip(spread, single):
-        assert (a["total_volume"] is None) == (b["total_volume"] is None)
-        if a["total_volume"] is not None:
-            assert abs(a["total_volume"] - b["total_volume"]) <= 1e-9 * max(1.0, abs(b["total_volume"]))
+    # Money totals are exact decimal sums, so they match to the last bit.
+    assert [tuple(r) for r in spread] == [tuple(r) for r in single]
