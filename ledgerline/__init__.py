@@ -7,4 +7,4 @@ document store.  Every operator is a ``DataFrame -> DataFrame`` function built
 from Spark's own expressions; sources and sinks sit at the edges.
 """
 
-__all__ = ["schemas"]
+__version__ = "0.1.0"
