@@ -73,8 +73,12 @@ class RelationalTable:
             )
         return reader.load()
 
-    def replace(self, frame: DataFrame, text_columns: Sequence[str] = ()) -> None:
-        """Replace the table's contents with ``frame``; ``text_columns`` become unbounded text in JDBC."""
+    def replace(self, frame: DataFrame, text_columns: Sequence[str] = (), text_type: str = "TEXT") -> None:
+        """Replace the table's contents with ``frame``.
+
+        Over JDBC, ``text_columns`` are created with ``text_type`` (the database's
+        unbounded text type) instead of Spark's default bounded one.
+        """
         if self.jdbc_url is None:
             writer = frame.write.mode("overwrite").format("parquet")
             if self.path:
@@ -90,7 +94,7 @@ class RelationalTable:
             .options(**self.properties)
         )
         if text_columns:
-            writer = writer.option("createTableColumnTypes", ", ".join(f"{c} VARCHAR(32672)" for c in text_columns))
+            writer = writer.option("createTableColumnTypes", ", ".join(f"{c} {text_type}" for c in text_columns))
         writer.save()
 
 
