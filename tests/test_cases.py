@@ -309,3 +309,13 @@ def test_top_senders_parse_once_and_share_the_aggregate(spark, week_messages):
     assert "WindowGroupLimit" in plan
     assert "ReusedExchange" in plan
     assert plan.count("from_json(") == 1
+
+
+def test_repeated_messages_same_without_broadcast(spark, week_messages, monkeypatch):
+    from ledgerline.operators import quality
+
+    broadcast = sorted(map(tuple, quality.repeated_transfer_messages(week_messages).collect()))
+    monkeypatch.setattr(quality, "BROADCAST_FINGERPRINTS", 0)
+    shuffled = quality.repeated_transfer_messages(week_messages)
+    assert sorted(map(tuple, shuffled.collect())) == broadcast
+    assert [(r["pid"], r["copies"], r["first_offset"]) for r in broadcast] == [("t2", 2, 1)]
