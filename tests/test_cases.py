@@ -318,4 +318,4 @@ def test_repeated_messages_same_without_broadcast(spark, week_messages, monkeypa
     monkeypatch.setattr(quality, "BROADCAST_FINGERPRINTS", 0)
     shuffled = quality.repeated_transfer_messages(week_messages)
     assert sorted(map(tuple, shuffled.collect())) == broadcast
-    assert [(r["pid"], r["copies"], r["first_offset"]) for r in broadcast] == [("t2", 2, 1)]
+    assert [(r[1], r[2], r[4]) for r in broadcast] == [("t2", 2, 1)]
