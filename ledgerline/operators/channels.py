@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline import schemas
-from ledgerline.functions import money
+from ledgerline.functions import money, parsing
 from ledgerline.operators.dimensions import for_join, is_small
 from ledgerline.workspace import materialize
 
@@ -193,3 +193,30 @@ def approx_channel_customers(payments: DataFrame, rsd: float = 0.01) -> DataFram
         .agg(F.approx_count_distinct("oid", rsd).cast("double").alias("customers"))
         .where(F.col("ptype").isNotNull())
     )
+
+
+def monthly_channel_usage(payments: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Payments and distinct paying customers per UTC month of event time and channel code.
+
+    Shows how use moves between channels over time, for example whether chip
+    payers take up QR after a campaign.  Payments without a valid event time
+    are left out; a null channel code is a group of its own, and ``channel`` is
+    the catalogue name (null for unknown codes).  Payments are first counted
+    per ``(month, code, customer)``, partially aggregated so a customer with many
+    payments is one row per task before the shuffle; the monthly figures then
+    add those rows up, and each non-null customer id among them is one distinct
+    customer.
+    """
+    month = F.trunc(parsing.utc_date("event_time"), "month").alias("month")
+    per_customer = (
+        payments.where(F.col("event_time").isNotNull())
+        .groupBy(month, "ptype", "oid")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    monthly = per_customer.groupBy("month", "ptype").agg(
+        F.sum("n").alias("payments"), F.count("oid").alias("customers")
+    )
+    names = for_join(catalogue.select(F.col("code").alias("_code"), "channel"))
+    return monthly.join(names, monthly["ptype"] == names["_code"], "left").select(
+        "month", "ptype", "channel", "payments", "customers"
+    )

@@ -386,3 +386,12 @@ CARD_PROSPECTS = f"""{DECODED_TRANSFERS_CTE},
   )
 SELECT s.oid, s.transfers, s.total_volume
 FROM senders s WHERE NOT EXISTS (SELECT 1 FROM holders h WHERE h.oid = s.oid)"""
+
+MONTHLY_CHANNEL_USAGE = f"""{DECODED_PAYMENTS_CTE},
+  monthly AS (
+    SELECT CAST(date_trunc('month', CAST(event_time AS DATE)) AS DATE) AS month, ptype,
+           count(*) AS payments, count(DISTINCT oid) AS customers
+    FROM payments WHERE event_time IS NOT NULL GROUP BY 1, 2
+  )
+SELECT m.month, m.ptype, c.channel, m.payments, m.customers
+FROM monthly m LEFT JOIN payment_channels c ON m.ptype = c.code"""

@@ -257,6 +257,12 @@ def payment_volume_by_channel_currency(spark: SparkSession, folder: str) -> Data
     return channels.volume_by_channel_currency(payments, tables.channel_catalogue(spark, folder))
 
 
+def monthly_channel_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Payments and distinct paying customers per month and channel, to follow channel adoption."""
+    payments = _payments(spark, folder, ["event_time", "oid", "ptype"])
+    return channels.monthly_channel_usage(payments, tables.channel_catalogue(spark, folder))
+
+
 def approx_channel_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated number of distinct customers per payment channel."""
     return channels.approx_channel_customers(_payments(spark, folder, ["oid", "ptype"]))

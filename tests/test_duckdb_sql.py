@@ -46,6 +46,7 @@ CASES = {
     "payment_volume_by_channel_currency": (reports.payment_volume_by_channel_currency,
                                            sql.PAYMENT_VOLUME_BY_CHANNEL_CURRENCY),
     "card_prospects": (reports.card_prospects, sql.CARD_PROSPECTS),
+    "monthly_channel_usage": (reports.monthly_channel_usage, sql.MONTHLY_CHANNEL_USAGE),
     "normalize_warehouse": (reports.normalize_warehouse, sql.NORMALIZED_WAREHOUSE),
     "warehouse_duplicate_rows": (reports.warehouse_duplicate_rows, sql.WAREHOUSE_DUPLICATE_ROWS),
     "warehouse_bank_volume": (reports.warehouse_bank_volume, sql.WAREHOUSE_BANK_VOLUME),

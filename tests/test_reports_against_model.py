@@ -475,3 +475,17 @@ def test_segmentation_job_stores_both_audiences(spark, modelled, tmp_path):
     vc = {(r["oid"], r["name"]): tuple(r)[2:] for r in store.read(spark, jobs.VIRTUAL_CARD_AUDIENCE).collect()}
     assert qr == {k: v for k, v in matrix.items() if v[0] > mean_chip and v[1] == 0}
     assert vc == {k: v for k, v in matrix.items() if v[2] > mean_mail and v[3] == 0}
+
+
+def test_monthly_channel_usage(spark, modelled):
+    names = {r["code"]: r["channel"] for r in model.rows(modelled["folder"], "payment_channels")}
+    groups = {}
+    for m in modelled["payments"]:
+        if m["event_time"] is None:
+            continue
+        key = (m["event_time"].date().replace(day=1), m["ptype"])
+        groups.setdefault(key, []).append(m["oid"])
+    want = {k: (names.get(k[1]), len(v), len({o for o in v if o is not None})) for k, v in groups.items()}
+    got = {(r["month"], r["ptype"]): (r["channel"], r["payments"], r["customers"])
+           for r in reports.monthly_channel_usage(spark, modelled["folder"]).collect()}
+    assert got == want
