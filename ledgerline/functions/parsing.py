@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 AMOUNT_PATTERN = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 # Exactly yyyy-MM-ddTHH:mm:ssZ; whether the date is real is left to the parser.
-STRICT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
+# Patterns end in \z (the very end of the text), so a trailing newline does not pass.
+STRICT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
 
 # ISO-8601 date or date-time: optional time (seconds and fraction optional) and zone.
 LENIENT_TIME_PATTERN = (
     r"^([0-9]{4}-[0-9]{2}-[0-9]{2})"
     r"(?:[T ]([0-9]{2}:[0-9]{2})(:[0-9]{2}(?:\.[0-9]{1,9})?)?)?"
-    r"(Z|[+-][0-9]{2}(?::?[0-9]{2})?)?$"
+    r"(Z|[+-][0-9]{2}(?::?[0-9]{2})?)?\z"
 )
 
 # The text form event times take when records are encoded again.

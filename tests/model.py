@@ -16,10 +16,12 @@ from collections import Counter, defaultdict
 import pyarrow.parquet as pq
 
 UTC = dt.timezone.utc
-AMOUNT = re.compile(r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$")
-STRICT = re.compile(r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})Z$")
+# Surrounding white space is ASCII white space only.
+AMOUNT = re.compile(r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$", re.ASCII)
+STRICT = re.compile(r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})Z\Z", re.ASCII)
 LENIENT = re.compile(
-    r"^(\d{4})-(\d{2})-(\d{2})(?:[T ](\d{2}):(\d{2})(?::(\d{2})(\.\d{1,9})?)?)?(Z|[+-]\d{2}(?::?\d{2})?)?$"
+    r"^(\d{4})-(\d{2})-(\d{2})(?:[T ](\d{2}):(\d{2})(?::(\d{2})(\.\d{1,9})?)?)?(Z|[+-]\d{2}(?::?\d{2})?)?\Z",
+    re.ASCII,
 )
 CHANNELS = {1000: "chip", 1001: "qr", 2000: "mail_order", 2001: "virtual_card"}
 
@@ -70,7 +72,7 @@ def integer(v):
 def amount(s):
     if s is None or not AMOUNT.match(s):
         return None
-    return float(s.strip())
+    return float(s.strip(" \t\n\r\f\v"))
 
 
 def strict_time(s):

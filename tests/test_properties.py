@@ -100,3 +100,55 @@ def test_bank_totals_ignore_partitioning(spark, rows, parts):
     single = transfers.bank_totals(decode.decode_transfers(encoded.coalesce(1))).collect()
     # Money totals are exact decimal sums, so they match to the last bit.
     assert [tuple(r) for r in spread] == [tuple(r) for r in single]
+
+
+TIME_TEXT = st.builds(
+    lambda y, mo, d, h, mi, s, frac, sep, zone, shape, tail: {
+        "date": f"{y:04d}-{mo:02d}-{d:02d}",
+        "minutes": f"{y:04d}-{mo:02d}-{d:02d}{sep}{h:02d}:{mi:02d}{zone}",
+        "seconds": f"{y:04d}-{mo:02d}-{d:02d}{sep}{h:02d}:{mi:02d}:{s:02d}{frac}{zone}",
+    }[shape] + tail,
+    st.integers(1990, 2030), st.integers(1, 13), st.integers(1, 31), st.integers(0, 24), st.integers(0, 59),
+    st.integers(0, 60), st.sampled_from(["", ".5", ".123456", ".123456789"]), st.sampled_from(["T", " ", "t"]),
+    st.sampled_from(["", "Z", "+03:00", "-05:30", "+0300", "+03", "z"]), st.sampled_from(["date", "minutes", "seconds"]),
+    st.sampled_from(["", "", "", "\n", " "]),
+)
+AMOUNT_LIKE = st.one_of(
+    st.from_regex(r"\A\s?[+-]?[0-9]{0,6}(\.[0-9]{0,3})?([eE][+-]?[0-9]{1,2})?\s?\Z", fullmatch=True),
+    st.sampled_from(["NaN", "Infinity", "1d", "0x1p3", "1,50", "", " ", "."]),
+)
+
+
+@FAST
+@given(texts=st.lists(TIME_TEXT, min_size=1, max_size=30))
+def test_time_rules_match_the_model(spark, texts):
+    import model
+
+    from ledgerline.functions import parsing
+
+    frame = spark.createDataFrame([(t,) for t in texts], "s string")
+    rows = frame.select(
+        "s",
+        F.unix_micros(parsing.lenient_utc_time("s")).alias("lenient"),
+        F.unix_micros(parsing.strict_utc_time("s")).alias("strict"),
+    ).collect()
+    epoch = dt.datetime(1970, 1, 1, tzinfo=UTC)
+
+    def micros(t):
+        return None if t is None else (t - epoch) // dt.timedelta(microseconds=1)
+
+    for r in rows:
+        assert r["lenient"] == micros(model.lenient_time(r["s"])), r["s"]
+        assert r["strict"] == micros(model.strict_time(r["s"])), r["s"]
+
+
+@FAST
+@given(texts=st.lists(AMOUNT_LIKE, min_size=1, max_size=30))
+def test_amount_rule_matches_the_model(spark, texts):
+    import model
+
+    from ledgerline.functions import parsing
+
+    frame = spark.createDataFrame([(t,) for t in texts], "s string")
+    for r in frame.select("s", parsing.amount("s").alias("a")).collect():
+        assert r["a"] == model.amount(r["s"]), r["s"]
