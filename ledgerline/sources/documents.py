@@ -8,7 +8,10 @@ file format such as ``parquet`` it keeps one folder per collection under
 Replacing by key on the file store writes a new version of the collection per
 micro-batch: the newest earlier version minus the keys in the batch, plus the
 batch.  A version is named by its batch id, so replaying a batch rewrites the
-same version from the same inputs and changes nothing.
+same version from the same inputs and changes nothing.  Because every version
+holds the whole collection, the file store suits collections of modest size
+(per bank, per week and bank); a large keyed collection belongs in the
+document database, where only the changed documents are written.
 """
 
 from __future__ import annotations
