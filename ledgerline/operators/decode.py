@@ -122,7 +122,8 @@ def _state(kind_schema: T.StructType) -> Column:
     has_field = reduce(lambda a, b: a | b, [parsed[n].isNotNull() for n in names], F.lit(False))
     clean = parsed[_UNPARSED].isNull() & has_field
     probe = F.from_json(value.cast("string"), _PROBE, {**JSON_OPTIONS, "columnNameOfCorruptRecord": _UNPARSED})
-    is_object = probe.isNotNull() & probe[_UNPARSED].isNull()
+    # One element and a lambda over it: the probe parse runs once per row.
+    is_object = F.exists(F.array(probe), lambda p: p.isNotNull() & p[_UNPARSED].isNull())
     return (
         F.when(value.isNull() | (F.octet_length(value) == 0), F.lit(MISSING))
         .when(clean, F.lit(OBJECT))
