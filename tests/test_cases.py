@@ -319,3 +319,24 @@ def test_repeated_messages_same_without_broadcast(spark, week_messages, monkeypa
     shuffled = quality.repeated_transfer_messages(week_messages)
     assert sorted(map(tuple, shuffled.collect())) == broadcast
     assert [(r[1], r[2], r[4]) for r in broadcast] == [("t2", 2, 1)]
+
+
+def test_csv_export_and_load_keep_awkward_text(spark, tmp_path):
+    from ledgerline.sources.warehouse import RelationalTable, export_csv
+
+    # Made-up warehouse rows with awkward text for this test only.
+    awkward = ['say "hi", then go', "line one\nline two", "  padded  ", "Işıkdere Bankası", "", None, "x" * 5000]
+    rows = [tuple(awkward[(i + j) % len(awkward)] for j in range(11)) for i in range(len(awkward))]
+    frame = spark.createDataFrame(rows, schemas.WAREHOUSE)
+    path = str(tmp_path / "export")
+    export_csv(frame, path, schemas.WAREHOUSE_COLUMNS)
+    text = "".join(p.read_text(encoding="utf-8") for p in sorted((tmp_path / "export").glob("part-*.csv")))
+    assert '"say ""hi"", then go"' in text
+    table = RelationalTable("awkward", path=str(tmp_path / "table"))
+    jobs.load_warehouse_csv(spark, path, table)
+    back = table.read(spark)
+
+    def blank_to_null(t):
+        return tuple(None if v == "" else v for v in t)
+
+    assert sorted(map(blank_to_null, map(tuple, back.collect())), key=repr) == sorted(map(blank_to_null, rows), key=repr)
