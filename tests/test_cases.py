@@ -340,3 +340,22 @@ def test_csv_export_and_load_keep_awkward_text(spark, tmp_path):
         return tuple(None if v == "" else v for v in t)
 
     assert sorted(map(blank_to_null, map(tuple, back.collect())), key=repr) == sorted(map(blank_to_null, rows), key=repr)
+
+
+def test_connector_paths_ask_spark_for_their_sources(spark, tmp_path):
+    from ledgerline.sources.topics import read_topic, read_topic_stream
+    from ledgerline.sources.warehouse import RelationalTable
+
+    # Neither the Kafka nor the MongoDB source is installed here, and no JDBC driver
+    # is either: each call fails when Spark looks up the source, before any connection.
+    kafka = Topic("fund-transfers", bootstrap_servers="broker.invalid:9092")
+    with pytest.raises(Exception, match="(?i)kafka"):
+        read_topic(spark, kafka).schema
+    with pytest.raises(Exception, match="(?i)kafka"):
+        read_topic_stream(spark, kafka, max_offsets_per_trigger=1000).schema
+    with pytest.raises(Exception, match="(?i)mongodb"):
+        DocumentStore(format="mongodb", options={"database": "bank"}).read(spark, "bank_volume").schema
+    with pytest.raises(Exception, match="(?i)driver"):
+        RelationalTable("dwh_transfers", jdbc_url="jdbc:postgresql://db.invalid/bank").read(spark).schema
+    with pytest.raises(ValueError):
+        read_topic(spark, kafka, starting_offsets="latest")
