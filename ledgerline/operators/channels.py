@@ -186,11 +186,15 @@ def volume_by_channel_currency(payments: DataFrame, catalogue: DataFrame) -> Dat
     )
 
 
-def approx_channel_customers(payments: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct customers per channel code (HyperLogLog++, ``rsd`` error)."""
+def approx_channel_customers(payments: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct customers per channel code (HyperLogLog sketches of 2^``lg_k`` buckets).
+
+    Each task sends one small sketch per code; the final aggregation merges them.
+    """
+    sketch = F.hll_sketch_agg("oid", lg_k)
     return (
         payments.groupBy("ptype")
-        .agg(F.approx_count_distinct("oid", rsd).cast("double").alias("customers"))
+        .agg(F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("double").alias("customers"))
         .where(F.col("ptype").isNotNull())
     )
 

@@ -131,10 +131,20 @@ def weekly_stats_for_month(transfers: DataFrame, month: str) -> DataFrame:
     )
 
 
-def approx_distinct_senders_per_bank(transfers: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct sending customers per receiving bank (HyperLogLog++, ``rsd`` error)."""
+# HyperLogLog sketch size: 2^14 buckets, about 0.8 % relative standard error.
+HLL_LG_K = 14
+
+
+def approx_distinct_senders_per_bank(transfers: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
+    """Estimated distinct sending customers per receiving bank, 0 for a bank without any.
+
+    Each task builds one HyperLogLog sketch per bank; a sketch stays a short
+    list while it has seen few senders, so the partial aggregates that cross
+    the shuffle are small, and the final aggregation merges them.
+    """
+    sketch = F.hll_sketch_agg("sender_oid", lg_k)
     return transfers.groupBy(F.col("receiver_bank").alias("bank")).agg(
-        F.approx_count_distinct("sender_oid", rsd).cast("double").alias("distinct_senders")
+        F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("double").alias("distinct_senders")
     )
 
 
