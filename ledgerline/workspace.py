@@ -2,28 +2,22 @@
 
 Everything goes below the session's checkpoint folder (``spark.checkpoint.dir``),
 which a cluster points at shared storage, so every executor sees what another
-wrote and a lost executor loses nothing.  Only a local session without one
-gets a private temporary folder.
+wrote and a lost executor loses nothing.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set to a temporary one only for local sessions."""
-    sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if root:
-        return root
-    if not sc.master.startswith("local"):
+    """The session's checkpoint folder; a session without one is refused."""
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
         raise RuntimeError("set spark.checkpoint.dir to a folder on storage shared by all executors")
-    sc.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerline-"))
-    return sc.getCheckpointDir()
+    return root
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -31,14 +25,16 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """``frame`` written to the checkpoint folder and read from there, its lineage cut.
+def materialize(frame: DataFrame, purpose: str = "table") -> DataFrame:
+    """``frame`` written as Parquet below the checkpoint folder and read from there, its lineage cut.
 
-    For small results that several later steps read: the work behind them runs
-    once, and a lost executor costs a re-read of the written table.
+    For results that several later steps read: the work behind them runs once,
+    a lost executor costs a re-read, later steps read only the columns they
+    need, and Spark knows the table's size when it chooses a join.
     """
-    checkpoint_root(frame.sparkSession)
-    return frame.checkpoint(eager=True)
+    folder = new_folder(frame.sparkSession, purpose)
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
