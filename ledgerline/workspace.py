@@ -7,14 +7,21 @@ wrote and a lost executor loses nothing.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+# A program that starts local sessions may name a folder for those without a checkpoint folder.
+local_root: str | None = None
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder; a session without one is refused."""
     root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not root and re.match(r"local(\[|$)", spark.sparkContext.master):
+        root = local_root
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a folder on storage shared by all executors")
     return root
