@@ -1,7 +1,7 @@
 """Score texts by how well a model of the corpus predicts them, byte by byte.
 
 The model is prediction by partial matching.  A trie holds the byte contexts of
-up to four bytes with the bytes that followed them.  A byte is predicted in the
+up to five bytes with the bytes that followed them.  A byte is predicted in the
 longest context that knows it; every longer context adds the cost of an escape,
 estimated from the number of different bytes that it saw, and the bytes that it
 knows are excluded further down.  All learning documents are counted.  The trie
@@ -24,7 +24,7 @@ from ledgerline import tables
 from ledgerline.llm.words import running_hash, scramble, stretch_hash, word_bounds
 from ledgerline.workspace import materialize
 
-DEPTH = 5
+DEPTH = 6
 NODES_PER_DEPTH = 1_000_000
 
 # Bytes that UTF-8 never uses stand for the start and the end of a text.
