@@ -8,7 +8,6 @@ from ledgerline.functions.parsing import (
     strict_utc_time,
     utc_date,
     week_monday,
-    wire_time,
 )
 
 __all__ = [
@@ -20,5 +19,4 @@ __all__ = [
     "transfer_message",
     "utc_date",
     "week_monday",
-    "wire_time",
 ]

@@ -10,16 +10,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerline.functions.parsing import wire_time
+from ledgerline.functions.parsing import WIRE_TIME_FORMAT
 
-JSON_OPTIONS = {"ignoreNullFields": "false"}
+JSON_OPTIONS = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": WIRE_TIME_FORMAT}
 
 
 def transfer_message(event_time: str = "event_time") -> Column:
     """Nested transfer payload bytes built from the decoded transfer columns."""
     record = F.struct(
         F.col("pid").alias("pid"),
-        wire_time(event_time).alias("timestamp"),
+        F.col(event_time).alias("timestamp"),
         F.col("ptype").alias("ptype"),
         F.struct(
             F.col("sender_oid").alias("oid"),
@@ -41,7 +41,7 @@ def payment_message(event_time: str = "event_time") -> Column:
     """Flat card-payment payload bytes; ``ptype`` stays a JSON integer."""
     record = F.struct(
         F.col("pid").alias("pid"),
-        wire_time(event_time).alias("timestamp"),
+        F.col(event_time).alias("timestamp"),
         F.col("oid").alias("oid"),
         F.col("name").alias("name"),
         F.col("balance").alias("balance"),

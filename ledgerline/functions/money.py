@@ -1,11 +1,10 @@
 """Money totals that do not depend on how the rows are split into tasks.
 
-Summing doubles gives a total whose last bits change with the partitioning,
-so two runs of the same report could disagree.  Amounts are therefore summed
-as ``DECIMAL(38,10)``, exactly, and the total is turned into a double once at
-the end.  Ten decimals keep amounts as parsed (sub-cent digits included).  A
-group holding an amount of ``EXACT_LIMIT`` or more, which the decimal could
-overflow when summed, falls back to the double sum, so no amount is dropped.
+Summing doubles gives a total whose last bits change with the partitioning, so
+two runs of the same report could disagree.  Each amount is therefore split in
+two: its value to ten decimals, summed exactly as a decimal, and what is left,
+summed as a double.  The rest is zero for amounts as people write them; it
+carries digits beyond the tenth decimal and amounts too large for the decimal.
 """
 
 from __future__ import annotations
@@ -13,47 +12,41 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EXACT = "decimal(38,10)"
-
-# Below this magnitude up to 1e11 amounts add up inside DECIMAL(38,10).
-EXACT_LIMIT = 1e17
+EXACT = "decimal(28,10)"
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _parts(amount: Column | str) -> tuple[Column, Column]:
+    """The exact part of an amount, and the rest."""
+    amount = _col(amount)
+    exact = amount.try_cast(EXACT)
+    return exact, amount - F.coalesce(exact.cast("double"), F.lit(0.0))
+
+
+def _joined(exact: Column, rest: Column) -> Column:
+    return F.coalesce(exact.cast("double"), F.lit(0.0)) + rest
+
+
 def total(amount: Column | str) -> Column:
     """Aggregate: the sum of the non-null amounts as a double, null when there is none."""
-    amount = _col(amount)
-    exact = F.try_sum(amount.try_cast(EXACT)).cast("double")
-    fits = F.max(F.abs(amount)) < F.lit(EXACT_LIMIT)
-    return F.when(fits, exact).otherwise(F.sum(amount))
+    exact, rest = _parts(amount)
+    return _joined(F.sum(exact), F.sum(rest))
 
 
 def partial_total(amount: Column | str, name: str) -> list[Column]:
-    """Aggregates that :func:`final_total` later combines across groups: largest size, exact sum, double sum.
-
-    They come in the order :func:`partial_value` reads them, so a plan that
-    derives the value and one that only re-aggregates the parts list the same
-    aggregate and can share its exchange.
-    """
-    amount = _col(amount)
-    return [
-        F.max(F.abs(amount)).alias(f"{name}_largest"),
-        F.try_sum(amount.try_cast(EXACT)).alias(f"{name}_exact"),
-        F.sum(amount).alias(f"{name}_double"),
-    ]
+    """Aggregates that :func:`final_total` later combines across groups: exact sum and rest."""
+    exact, rest = _parts(amount)
+    return [F.sum(exact).alias(f"{name}_exact"), F.sum(rest).alias(f"{name}_rest")]
 
 
 def final_total(name: str) -> Column:
     """Aggregate over rows made by :func:`partial_total`: the same result as :func:`total` over all of them."""
-    fits = F.max(f"{name}_largest") < F.lit(EXACT_LIMIT)
-    exact = F.try_sum(F.col(f"{name}_exact")).cast("double")
-    return F.when(fits, exact).otherwise(F.sum(f"{name}_double"))
+    return _joined(F.sum(f"{name}_exact"), F.sum(f"{name}_rest"))
 
 
 def partial_value(name: str) -> Column:
     """The total of one row made by :func:`partial_total`, as :func:`total` gives it."""
-    fits = F.col(f"{name}_largest") < F.lit(EXACT_LIMIT)
-    return F.when(fits, F.col(f"{name}_exact").cast("double")).otherwise(F.col(f"{name}_double"))
+    return _joined(F.col(f"{name}_exact"), F.col(f"{name}_rest"))

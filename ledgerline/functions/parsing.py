@@ -83,11 +83,3 @@ def previous_week_monday(day: Column | str) -> Column:
     """Monday of the calendar week before the one that contains ``day``."""
     day = _col(day)
     return F.date_sub(day, F.weekday(day) + F.lit(7))
-
-
-def wire_time(ts: Column | str) -> Column:
-    """An instant as ``yyyy-MM-ddTHH:mm:ssZ`` text in UTC, whatever the session time zone."""
-    utc_wall_clock = F.convert_timezone(
-        F.current_timezone(), F.lit("UTC"), _col(ts).cast("timestamp_ntz")
-    )
-    return F.date_format(utc_wall_clock, WIRE_TIME_FORMAT)

@@ -20,12 +20,8 @@ from pyspark.sql import functions as F
 
 from ledgerline import schemas
 from ledgerline.functions import money, parsing
-from ledgerline.operators.dimensions import for_join, is_small
 from ledgerline.workspace import materialize
 
-# Channel codes a discovered matrix may have before it refuses to widen further.
-MAX_DISCOVERED_CODES = 1_000
-
 
 def usage_matrix(
     payments: DataFrame,
@@ -125,9 +121,6 @@ def successor_audiences(payments: DataFrame, catalogue: DataFrame) -> DataFrame:
         "successor_code",
         F.try_divide(F.coalesce(F.col("total"), F.lit(0)).cast("double"), customers).alias("mean"),
     )
-    # One row per catalogue rule, so the catalogue's size bounds the broadcast.
-    if is_small(catalogue):
-        means = F.broadcast(means)
     above = (
         counts.join(means, "code")
         .where(F.col("uses") > F.col("mean"))
@@ -144,21 +137,19 @@ def successor_audiences(payments: DataFrame, catalogue: DataFrame) -> DataFrame:
     return above.join(used, cond, "left_anti").select("channel", "successor", "oid", "name", "uses")
 
 
-def discovered_usage_matrix(payments: DataFrame, max_codes: int = MAX_DISCOVERED_CODES) -> DataFrame:
+def discovered_usage_matrix(payments: DataFrame) -> DataFrame:
     """Usage matrix with one column per channel code present in the payments.
 
     Columns are named by the code, ``null`` for payments without one, in code
     order.  Payments are counted per ``(oid, name, code)`` once and that long
-    table is materialised; the codes are discovered from it (at most
-    ``max_codes``, else the matrix is refused) and the wide matrix is one more
-    aggregation over it, so the messages are parsed a single time.
+    table is materialised; the codes are discovered from it and the wide matrix is one more
+    aggregation over it, so the messages are parsed a single time.  The list of
+    codes is the list of the result's own columns.
     """
     long = materialize(
         payments.groupBy("oid", "name", F.col("ptype").alias("code")).agg(F.count(F.lit(1)).alias("n"))
     )
-    found = [r["code"] for r in long.select("code").distinct().limit(max_codes + 1).collect()]
-    if len(found) > max_codes:
-        raise ValueError(f"more than {max_codes} distinct channel codes; refusing to pivot")
+    found = [r["code"] for r in long.select("code").distinct().collect()]
     codes = sorted(c for c in found if c is not None)
 
     def cell(hit, name: str):
@@ -180,7 +171,7 @@ def volume_by_channel_currency(payments: DataFrame, catalogue: DataFrame) -> Dat
     grouped = payments.groupBy("ptype", "btype").agg(
         F.count(F.lit(1)).alias("payments"), money.total("amount").alias("total_amount")
     )
-    names = for_join(catalogue.select(F.col("code").alias("_code"), "channel"))
+    names = catalogue.select(F.col("code").alias("_code"), "channel")
     return grouped.join(names, grouped["ptype"] == names["_code"], "left").select(
         "ptype", "channel", "btype", "payments", "total_amount"
     )
@@ -220,7 +211,7 @@ def monthly_channel_usage(payments: DataFrame, catalogue: DataFrame) -> DataFram
     monthly = per_customer.groupBy("month", "ptype").agg(
         F.sum("n").alias("payments"), F.count("oid").alias("customers")
     )
-    names = for_join(catalogue.select(F.col("code").alias("_code"), "channel"))
+    names = catalogue.select(F.col("code").alias("_code"), "channel")
     return monthly.join(names, monthly["ptype"] == names["_code"], "left").select(
         "month", "ptype", "channel", "payments", "customers"
     )

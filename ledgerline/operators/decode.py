@@ -3,22 +3,19 @@
 Every decoder keeps one row per message: repeats and damaged messages stay in,
 with all payload columns null when the payload is missing or is not a JSON
 object.  Keys match case-sensitively, unknown keys are ignored and JSON
-numbers in text fields keep their digits.
+numbers in text fields keep their text as written.
 
 Payloads are read as strict JSON: single-quoted strings, bare ``NaN`` and
 unescaped control characters make a payload malformed.  The JSON schema
 handed to ``from_json`` is narrowed to the fields a caller asks for, so a
 report over two fields does not materialise the rest of a multi-kilobyte
-payload.  Whether a payload is a JSON object is settled in the same parse for
-well-formed messages; only messages that parse to nothing are looked at a
-second time.
+payload.  The same parse settles whether a payload is a JSON object.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,21 +23,16 @@ from pyspark.sql import types as T
 
 from ledgerline import schemas
 from ledgerline.functions import parsing
-from ledgerline.operators.dimensions import for_join
 
 MISSING = "missing_payload"
 MALFORMED = "malformed_payload"
 OBJECT = "object"
 
 _PARSED = "_payload"
-_UNPARSED = "_unparsed_payload"
 
 # Strict JSON: no single-quoted strings and no bare NaN or Infinity.
 JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# Schema of the object test: one text field, which no JSON value can mismatch.
-_PROBE = T.StructType([T.StructField("_probe", T.StringType()), T.StructField(_UNPARSED, T.StringType())])
-
 
 @dataclass(frozen=True)
 class MessageKind:
@@ -107,29 +99,36 @@ def _narrow(schema: T.StructType, paths: Iterable[tuple[str, ...]]) -> T.StructT
     return T.StructType(fields)
 
 
-def _state(kind_schema: T.StructType) -> Column:
-    """missing_payload, malformed_payload or object, from the parsed struct.
+def _numbers_as_text(text: Column, schema: T.StructType) -> Column:
+    """``text`` with the fractional and exponent numbers of text fields in quotes, so that they keep their digits."""
+    fields = [f for top in schema.fields for f in (top.dataType.fields if isinstance(top.dataType, T.StructType) else [top])]
+    names = sorted({f.name for f in fields if isinstance(f.dataType, T.StringType)})
+    if not names:
+        return text
+    number = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+    quoted = F.regexp_replace(text, rf'([{{,]\s*"(?:{"|".join(names)})"\s*:\s*)({number})(?=\s*[,}}])', '$1"$2"')
+    return F.when(text.rlike(r":\s*-?[0-9]+[.eE]"), quoted).otherwise(text)
+
 
-    A clean parse that found at least one field is an object.  Anything else
-    (empty objects, type mismatches, syntax errors, arrays) is parsed once more
-    with a one-field text schema, which cannot mismatch, under the same strict
-    options: it is an object exactly when that parse succeeds.  Only those rare
-    rows pay for the second parse.
+def _payload(value: Column, schema: T.StructType) -> Column:
+    """The payload as a struct of ``schema``, null unless the whole value is one JSON object.
+
+    The text is parsed inside an envelope with a closing mark: text that breaks
+    off, or goes on after the object, keeps the mark from being read.
     """
+    envelope = T.StructType([T.StructField("items", T.ArrayType(schema)), T.StructField("end", T.IntegerType())])
+    text = F.concat(F.lit('{"items":['), _numbers_as_text(value.cast("string"), schema), F.lit('],"end":1}'))
+    parsed = F.from_json(text, envelope, JSON_OPTIONS)
+    # One element and a lambda over it: the parse runs once per row.
+    whole = F.transform(F.array(parsed), lambda p: F.when((p["end"] == 1) & (F.size(p["items"]) == 1), F.get(p["items"], 0)))
+    return F.get(whole, 0)
+
+
+def _state() -> Column:
+    """missing_payload, malformed_payload or object."""
     value = F.col("value")
-    parsed = F.col(_PARSED)
-    names = [f.name for f in kind_schema.fields if f.name != _UNPARSED]
-    has_field = reduce(lambda a, b: a | b, [parsed[n].isNotNull() for n in names], F.lit(False))
-    clean = parsed[_UNPARSED].isNull() & has_field
-    probe = F.from_json(value.cast("string"), _PROBE, {**JSON_OPTIONS, "columnNameOfCorruptRecord": _UNPARSED})
-    # One element and a lambda over it: the probe parse runs once per row.
-    is_object = F.exists(F.array(probe), lambda p: p.isNotNull() & p[_UNPARSED].isNull())
-    return (
-        F.when(value.isNull() | (F.octet_length(value) == 0), F.lit(MISSING))
-        .when(clean, F.lit(OBJECT))
-        .when(is_object, F.lit(OBJECT))
-        .otherwise(F.lit(MALFORMED))
-    )
+    missing = value.isNull() | (F.octet_length(value) == 0)
+    return F.when(missing, F.lit(MISSING)).when(F.col(_PARSED).isNotNull(), F.lit(OBJECT)).otherwise(F.lit(MALFORMED))
 
 
 def _field(kind: MessageKind, name: str) -> Column:
@@ -154,10 +153,7 @@ def parse(
     """
     columns = list(kind.columns if columns is None else columns)
     schema = _narrow(kind.payload, [kind.fields[c][0] for c in columns])
-    if with_state:
-        schema = schema.add(_UNPARSED, T.StringType())
-    text = F.col("value").cast("string")
-    parsed = F.from_json(text, schema, {**JSON_OPTIONS, "columnNameOfCorruptRecord": _UNPARSED})
+    parsed = _payload(F.col("value"), schema)
     carried = list(keep) + (["value"] if with_state and "value" not in keep else [])
     # The parsed struct leaves a one-element explode (a Generate node).  A filter on
     # decoded columns cannot be pushed below a generator's output, so the optimizer
@@ -165,7 +161,7 @@ def parse(
     staged = messages.select(*carried, F.explode(F.array(parsed)).alias(_PARSED))
     out = [F.col(c) for c in carried] + [_field(kind, c) for c in columns]
     if with_state:
-        out.append(_state(schema).alias("payload_state"))
+        out.append(_state().alias("payload_state"))
     return staged.select(*out)
 
 
@@ -287,11 +283,11 @@ def payment_rejects(messages: DataFrame, channels: DataFrame) -> DataFrame:
 
     Checks in order: missing_payload, malformed_payload, no_customer,
     bad_channel (code missing or not in the ``channels`` catalogue), bad_time,
-    bad_amount.  The catalogue is a dimension of a handful of rows; it is joined
-    as a broadcast only after its size is checked.
+    bad_amount.  The catalogue is a dimension of a handful of rows, which
+    Spark broadcasts by its size.
     """
     decoded = parse(messages, PAYMENT, ["oid", "ptype", "event_time", "amount"], with_state=True)
-    codes = for_join(channels.select(F.col("code").alias("_known_code")))
+    codes = channels.select(F.col("code").alias("_known_code"))
     joined = decoded.join(codes, decoded["ptype"] == codes["_known_code"], "left")
     state = F.col("payload_state")
     reason = _first_failure(

@@ -5,8 +5,7 @@ shuffle every row in full, although almost all of them are unique.  Instead a
 64-bit fingerprint of the compared columns is counted first; that shuffle
 moves a few bytes per row.  Only rows whose fingerprint occurs more than once
 are then grouped on the real columns, which settles fingerprint collisions
-exactly.  The repeated fingerprints are written once; when they are few enough
-they are broadcast, so the candidate rows are picked where they are read.
+exactly.
 """
 
 from __future__ import annotations
@@ -18,24 +17,17 @@ from pyspark.sql import functions as F
 
 from ledgerline import schemas
 from ledgerline.operators.decode import decode_transfers
-from ledgerline.operators.dimensions import is_small
 from ledgerline.workspace import materialize
 
 _FINGERPRINT = "_fingerprint"
 
-# Repeated fingerprints (8 bytes each) broadcast to every task at most.
-BROADCAST_FINGERPRINTS = 10_000_000
-
 
 def repeated_candidates(rows: DataFrame, compared: Sequence[str]) -> DataFrame:
     """Rows whose fingerprint over ``compared`` occurs at least twice (a superset of true repeats).
 
-    The repeated fingerprints are written once and counted.  Up to
-    ``BROADCAST_FINGERPRINTS`` of them are broadcast, so the rows are filtered
-    where they are read and never shuffled; more than that falls back to a
-    shuffle join.  Left to adaptive execution, the join would be planned as a
-    shuffle on both sides from size estimates, and the full rows would be
-    shuffled before it could switch to a broadcast.
+    The repeated fingerprints are written first.  Their true size then decides
+    the join: where Spark broadcasts them, the rows are filtered as they are
+    read and never shuffled.
     """
     keyed = rows.withColumn(_FINGERPRINT, F.xxhash64(*[F.col(c) for c in compared]))
     repeated = materialize(
@@ -44,8 +36,6 @@ def repeated_candidates(rows: DataFrame, compared: Sequence[str]) -> DataFrame:
         .where(F.col("_n") >= 2)
         .select(_FINGERPRINT)
     )
-    if is_small(repeated, BROADCAST_FINGERPRINTS):
-        repeated = F.broadcast(repeated)
     return keyed.join(repeated, _FINGERPRINT, "left_semi").drop(_FINGERPRINT)
 
 

@@ -22,9 +22,6 @@ from pyspark.sql import functions as F
 from ledgerline import schemas
 from ledgerline.workspace import materialize, path_exists
 
-# Topic partitions a start-offset table may list and still be broadcast.
-MAX_TOPIC_PARTITIONS = 100_000
-
 
 @dataclass(frozen=True)
 class Topic:
@@ -85,12 +82,6 @@ def read_topic(
     return messages if since is None else from_append_time(messages, since)
 
 
-def _bounded_broadcast(table: DataFrame, max_rows: int) -> DataFrame:
-    """``table`` written once to the checkpoint folder, marked for broadcast when it has at most ``max_rows`` rows."""
-    table = materialize(table)
-    return F.broadcast(table) if table.limit(max_rows + 1).count() <= max_rows else table
-
-
 def from_append_time(messages: DataFrame, since: dt.datetime) -> DataFrame:
     """Messages from each partition's first offset appended at or after ``since``.
 
@@ -102,7 +93,7 @@ def from_append_time(messages: DataFrame, since: dt.datetime) -> DataFrame:
         .groupBy("topic", "partition")
         .agg(F.min("offset").alias("_start"))
     )
-    starts = _bounded_broadcast(starts, MAX_TOPIC_PARTITIONS)
+    starts = materialize(starts)
     return (
         messages.join(starts, ["topic", "partition"])
         .where(F.col("offset") >= F.col("_start"))
@@ -149,7 +140,7 @@ def read_topic_stream(
     if starting_offsets != "latest" or not start_offsets_path:
         raise ValueError("a file topic starts at 'earliest', or at 'latest' with start_offsets_path")
     starts = _recorded_start_offsets(spark, topic, start_offsets_path)
-    joined = stream.join(F.broadcast(starts), ["topic", "partition"], "left")
+    joined = stream.join(starts, ["topic", "partition"], "left")
     return joined.where(F.col("offset") >= F.coalesce(F.col("end_offset"), F.lit(0))).drop("end_offset")
 
 
@@ -158,10 +149,7 @@ def _recorded_start_offsets(spark: SparkSession, topic: Topic, path: str) -> Dat
     if not path_exists(spark, path):
         current = end_offsets(topic._files(spark.read).parquet(topic.path))
         current.coalesce(1).write.mode("errorifexists").parquet(path)
-    starts = spark.read.parquet(path)
-    if starts.limit(MAX_TOPIC_PARTITIONS + 1).count() > MAX_TOPIC_PARTITIONS:
-        raise ValueError("too many topic partitions to broadcast their start offsets")
-    return starts
+    return spark.read.parquet(path)
 
 
 def publish(records: DataFrame, topic: Topic, partitions: int | None = None) -> None:
@@ -200,7 +188,7 @@ def publish(records: DataFrame, topic: Topic, partitions: int | None = None) ->
     if path_exists(spark, topic.path):
         existing = topic._files(spark.read).parquet(topic.path)
         ends = end_offsets(existing.where(F.col("topic") == topic.name))
-        ends = _bounded_broadcast(ends.drop("topic"), MAX_TOPIC_PARTITIONS)
+        ends = materialize(ends.drop("topic"))
         staged = staged.join(ends, "partition", "left")
         base = F.coalesce(F.col("end_offset"), base)
     out = staged.select(

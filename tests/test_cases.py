@@ -311,16 +311,77 @@ def test_top_senders_parse_once_and_share_the_aggregate(spark, week_messages):
     assert plan.count("from_json(") == 1
 
 
-def test_repeated_messages_same_without_broadcast(spark, week_messages, monkeypatch):
+def test_repeated_messages_same_without_broadcast(spark, week_messages):
     from ledgerline.operators import quality
 
     broadcast = sorted(map(tuple, quality.repeated_transfer_messages(week_messages).collect()))
-    monkeypatch.setattr(quality, "BROADCAST_FINGERPRINTS", 0)
-    shuffled = quality.repeated_transfer_messages(week_messages)
-    assert sorted(map(tuple, shuffled.collect())) == broadcast
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = sorted(map(tuple, quality.repeated_transfer_messages(week_messages).collect()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert shuffled == broadcast
     assert [(r[1], r[2], r[4]) for r in broadcast] == [("t2", 2, 1)]
 
 
+COLUMN_SETS = [["pid"], ["receiver_bank", "amount"], ["sender_oid", "amount"], ["event_time"], None]
+
+
+@pytest.mark.parametrize("columns", COLUMN_SETS)
+def test_a_payload_cut_anywhere_is_all_null(spark, columns):
+    # A made-up transfer, cut at every byte.
+    whole = (
+        '{"pid":"p","timestamp":"2025-01-01T00:00:00Z","ptype":"E","account":{"oid":7,"name":"n","iban":"i"},'
+        '"info":{"name":"m","iban":"j","bank":"b"},"balance":"12.5","btype":"TL"}'
+    )
+    cut = [(bytearray(whole[:i].encode()),) for i in range(len(whole))]
+    extra = [(bytearray((whole + more).encode()),) for more in (" xyz", whole, ",", "]")]
+    rows = spark.createDataFrame(cut + extra, "value binary")
+    assert all(v is None for r in decode.parse(rows, decode.TRANSFER, columns, keep=()).collect() for v in r)
+    good = spark.createDataFrame([(bytearray((whole + "  ").encode()),)], "value binary")
+    assert all(v is not None for v in decode.parse(good, decode.TRANSFER, columns, keep=()).first())
+
+
+@pytest.mark.parametrize("number", ["25.50", "1e3", "12345678901234567.89", "-0.10", "7"])
+def test_numbers_keep_their_text(spark, number):
+    # Made-up payloads; the note holds text that looks like a field.
+    value = '{"note":"a, \\"balance\\": 1.50, b","balance": %s ,"account":{"oid":%s}}' % (number, number)
+    row = decode.parse(spark.createDataFrame([(bytearray(value.encode()),)], "value binary"), decode.TRANSFER, keep=()).first()
+    assert (row["balance"], row["sender_oid"]) == (number, number)
+
+
+def test_tiny_normal_and_huge_amounts_all_count(spark):
+    from ledgerline.functions import money
+
+    rows = [("tiny", 1e-12), ("tiny", 2e-12), ("mixed", 1e20), ("mixed", 0.5), ("mixed", 1e-12), ("none", None)]
+    frame = spark.createDataFrame(rows, "k string, v double").repartition(3)
+    got = {r["k"]: r["t"] for r in frame.groupBy("k").agg(money.total("v").alias("t")).collect()}
+    assert got["tiny"] == pytest.approx(3e-12) and got["mixed"] == 1e20 and got["none"] is None
+
+
+def test_discovered_matrix_has_a_column_for_every_code(spark):
+    from ledgerline.operators import channels
+
+    payments = spark.range(1001).selectExpr("'c' as oid", "'n' as name", "cast(id as int) as ptype")
+    assert len(channels.discovered_usage_matrix(payments).columns) == 1003
+
+
+def test_both_hours_at_the_end_of_summer_time_survive_encoding(spark):
+    from ledgerline.functions import encoding
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        rows = spark.sql("select timestamp_seconds(1761438600 + 3600 * id) as event_time from range(3)")
+        empty = {c: F.lit(None).cast("string") for c in ("pid", "oid", "name", "balance", "btype", "ptype")}
+        sent = rows.withColumns(empty).select("event_time", encoding.payment_message().alias("value"))
+        back = decode.parse(sent, decode.PAYMENT, ["event_time"], keep=("event_time",)).toDF("sent", "back")
+        assert back.filter("sent = back").count() == 3
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
 def test_csv_export_and_load_keep_awkward_text(spark, tmp_path):
     from ledgerline.sources.warehouse import RelationalTable, export_csv
 
