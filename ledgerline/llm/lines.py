@@ -139,6 +139,7 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document of ``folder`` with its remaining text, and how many lines were removed."""
-    documents = tables.table(spark, folder, "documents").select("doc_id", "text", F.size(F.split("text", "\n")).alias("n_lines"))
-    left = F.when(F.col("text") == "", 0).otherwise(F.size(F.split("text", "\n")))
+    count = F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit(""))) + 1
+    documents = tables.table(spark, folder, "documents").select("doc_id", "text", count.alias("n_lines"))
+    left = F.when(F.col("text") == "", 0).otherwise(count)
     return remove_repeated_lines(documents).select("doc_id", "text", "n_lines", (F.col("n_lines") - left).alias("n_removed"))
