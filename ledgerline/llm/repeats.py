@@ -34,6 +34,10 @@ GROUP_BITS = 12
 SOLVED_BYTES = 32_000_000
 
 
+# Stands for a null id inside this module; it comes before all others.
+NO_ID = -(2**63)
+
+
 @dataclass(frozen=True)
 class Sequence:
     """How texts become sequences, and which windows count as repeated.
@@ -191,11 +195,13 @@ def repeated_stretches(documents: DataFrame, sequence: Sequence, across: bool) -
     ``across`` leaves out windows that recur in their own document only.  Null
     texts are empty.
     """
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc"), F.coalesce("text", F.lit("")).alias("text"))
+    # Without nulls in the key, both joins below share one exchange of the texts.
+    key = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
+    texts = documents.select(key.alias("doc"), F.coalesce("text", F.lit("")).alias("text"))
     wanted = _repeated_anchors(_packed_anchors(texts, sequence), across)
     solved = _solved(_pieces(texts, wanted, sequence), sequence)
     listed = solved.groupBy("doc").agg(F.collect_list(F.struct("first", "stop")).alias("stretches"))
-    return texts.join(listed, "doc", "left").select("doc", "text", "stretches")
+    return texts.join(listed, "doc", "left").select(F.nullif("doc", F.lit(NO_ID)).alias("doc"), "text", "stretches")
 
 
 def covered(stretches: pa.Scalar, window: int, size: int) -> np.ndarray:
