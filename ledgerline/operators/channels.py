@@ -14,8 +14,9 @@ reuses the matrix's exchange for both the mean and the filter.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline import schemas
@@ -96,6 +97,32 @@ def with_audience_flags(usage: DataFrame) -> DataFrame:
     )
 
 
+def _ranked(flagged: DataFrame, audience: str, share: str, rank: str) -> DataFrame:
+    """``flagged`` with the rank of each ``audience`` row by its ``share``, largest first, equal shares alike.
+
+    Rows are counted per share first, so only the different shares are put in order.
+    """
+    members = flagged.where(F.col(audience)).groupBy(F.col(share).alias("_share")).agg(F.count(F.lit(1)).alias("_n"))
+    larger = Window.orderBy(F.col("_share").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = members.select("_share", (F.coalesce(F.sum("_n").over(larger), F.lit(0)) + 1).alias(rank))
+    return flagged.join(ranks, F.col(audience) & (F.col(share) == F.col("_share")), "left").drop("_share")
+
+
+def customer_channel_mix(usage: DataFrame) -> DataFrame:
+    """Share of each customer's payments per channel, and their rank within both campaign audiences.
+
+    ``usage`` is read several times and should be stored.  Customers without a
+    payment through a known channel have null shares.
+    """
+    names = list(schemas.CHANNELS.values())
+    payments = reduce(lambda a, b: a + b, [F.col(n) for n in names])
+    shares = {f"{n}_share": F.try_divide(F.col(n).cast("double"), F.col("payments")) for n in names}
+    flagged = materialize(with_audience_flags(usage).withColumn("payments", payments).withColumns(shares))
+    ranked = _ranked(flagged, "in_qr_audience", "chip_share", "qr_rank")
+    ranked = _ranked(ranked, "in_virtual_card_audience", "mail_order_share", "virtual_card_rank")
+    return ranked.select("oid", "name", "payments", *shares, "qr_rank", "virtual_card_rank")
+
+
 def successor_audiences(payments: DataFrame, catalogue: DataFrame) -> DataFrame:
     """For each channel with a modern successor, customers above its mean who never used the successor.
 

@@ -263,6 +263,18 @@ SELECT *,
        mail_order > (SELECT avg(mail_order) FROM usage) AND virtual_card = 0 AS in_virtual_card_audience
 FROM usage"""
 
+CUSTOMER_CHANNEL_MIX = f"""WITH flagged AS ({FLAGGED_USAGE}),
+  shares AS (
+    SELECT *, chip + qr + mail_order + virtual_card AS payments FROM flagged
+  )
+SELECT oid, name, payments,
+       chip / nullif(payments, 0) AS chip_share, qr / nullif(payments, 0) AS qr_share,
+       mail_order / nullif(payments, 0) AS mail_order_share, virtual_card / nullif(payments, 0) AS virtual_card_share,
+       CASE WHEN in_qr_audience THEN rank() OVER (PARTITION BY in_qr_audience ORDER BY chip / payments DESC) END AS qr_rank,
+       CASE WHEN in_virtual_card_audience
+            THEN rank() OVER (PARTITION BY in_virtual_card_audience ORDER BY mail_order / payments DESC) END AS virtual_card_rank
+FROM shares"""
+
 SUCCESSOR_AUDIENCES = f"""{DECODED_PAYMENTS_CTE},
   counts AS (SELECT oid, name, ptype AS code, count(*) AS uses FROM payments GROUP BY oid, name, ptype),
   customers AS (SELECT count(*) AS n FROM (SELECT DISTINCT oid, name FROM counts)),

@@ -215,6 +215,11 @@ def channel_usage_discovered(spark: SparkSession, folder: str) -> DataFrame:
     return channels.discovered_usage_matrix(_payments(spark, folder, ["oid", "name", "ptype"]))
 
 
+def customer_channel_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each customer's card payments per channel, with ranks within both campaign audiences."""
+    return channels.customer_channel_mix(materialize(_usage(spark, folder)))
+
+
 def channel_means(spark: SparkSession, folder: str) -> DataFrame:
     """Average chip and mail-order payments per customer of the usage matrix."""
     return channels.channel_means(_usage(spark, folder))

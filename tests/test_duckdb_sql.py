@@ -37,6 +37,7 @@ CASES = {
     "payments_from_offset": (reports.payments_from_offset, sql.PAYMENTS_FROM_JULY),
     "channel_usage": (reports.channel_usage, sql.CHANNEL_USAGE),
     "channel_usage_known_customers": (reports.channel_usage_known_customers, sql.CHANNEL_USAGE_KNOWN_CUSTOMERS),
+    "customer_channel_mix": (reports.customer_channel_mix, sql.CUSTOMER_CHANNEL_MIX),
     "channel_means": (reports.channel_means, sql.CHANNEL_MEANS),
     "qr_candidates_fixed": (reports.qr_candidates_fixed, sql.QR_CANDIDATES_ABOVE_FIVE),
     "virtual_card_candidates_fixed": (reports.virtual_card_candidates_fixed, sql.VIRTUAL_CARD_CANDIDATES_ABOVE_FIVE),
