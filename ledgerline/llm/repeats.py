@@ -31,7 +31,7 @@ from ledgerline.llm.words import scramble
 GROUP_BITS = 12
 
 # Fragments of several anchors are solved together up to this many bytes.
-SOLVED_BYTES = 32_000_000
+SOLVED_BYTES = 8_000_000
 
 
 # Stands for a null id inside this module; it comes before all others.
