@@ -13,6 +13,7 @@ reuses the matrix's exchange for both the mean and the filter.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping
 from functools import reduce
 
@@ -242,3 +243,36 @@ def monthly_channel_usage(payments: DataFrame, catalogue: DataFrame) -> DataFram
     return monthly.join(names, monthly["ptype"] == names["_code"], "left").select(
         "month", "ptype", "channel", "payments", "customers"
     )
+
+
+def campaign_follow_up(payments: DataFrame, start: dt.datetime) -> DataFrame:
+    """Whether the customers picked for each campaign took up its new channel from ``start`` on.
+
+    Audiences are judged on the payments before ``start``, and compared with
+    all other customers who had never used the new channel by then.  Always
+    four rows: both campaigns, in the audience and not.  Payments without an
+    event time are left out.
+    """
+    before = F.col("event_time") < F.lit(start)
+    after = F.col("event_time") >= F.lit(start)
+    counts = [F.count_if(before & (F.col("ptype") == code)).alias(name) for code, name in schemas.CHANNELS.items()]
+    later = [F.count_if(after & (F.col("ptype") == code)).alias(f"later_{name}") for code, name in schemas.CHANNELS.items()]
+    usage = payments.groupBy("oid", "name").agg(
+        F.count_if(before).alias("payments_before"), F.count_if(after).alias("payments_after"), *counts, *later
+    )
+    flagged = with_audience_flags(materialize(usage.where("payments_before > 0")))
+    groups = []
+    for campaign, (_, channel) in (("qr", schemas.QR_RULE), ("virtual_card", schemas.VIRTUAL_CARD_RULE)):
+        for member in (True, False):
+            counted = (F.col(f"in_{campaign}_audience") == member) & (F.col(channel) == 0)
+            groups.append(
+                F.struct(
+                    F.lit(campaign).alias("campaign"),
+                    F.lit(member).alias("in_audience"),
+                    F.count_if(counted).alias("customers"),
+                    F.count_if(counted & (F.col("payments_after") > 0)).alias("active"),
+                    F.count_if(counted & (F.col(f"later_{channel}") > 0)).alias("adopters"),
+                )
+            )
+    rate = F.try_divide(F.col("adopters").cast("double"), F.col("customers")).alias("adoption_rate")
+    return flagged.agg(F.array(*groups).alias("groups")).select(F.inline("groups")).select("*", rate)

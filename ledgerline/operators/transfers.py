@@ -260,3 +260,67 @@ def arrival_delay(transfers: DataFrame, appended: str = "timestamp", event_time:
         (F.sum("messages").over(running) / F.sum("messages").over(everything)).alias("share_within"),
         F.col("bucket.order").alias("_order"),
     ).orderBy("_order").drop("_order")
+
+
+def delivered_once(decoded: DataFrame) -> DataFrame:
+    """``decoded`` with one row per different payload; digests of ``value`` travel in place of the payloads."""
+    return decoded.withColumn("value", F.unhex(F.md5("value"))).dropDuplicates(["value"]).drop("value")
+
+
+def bank_code(iban: str) -> Column:
+    """The five-digit bank code in a Turkish account number, spaces ignored; null for other text."""
+    plain = F.replace(iban, F.lit(" "), F.lit(""))
+    return F.when(plain.rlike(r"\ATR[0-9]{24}\z"), F.substring(plain, 5, 5))
+
+
+def interbank_settlement(decoded: DataFrame) -> DataFrame:
+    """What every bank paid out, received and has to settle per UTC date, from the transfers between banks.
+
+    ``decoded`` holds ``value``, so that a payload delivered twice counts once.
+    Transfers without a valid time, amount or bank code on both sides are left out.
+    """
+    between = decoded.select(
+        "value",
+        "amount",
+        parsing.utc_date("event_time").alias("settlement_date"),
+        bank_code("sender_iban").alias("payer"),
+        bank_code("receiver_iban").alias("payee"),
+    ).where("settlement_date is not null and amount is not null and payer <> payee")
+    sides = F.array(
+        F.struct(F.col("payer").alias("bank_code"), F.col("amount").alias("out"), F.lit(None).cast("double").alias("in")),
+        F.struct(F.col("payee").alias("bank_code"), F.lit(None).cast("double").alias("out"), F.col("amount").alias("in")),
+    )
+    legs = delivered_once(between).select("settlement_date", F.inline(sides))
+    paid, received = (F.coalesce(money.total(c), F.lit(0.0)) for c in ("out", "in"))
+    totals = legs.groupBy("settlement_date", "bank_code").agg(paid.alias("paid"), received.alias("received"))
+    return totals.withColumn("net", F.col("received") - F.col("paid"))
+
+
+# No value lies further from the mean of n values than sqrt(n - 1) standard deviations.
+SPREADS = 3
+
+
+def unusual_sender_days(decoded: DataFrame) -> DataFrame:
+    """Days on which a customer sent more than their daily mean plus three standard deviations.
+
+    ``decoded`` holds ``value``, so that a payload delivered twice counts once.
+    Only days with a transfer count.  Transfers are added up per customer and
+    day first, so the window over a customer holds one row per day.
+    """
+    valid = decoded.select("value", "sender_oid", "amount", parsing.utc_date("event_time").alias("day")).dropna(
+        subset=["sender_oid", "amount", "day"]
+    )
+    daily = delivered_once(valid).groupBy("sender_oid", "day").agg(
+        F.count(F.lit(1)).alias("txn_count"), money.total("amount").alias("volume")
+    )
+    sender = Window.partitionBy("sender_oid")
+    measured = daily.select(
+        "*",
+        F.avg("volume").over(sender).alias("usual_volume"),
+        F.stddev_pop("volume").over(sender).alias("spread"),
+        F.count("day").over(sender).alias("days"),
+        (F.min("volume").over(sender) < F.max("volume").over(sender)).alias("varies"),
+    )
+    # The last two conditions keep rounding from deciding where volume and limit are equal.
+    unusual = (F.col("volume") > F.col("usual_volume") + SPREADS * F.col("spread")) & F.col("varies") & (F.col("days") - 1 > SPREADS**2)
+    return measured.where(unusual).drop("days", "varies")

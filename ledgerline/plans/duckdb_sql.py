@@ -1,7 +1,7 @@
 """The reports stated as DuckDB SQL over the input tables, to test the Spark reports against.
 
 Each constant is one complete statement over views named like the tables
-(``transfer_messages``, ``payment_messages``, ``dwh_transfers``,
+(``transfer_messages``, ``payment_messages``, ``dwh_transfers``, ``dwh_topic_transfers``,
 ``payment_channels``).  Timestamps come out as UTC wall-clock ``TIMESTAMP``
 values.  The SQL restates the decoding rules independently of the Spark code:
 DuckDB's JSON functions, regular expressions and casts.
@@ -311,7 +311,7 @@ WAREHOUSE_LAST_WEEK_BEFORE_JUNE_18 = f"""WITH normalized AS ({NORMALIZED_WAREHOU
 SELECT sum(balance) AS total_volume, count(pid) AS txn_count
 FROM normalized WHERE CAST(timestamp AS DATE) BETWEEN DATE '2025-06-09' AND DATE '2025-06-15'"""
 
-INPUT_TABLES = ("transfer_messages", "payment_messages", "dwh_transfers", "payment_channels")
+INPUT_TABLES = ("transfer_messages", "payment_messages", "dwh_transfers", "dwh_topic_transfers", "payment_channels")
 
 DECODED_TRANSFER_OBJECTS = f"""{DECODED_TRANSFERS_CTE}
 SELECT pid, event_time, ptype, sender_oid, sender_name, sender_iban, receiver_name, receiver_iban,
@@ -407,3 +407,120 @@ MONTHLY_CHANNEL_USAGE = f"""{DECODED_PAYMENTS_CTE},
   )
 SELECT m.month, m.ptype, c.channel, m.payments, m.customers
 FROM monthly m LEFT JOIN payment_channels c ON m.ptype = c.code"""
+
+CAMPAIGN_FOLLOW_UP_FROM_JULY = f"""{DECODED_PAYMENTS_CTE},
+  usage AS (
+    SELECT oid, name, count(*) FILTER (WHERE ptype = 1000) AS chip, count(*) FILTER (WHERE ptype = 1001) AS qr,
+           count(*) FILTER (WHERE ptype = 2000) AS mail_order, count(*) FILTER (WHERE ptype = 2001) AS virtual_card
+    FROM payments WHERE event_time < TIMESTAMP '2025-07-01' GROUP BY oid, name
+  ),
+  later AS (SELECT oid, name, ptype FROM payments WHERE event_time >= TIMESTAMP '2025-07-01'),
+  candidates AS (
+    SELECT 'qr' AS campaign, 1001 AS code, chip > (SELECT avg(chip) FROM usage) AS in_audience, oid, name
+    FROM usage WHERE qr = 0
+    UNION ALL
+    SELECT 'virtual_card', 2001, mail_order > (SELECT avg(mail_order) FROM usage), oid, name
+    FROM usage WHERE virtual_card = 0
+  ),
+  followed AS (
+    SELECT *, EXISTS (SELECT 1 FROM later l WHERE l.oid IS NOT DISTINCT FROM c.oid AND l.name IS NOT DISTINCT FROM c.name) AS is_active,
+           EXISTS (SELECT 1 FROM later l WHERE l.oid IS NOT DISTINCT FROM c.oid AND l.name IS NOT DISTINCT FROM c.name
+                   AND l.ptype = c.code) AS is_adopter
+    FROM candidates c
+  )
+SELECT g.campaign, g.in_audience, count(f.campaign) AS customers, count(*) FILTER (WHERE is_active) AS active,
+       count(*) FILTER (WHERE is_adopter) AS adopters,
+       count(*) FILTER (WHERE is_adopter) / nullif(count(f.campaign), 0) AS adoption_rate
+FROM (VALUES ('qr', true), ('qr', false), ('virtual_card', true), ('virtual_card', false)) g(campaign, in_audience)
+LEFT JOIN followed f ON f.campaign = g.campaign AND f.in_audience = g.in_audience
+GROUP BY g.campaign, g.in_audience"""
+
+CUSTOMER_PROFILES = f"""{DECODED_TRANSFERS_CTE},
+  {DECODED_PAYMENTS_CTE.removeprefix('WITH').replace('raw', 'p_raw').replace('parsed', 'p_parsed').replace('fields', 'p_fields')},
+  owners AS (
+    SELECT DISTINCT sender_oid AS oid, replace(sender_iban, ' ', '') AS iban
+    FROM transfers WHERE sender_oid IS NOT NULL AND sender_iban IS NOT NULL
+  ),
+  sent AS (
+    SELECT sender_oid AS oid, count(*) AS n, sum(amount) AS volume, max(event_time) AS last FROM transfers GROUP BY ALL
+  ),
+  received AS (
+    SELECT oid, count(*) AS n, sum(amount) AS volume
+    FROM owners JOIN transfers ON replace(receiver_iban, ' ', '') = iban GROUP BY oid
+  ),
+  paid AS (SELECT oid, count(*) AS n, max(event_time) AS last FROM payments GROUP BY oid),
+  ids AS (SELECT oid FROM sent UNION SELECT oid FROM paid)
+SELECT ids.oid, (SELECT count(*) FROM owners WHERE owners.oid = ids.oid) AS accounts, coalesce(sent.n, 0) AS sent_count,
+       sent.volume AS sent_volume, coalesce(received.n, 0) AS received_count, received.volume AS received_volume,
+       coalesce(paid.n, 0) AS card_payments, greatest(sent.last, paid.last) AS last_active
+FROM ids LEFT JOIN sent USING (oid) LEFT JOIN received USING (oid) LEFT JOIN paid USING (oid)
+WHERE ids.oid IS NOT NULL"""
+
+_DELIVERED_ONCE = "(SELECT DISTINCT ON (value) * FROM transfers)"
+
+
+def _bank_code(iban: str) -> str:
+    plain = f"replace({iban}, ' ', '')"
+    return f"CASE WHEN regexp_full_match({plain}, 'TR[0-9]{{24}}') THEN substr({plain}, 5, 5) END"
+
+
+INTERBANK_SETTLEMENT = f"""{DECODED_TRANSFERS_CTE},
+  between_banks AS (
+    SELECT CAST(event_time AS DATE) AS settlement_date, amount, {_bank_code('sender_iban')} AS payer,
+           {_bank_code('receiver_iban')} AS payee
+    FROM {_DELIVERED_ONCE} WHERE event_time IS NOT NULL AND amount IS NOT NULL
+  ),
+  legs AS (
+    SELECT settlement_date, payer AS bank_code, amount AS paid, 0 AS received FROM between_banks WHERE payer <> payee
+    UNION ALL
+    SELECT settlement_date, payee, 0, amount FROM between_banks WHERE payer <> payee
+  )
+SELECT settlement_date, bank_code, sum(paid) AS paid, sum(received) AS received, sum(received) - sum(paid) AS net
+FROM legs GROUP BY ALL"""
+
+UNUSUAL_SENDER_DAYS = f"""{DECODED_TRANSFERS_CTE},
+  daily AS (
+    SELECT sender_oid, CAST(event_time AS DATE) AS day, count(*) AS txn_count, sum(amount) AS volume
+    FROM {_DELIVERED_ONCE}
+    WHERE sender_oid IS NOT NULL AND event_time IS NOT NULL AND amount IS NOT NULL GROUP BY ALL
+  ),
+  usual AS (
+    SELECT sender_oid, avg(volume) AS usual_volume, stddev_pop(volume) AS spread FROM daily
+    GROUP BY sender_oid HAVING min(volume) < max(volume)
+  )
+SELECT sender_oid, day, txn_count, volume, usual_volume, spread FROM daily JOIN usual USING (sender_oid)
+WHERE volume > usual_volume + 3 * spread"""
+
+WAREHOUSE_TOPIC_RECONCILIATION = f"""{DECODED_TRANSFERS_CTE},
+  topic AS (
+    SELECT pid, coalesce(list_sort(list(DISTINCT amount)), []) AS amounts, coalesce(list_sort(list(DISTINCT receiver_bank)), []) AS banks
+    FROM transfers WHERE pid IS NOT NULL GROUP BY pid
+  ),
+  loaded AS (SELECT pid, {_amount('balance')} AS amount, receiver_bank FROM dwh_topic_transfers WHERE pid IS NOT NULL),
+  warehouse AS (
+    SELECT pid, list_sort(list_filter(list(DISTINCT amount), lambda x: x IS NOT NULL)) AS amounts,
+           list_sort(list_filter(list(DISTINCT receiver_bank), lambda x: x IS NOT NULL)) AS banks
+    FROM loaded GROUP BY pid
+  ),
+  both_sides AS (
+    SELECT pid, t.pid IS NOT NULL AS has_topic, w.pid IS NOT NULL AS has_table,
+           list_filter(t.amounts, lambda x: x IS NOT NULL) AS topic_amounts, w.amounts AS warehouse_amounts,
+           list_filter(t.banks, lambda x: x IS NOT NULL) AS topic_banks, w.banks AS warehouse_banks
+    FROM topic t FULL JOIN warehouse w USING (pid)
+  )
+SELECT pid, CASE WHEN NOT has_table THEN 'not_in_warehouse' WHEN NOT has_topic THEN 'not_in_topic'
+                 WHEN topic_amounts = warehouse_amounts THEN 'bank_differs'
+                 WHEN topic_banks = warehouse_banks THEN 'amount_differs' ELSE 'both_differ' END AS finding,
+       topic_amounts, warehouse_amounts, topic_banks, warehouse_banks
+FROM both_sides
+WHERE NOT has_table OR NOT has_topic OR topic_amounts <> warehouse_amounts OR topic_banks <> warehouse_banks"""
+
+WAREHOUSE_UPDATED_FROM_TOPIC = f"""{DECODED_TRANSFERS_CTE},
+  newest AS (
+    SELECT DISTINCT ON (pid) pid, ts_text AS timestamp, ptype, sender_oid, sender_name, sender_iban, receiver_name,
+           receiver_iban, receiver_bank, balance, btype
+    FROM transfers WHERE pid IS NOT NULL ORDER BY pid, append_time DESC, partition DESC, "offset" DESC
+  )
+SELECT {_WAREHOUSE_COLUMNS} FROM newest
+UNION ALL
+SELECT {_WAREHOUSE_COLUMNS} FROM dwh_topic_transfers WHERE pid IS NULL OR pid NOT IN (SELECT pid FROM newest)"""

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ledgerline import schemas
 from ledgerline.functions import encoding, money, parsing
-from ledgerline.operators import channels, decode, transfers
+from ledgerline.operators import channels, decode, reconciliation, transfers
 from ledgerline.sources.documents import DocumentStore
 from ledgerline.sources.topics import Topic, publish, read_topic
 from ledgerline.sources.warehouse import RelationalTable, export_csv, read_csv
@@ -32,6 +32,7 @@ CHANNEL_USAGE = "channel_usage"
 QR_AUDIENCE = "qr_audience"
 VIRTUAL_CARD_AUDIENCE = "virtual_card_audience"
 WAREHOUSE_TRANSFERS = "warehouse_transfers"
+RECONCILIATION = "warehouse_topic_reconciliation"
 
 log = logging.getLogger(__name__)
 
@@ -144,3 +145,28 @@ def publish_transfers(records: DataFrame, topic: Topic, partitions: int | None =
 def publish_payments(records: DataFrame, topic: Topic, partitions: int | None = None) -> None:
     """Publish decoded card payments as flat JSON messages without a key."""
     publish(records.select(encoding.payment_message().alias("value")), topic, partitions)
+
+
+def reconcile_warehouse(spark: SparkSession, topic: Topic, table: RelationalTable, store: DocumentStore) -> dict[str, int]:
+    """Store how the relational table and the topic differ; returns how many rows of each side have no id."""
+    decoded = decode.decode_transfers(read_topic(spark, topic), ["pid", "amount", "receiver_bank"], keep=())
+    sides = reconciliation.both_sides(decoded, decode.normalize_warehouse(table.read(spark)))
+    observed = Observation("rows_without_id")
+    no_id = F.col("pid").isNull()
+    sides = sides.observe(
+        observed, F.count_if(no_id & F.col("in_topic")).alias("topic"), F.count_if(no_id & ~F.col("in_topic")).alias("table")
+    )
+    store.replace(reconciliation.differences(sides), RECONCILIATION)
+    log.info("reconciliation: without id %d messages, %d table rows", observed.get["topic"], observed.get["table"])
+    return {"messages_without_id": observed.get["topic"], "table_rows_without_id": observed.get["table"]}
+
+
+def update_warehouse(spark: SparkSession, topic: Topic, table: RelationalTable, target: RelationalTable) -> None:
+    """Write ``table``, brought up to date from the topic, into ``target``, which may be the same table.
+
+    The result is complete before the first row of ``target`` is replaced.
+    """
+    messages = read_topic(spark, topic).withColumnRenamed("timestamp", "appended")
+    flattened = decode.flatten_transfers(messages, keep=("appended", "partition", "offset"))
+    updated = materialize(reconciliation.updated_table(table.read(spark), flattened), "updated-warehouse")
+    target.replace(updated, text_columns=schemas.WAREHOUSE_COLUMNS)

@@ -21,7 +21,7 @@ from ledgerline.operators import channels, customers, decode, quality, transfers
 from ledgerline.plans import jobs
 from ledgerline.sources.documents import DocumentStore
 from ledgerline.sources.topics import Topic, read_topic
-from ledgerline.sources.warehouse import export_csv, read_csv
+from ledgerline.sources.warehouse import RelationalTable, export_csv, read_csv
 from ledgerline.workspace import materialize, new_folder
 
 REPORT_DATE = dt.date(2025, 6, 18)
@@ -29,6 +29,7 @@ RANGE_START, RANGE_END = dt.date(2025, 3, 3), dt.date(2025, 3, 9)
 REPORT_MONTH = "2025-03"
 FIXED_THRESHOLD = 5.0
 APPEND_TIME_START = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)
+CAMPAIGN_START = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)
 
 _RANGE_COLUMNS = ["pid", "event_time", "receiver_bank", "amount"]
 
@@ -116,6 +117,17 @@ def approx_amount_quantiles_per_bank(spark: SparkSession, folder: str) -> DataFr
     return transfers.approx_amount_quantiles_per_bank(rows)
 
 
+def interbank_settlement(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily net position of every bank from the transfers between banks."""
+    rows = _transfers(spark, folder, ["event_time", "amount", "sender_iban", "receiver_iban"], keep=("value",))
+    return transfers.interbank_settlement(rows)
+
+
+def unusual_sender_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Days on which a customer sent far more money than is usual for them."""
+    return transfers.unusual_sender_days(_transfers(spark, folder, ["sender_oid", "event_time", "amount"], keep=("value",)))
+
+
 # Decoding and message checks -------------------------------------------------------
 
 
@@ -279,6 +291,17 @@ def card_prospects(spark: SparkSession, folder: str) -> DataFrame:
     return customers.card_prospects(senders, _payments(spark, folder, ["oid"]))
 
 
+def campaign_follow_up(spark: SparkSession, folder: str, start: dt.datetime = CAMPAIGN_START) -> DataFrame:
+    """Whether the customers picked for the QR and virtual-card campaigns took up the new channel."""
+    return channels.campaign_follow_up(_payments(spark, folder, ["event_time", "oid", "name", "ptype"]), start)
+
+
+def customer_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts, money sent and received, card use and last activity of every customer."""
+    sent = _transfers(spark, folder, ["event_time", "sender_oid", "sender_iban", "receiver_iban", "amount"])
+    return customers.customer_profiles(sent, _payments(spark, folder, ["event_time", "oid"]))
+
+
 # Warehouse ------------------------------------------------------------------------
 
 
@@ -332,6 +355,20 @@ def warehouse_migration(spark: SparkSession, folder: str) -> DataFrame:
     return store.read(spark, jobs.WAREHOUSE_TRANSFERS)
 
 
+def warehouse_topic_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Transfers that the relational table or the topic lacks, or that differ between them, as stored by the job."""
+    store = _store(spark, "reconciliation")
+    jobs.reconcile_warehouse(spark, tables.transfer_topic(spark, folder), tables.topic_copy_table(folder), store)
+    return store.read(spark, jobs.RECONCILIATION)
+
+
+def warehouse_update_from_topic(spark: SparkSession, folder: str) -> DataFrame:
+    """The relational table brought up to date from the topic, written to a new table and read back."""
+    target = RelationalTable("updated_transfers", path=new_folder(spark, "updated-transfers"))
+    jobs.update_warehouse(spark, tables.transfer_topic(spark, folder), tables.topic_copy_table(folder), target)
+    return target.read(spark)
+
+
 def transfer_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     """Export flattened transfers as one CSV folder and return the export read back as text."""
     path = new_folder(spark, "transfer-csv")

@@ -5,10 +5,15 @@ A :class:`DocumentStore` writes through a Spark data source.  With
 file format such as ``parquet`` it keeps one folder per collection under
 ``location``, which is what runs where no document database is reachable.
 
-Replacing by key on the file store writes a new version of the collection per
-micro-batch: the newest earlier version minus the keys in the batch, plus the
-batch.  A version is named by its batch id, so replaying a batch rewrites the
-same version from the same inputs and changes nothing.  Because every version
+On files, every write makes a new version of the collection in a folder of its
+own, and readers take the newest complete one.  A write that fails half way
+therefore leaves the earlier result as it was.  Of the versions that a store
+object wrote, it keeps the last two, so that a reader who has just begun can
+finish; versions from other runs are never touched.
+
+Replacing by key writes the newest earlier version minus the keys in the batch,
+plus the batch.  A version is named by its batch id, so a replayed batch starts
+from the same version as before and changes nothing.  Because every version
 holds the whole collection, the file store suits collections of modest size
 (per bank, per week and bank); a large keyed collection belongs in the
 document database, where only the changed documents are written.
@@ -16,16 +21,16 @@ document database, where only the changed documents are written.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ledgerline.workspace import path_exists
+from ledgerline.workspace import finished_outputs, remove_folder
 
-_VERSION = "store_version"
+KEPT_VERSIONS = 2
 
 
 @dataclass(frozen=True)
@@ -35,6 +40,7 @@ class DocumentStore:
     location: str | None = None
     format: str = "parquet"
     options: dict[str, str] = field(default_factory=dict)
+    _written: dict[str, list[str]] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     @property
     def is_files(self) -> bool:
@@ -43,12 +49,26 @@ class DocumentStore:
     def _path(self, collection: str) -> str:
         return f"{self.location.rstrip('/')}/{collection}"
 
+    def _versions(self, spark: SparkSession, collection: str) -> list[tuple[int, str]]:
+        """Number and folder of every complete version, oldest first."""
+        path = self._path(collection)
+        return sorted((int(name.split("-")[1]), f"{path}/{name}") for name in finished_outputs(spark, path, "version-"))
+
+    def _write_version(self, frame: DataFrame, collection: str, number: int) -> None:
+        folder = f"{self._path(collection)}/version-{number}-{uuid.uuid4().hex}"
+        frame.write.format(self.format).options(**self.options).save(folder)
+        written = self._written.setdefault(collection, [])
+        written.append(folder)
+        while len(written) > KEPT_VERSIONS:
+            remove_folder(frame.sparkSession, written.pop(0))
+
     def replace(self, frame: DataFrame, collection: str) -> None:
         """Replace ``collection`` whole with the rows of ``frame``."""
-        writer = frame.write.mode("overwrite").format(self.format).options(**self.options)
         if self.is_files:
-            writer.save(self._path(collection))
+            versions = self._versions(frame.sparkSession, collection)
+            self._write_version(frame, collection, versions[-1][0] + 1 if versions else 0)
         else:
+            writer = frame.write.mode("overwrite").format(self.format).options(**self.options)
             writer.option("collection", collection).save()
 
     def read(self, spark: SparkSession, collection: str) -> DataFrame:
@@ -56,11 +76,10 @@ class DocumentStore:
         reader = spark.read.format(self.format).options(**self.options)
         if not self.is_files:
             return reader.option("collection", collection).load()
-        stored = reader.load(self._path(collection))
-        if _VERSION not in stored.columns:
-            return stored
-        newest = stored.agg(F.max(_VERSION)).scalar()
-        return stored.where(F.col(_VERSION) == newest).drop(_VERSION)
+        versions = self._versions(spark, collection)
+        if not versions:
+            raise FileNotFoundError(f"nothing is stored in {self._path(collection)}")
+        return reader.load(versions[-1][1])
 
     def replace_by_key(self, frame: DataFrame, collection: str, key: Sequence[str], batch_id: int) -> None:
         """Replace the documents of ``collection`` whose ``key`` occurs in ``frame``; add the new ones."""
@@ -77,26 +96,10 @@ class DocumentStore:
             )
             return
         spark = frame.sparkSession
-        path = self._path(collection)
-        previous = None
-        if path_exists(spark, path):
-            stored = spark.read.format(self.format).options(**self.options).load(path)
-            earlier = stored.where(F.col(_VERSION) < batch_id)
-            newest = earlier.agg(F.max(_VERSION)).scalar()
-            previous = earlier.where(F.col(_VERSION) == newest).drop(_VERSION)
+        earlier = [folder for number, folder in self._versions(spark, collection) if number < batch_id]
         merged = frame
-        if previous is not None:
-            same_key = reduce(
-                lambda a, b: a & b, [previous[k].eqNullSafe(frame[k]) for k in key]
-            )
-            kept = previous.join(frame, same_key, "left_anti")
-            merged = kept.unionByName(frame)
-        (
-            merged.withColumn(_VERSION, F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(_VERSION)
-            .format(self.format)
-            .options(**self.options)
-            .save(path)
-        )
+        if earlier:
+            previous = spark.read.format(self.format).options(**self.options).load(earlier[-1])
+            same_key = reduce(lambda a, b: a & b, [previous[k].eqNullSafe(frame[k]) for k in key])
+            merged = previous.join(frame, same_key, "left_anti").unionByName(frame)
+        self._write_version(merged, collection, batch_id)

@@ -3,7 +3,8 @@
 A data folder holds one Parquet table per name, a single file or a folder of
 part files: ``transfer_messages`` and
 ``payment_messages`` (topic dumps in the Kafka envelope), ``dwh_transfers``
-(the relational transfer table) and ``payment_channels`` (the channel
+(the relational transfer table), ``dwh_topic_transfers`` (the
+relational copy of the transfer topic) and ``payment_channels`` (the channel
 catalogue).
 """
 
@@ -51,6 +52,11 @@ def warehouse_table(folder: str) -> RelationalTable:
     return RelationalTable("dwh_transfers", path=table_path(folder, "dwh_transfers"))
 
 
+def topic_copy_table(folder: str) -> RelationalTable:
+    """The relational table of ``folder`` that is loaded from the transfer topic."""
+    return RelationalTable("dwh_topic_transfers", path=table_path(folder, "dwh_topic_transfers"))
+
+
 def channel_catalogue(spark: SparkSession, folder: str) -> DataFrame:
     """The payment-channel catalogue of ``folder``."""
     return table(spark, folder, "payment_channels")

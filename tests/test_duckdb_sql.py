@@ -59,6 +59,12 @@ CASES = {
     "payment_json_roundtrip": (reports.payment_json_roundtrip, sql.DECODED_PAYMENTS_WITH_OBJECT_PAYLOAD),
     "transfer_topic_publish": (reports.transfer_topic_publish, sql.DECODED_TRANSFER_OBJECTS),
     "payment_topic_publish": (reports.payment_topic_publish, sql.DECODED_PAYMENT_OBJECTS),
+    "campaign_follow_up": (reports.campaign_follow_up, sql.CAMPAIGN_FOLLOW_UP_FROM_JULY),
+    "customer_profiles": (reports.customer_profiles, sql.CUSTOMER_PROFILES),
+    "interbank_settlement": (reports.interbank_settlement, sql.INTERBANK_SETTLEMENT),
+    "unusual_sender_days": (reports.unusual_sender_days, sql.UNUSUAL_SENDER_DAYS),
+    "warehouse_topic_reconciliation": (reports.warehouse_topic_reconciliation, sql.WAREHOUSE_TOPIC_RECONCILIATION),
+    "warehouse_update_from_topic": (reports.warehouse_update_from_topic, sql.WAREHOUSE_UPDATED_FROM_TOPIC),
     "live_bank_totals": (live.live_bank_totals, sql.BANK_TOTALS),
     "live_bank_totals_keyed": (live.live_bank_totals_keyed, sql.KEYED_BANK_TOTALS),
     "live_channel_usage": (live.live_channel_usage, sql.CHANNEL_USAGE),
