@@ -113,8 +113,11 @@ def channel_segmentation(spark: SparkSession, topic: Topic, store: DocumentStore
 def warehouse_migration(
     spark: SparkSession, table: RelationalTable, store: DocumentStore, collection: str = WAREHOUSE_TRANSFERS
 ) -> None:
-    """Copy the relational transfer table into the document store with typed balance and time."""
-    rows = table.read(spark)
+    """Copy the relational transfer table into the document store with typed balance and time.
+
+    A JDBC table is read in the parts that its ``split`` names.
+    """
+    rows = table.read(spark, **table.split)
     require_rows(rows, f"table {table.name}")
     store.replace(decode.normalize_warehouse(rows), collection)
 
@@ -150,7 +153,7 @@ def publish_payments(records: DataFrame, topic: Topic, partitions: int | None =
 def reconcile_warehouse(spark: SparkSession, topic: Topic, table: RelationalTable, store: DocumentStore) -> dict[str, int]:
     """Store how the relational table and the topic differ; returns how many rows of each side have no id."""
     decoded = decode.decode_transfers(read_topic(spark, topic), ["pid", "amount", "receiver_bank"], keep=())
-    sides = reconciliation.both_sides(decoded, decode.normalize_warehouse(table.read(spark)))
+    sides = reconciliation.both_sides(decoded, decode.normalize_warehouse(table.read(spark, **table.split)))
     observed = Observation("rows_without_id")
     no_id = F.col("pid").isNull()
     sides = sides.observe(
@@ -168,5 +171,5 @@ def update_warehouse(spark: SparkSession, topic: Topic, table: RelationalTable,
     """
     messages = read_topic(spark, topic).withColumnRenamed("timestamp", "appended")
     flattened = decode.flatten_transfers(messages, keep=("appended", "partition", "offset"))
-    updated = materialize(reconciliation.updated_table(table.read(spark), flattened), "updated-warehouse")
+    updated = materialize(reconciliation.updated_table(table.read(spark, **table.split), flattened), "updated-warehouse")
     target.replace(updated, text_columns=schemas.WAREHOUSE_COLUMNS)

@@ -35,6 +35,8 @@ class RelationalTable:
     jdbc_url: str | None = None
     properties: dict[str, str] = field(default_factory=dict)
     path: str | None = None
+    # How jobs split a JDBC read: keyword arguments of :meth:`read`, such as ``predicates``.
+    split: dict[str, object] = field(default_factory=dict)
 
     def read(
         self,
