@@ -7,11 +7,14 @@ all shingles of both.
 
 Candidates share a sketch.  Each sketch hashes all labelled shingles with its
 own seed, takes the two with the smallest hashes and keeps them in the order of
-the text, so rearranged texts rarely meet.  Within a bucket every document meets
-two others, which bounds the pairs by the number of documents however large the
-bucket is; which two differs from bucket to bucket.  Pairs are verified by an
-alignment limited to the band that such a similarity allows; verified links join
-documents into groups.
+the text, so rearranged texts rarely meet.  All texts of a bucket are compared.
+Small buckets are written out as pairs.  The texts of a larger one are brought
+together and searched group by group: a text is compared only with those that no
+group holds yet, so copies of one original cost little more than their number.
+Texts that share a sketch and little else cost the square of their number.  A
+bucket too large for one task is cut into blocks, and every two blocks meet.
+Pairs are verified by an alignment limited to the band that such a similarity
+allows; verified links join documents into groups.
 """
 
 from __future__ import annotations
@@ -35,6 +38,12 @@ SIMILARITY = 0.8
 # so all sketches miss it once in 10,000 pairs.
 SKETCHES = 10
 
+# Up to this size the pairs of a bucket take less room than its texts, which come once per sketch.
+PAIRED_TEXTS = 8
+
+# Texts of larger buckets are compared in parts of about this many shingles of four bytes.
+PART_SHINGLES = 2_000_000
+
 _HASH = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -95,52 +104,125 @@ def _named(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", F.md5("text").alias("name"), "text").filter(F.col("text").rlike(WORD))
 
 
+def links_within(texts: list[np.ndarray]) -> list[tuple[int, int]]:
+    """Near copies among ``texts`` (their shingles), by position: enough links to join all that a chain of near copies joins."""
+    sizes = np.array([len(t) for t in texts])
+    _, shingle = np.unique(np.concatenate(texts), return_inverse=True)
+    holders = np.repeat(np.arange(len(texts)), sizes)[np.argsort(shingle, kind="stable")]
+    borders = np.concatenate([[0], np.cumsum(np.bincount(shingle))])
+    of_text = np.split(shingle, np.cumsum(sizes)[:-1])
+    links, open_ = [], np.ones(len(texts), bool)
+    for first in range(len(texts)):
+        waiting = [first] if open_[first] else []
+        open_[first] = False
+        while waiting and open_.any():
+            text = waiting.pop()
+            own = of_text[text]
+            lists = [holders[start:end] for start, end in zip(borders[own].tolist(), borders[own + 1].tolist(), strict=True)]
+            shared = np.bincount(np.concatenate(lists), minlength=len(texts))
+            needed = SIMILARITY * (sizes + sizes[text]) / (1 + SIMILARITY)
+            for other in np.flatnonzero(open_ & (shared >= needed - 1e-9)).tolist():
+                if similarity(texts[text], texts[other]) > 0:
+                    links.append((text, other))
+                    open_[other] = False
+                    waiting.append(other)
+    return links
+
+
 def _sketched(texts: DataFrame) -> DataFrame:
-    """The keys of every text's sketches: ``name``, ``key``."""
+    """The keys of every text's sketches, with its number of shingles: ``name``, ``key``, ``size``."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = [sketches(labelled_shingles(word_hashes(text.as_py()))) for text in batch.column(1)]
-            names = np.repeat(np.arange(len(keys)), SKETCHES)
-            flat = np.concatenate(keys) if keys else np.zeros(0, np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(names)), pa.array(flat.view(np.int64))], ["name", "key"])
+            shingles = [labelled_shingles(word_hashes(text.as_py())) for text in batch.column(1)]
+            names = np.repeat(np.arange(len(shingles)), SKETCHES)
+            flat = np.concatenate([sketches(s) for s in shingles]) if shingles else np.zeros(0, np.uint64)
+            sizes = np.array([len(s) for s in shingles], np.int32)[names]
+            columns = [batch.column(0).take(pa.array(names)), pa.array(flat.view(np.int64)), pa.array(sizes)]
+            yield pa.RecordBatch.from_arrays(columns, ["name", "key", "size"])
 
-    return texts.select("name", "text").mapInArrow(compute, "name string, key long")
+    return texts.select("name", "text").mapInArrow(compute, "name string, key long, size int")
 
 
-def _candidates(keys: DataFrame) -> DataFrame:
-    """Pairs of texts that share a sketch: each with the first and the last text of its bucket.
+def _pairs(keys: DataFrame, buckets: DataFrame) -> DataFrame:
+    """All pairs of texts that share a small bucket."""
+    small = keys.join(buckets.filter(F.col("texts") <= PAIRED_TEXTS), "key").groupBy("key").agg(F.collect_list("name").alias("names"))
+    pairs = small.select(F.explode("names").alias("a"), "names").select("a", F.explode("names").alias("b"))
+    return pairs.filter("a < b").distinct()
 
-    The order within a bucket depends on the bucket, so texts that share several meet several others.
-    """
-    order = F.struct(F.xxhash64("key", "name").alias("order"), F.col("name"))
-    ends = keys.groupBy("key").agg(F.min(order).alias("first"), F.max(order).alias("last")).filter("first.name <> last.name")
-    met = keys.join(ends, "key").select("name", F.explode(F.array("first.name", "last.name")).alias("other")).filter("name <> other")
-    return met.select(F.least("name", "other").alias("a"), F.greatest("name", "other").alias("b")).distinct()
+
+def _parts(keys: DataFrame, buckets: DataFrame) -> DataFrame:
+    """The texts of large buckets in parts that fit one task: ``part``, ``name``.  Any two texts of a bucket share a part."""
+    # Two blocks make a part.
+    blocks = F.when(F.col("shingles") <= PART_SHINGLES, 1).otherwise(F.ceil(2 * F.col("shingles") / PART_SHINGLES)).cast("long")
+    large = buckets.filter(F.col("texts") > PAIRED_TEXTS).select("key", blocks.alias("blocks"))
+    dealt = keys.join(large, "key").withColumn("block", F.pmod(F.xxhash64("name"), "blocks"))
+    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda b: (b != F.col("block")) | (F.col("blocks") == 1))
+    dealt = dealt.select("key", "name", "block", F.explode(others).alias("other"))
+    return dealt.select(F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other")).alias("part"), "name")
 
 
-def _verified(candidates: DataFrame, texts: DataFrame) -> DataFrame:
-    """The candidates whose alignment reaches the similarity bound."""
+def _shingled(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """The packed shingles of the texts that ``members`` names."""
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             packed = [labelled_shingles(word_hashes(t.as_py())).astype(np.uint32).tobytes() for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], ["name", "shingles"])
 
+    wanted = texts.select("name", "text").join(members.distinct(), "name").mapInArrow(shingle, "name string, shingles binary")
+    return materialize(wanted.groupBy("name").agg(F.first("shingles").alias("shingles")), "shingles")
+
+
+def _linked_pairs(pairs: DataFrame, shingled: DataFrame) -> DataFrame:
+    """The pairs whose alignment reaches the similarity bound."""
+
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs = zip(batch.column(2), batch.column(3), strict=True)
-            alike = [similarity(*(np.frombuffer(x.as_py(), np.uint32) for x in pair)) > 0 for pair in pairs]
+            both = zip(batch.column(2), batch.column(3), strict=True)
+            alike = [similarity(*(np.frombuffer(x.as_py(), np.uint32) for x in pair)) > 0 for pair in both]
             yield batch.select([0, 1]).filter(pa.array(alike, pa.bool_()))
 
-    members = candidates.select(F.explode(F.array("a", "b")).alias("name")).distinct()
-    wanted = texts.select("name", "text").join(members, "name").mapInArrow(shingle, "name string, shingles binary")
-    wanted = materialize(wanted.groupBy("name").agg(F.first("shingles").alias("shingles")), "shingles")
-    sides = candidates.join(wanted.select(F.col("name").alias("a"), F.col("shingles").alias("of_a")), "a")
-    sides = sides.join(wanted.select(F.col("name").alias("b"), F.col("shingles").alias("of_b")), "b")
+    sides = pairs.join(shingled.select(F.col("name").alias("a"), F.col("shingles").alias("of_a")), "a")
+    sides = sides.join(shingled.select(F.col("name").alias("b"), F.col("shingles").alias("of_b")), "b")
     return sides.select("a", "b", "of_a", "of_b").mapInArrow(align, "a string, b string")
 
 
+def _linked_parts(parts: DataFrame, shingled: DataFrame) -> DataFrame:
+    """Links that join the near copies within each part."""
+
+    def solve(names: list[str], packed: list[bytes]) -> pa.RecordBatch:
+        links = links_within([np.frombuffer(p, np.uint32) for p in packed])
+        columns = [pa.array([names[link[side]] for link in links], pa.string()) for side in (0, 1)]
+        return pa.RecordBatch.from_arrays(columns, ["a", "b"])
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, names, packed = None, [], []
+        for batch in batches:
+            for of, name, shingles in zip(*batch.columns, strict=True):
+                if names and of.as_py() != part:
+                    yield solve(names, packed)
+                    names, packed = [], []
+                part = of.as_py()
+                names.append(name.as_py())
+                packed.append(shingles.as_py())
+        if names:
+            yield solve(names, packed)
+
+    together = parts.join(shingled, "name").select("part", "name", "shingles")
+    return together.repartition("part").sortWithinPartitions("part").mapInArrow(search, "a string, b string")
+
+
+def _links(texts: DataFrame) -> DataFrame:
+    """Pairs of near copies that join all texts of a group: ``a``, ``b``."""
+    keys = materialize(_sketched(texts).distinct(), "sketches")
+    buckets = keys.groupBy("key").agg(F.count("*").alias("texts"), F.sum("size").alias("shingles")).filter("texts > 1")
+    buckets = materialize(buckets, "buckets")
+    pairs, parts = materialize(_pairs(keys, buckets), "near-pairs"), materialize(_parts(keys, buckets), "near-parts")
+    shingled = _shingled(texts, pairs.select(F.explode(F.array("a", "b")).alias("name")).union(parts.select("name")))
+    return _linked_pairs(pairs, shingled).union(_linked_parts(parts, shingled))
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """The least member of the component of every node in ``links`` (``a``, ``b``): ``node``, ``component``.
 
@@ -172,9 +254,7 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
     and ``text`` may have any name.
     """
     texts = _named(documents)
-    keys = materialize(_sketched(texts).distinct(), "sketches")
-    candidates = materialize(_candidates(keys), "near-candidates")
-    groups = connected_components(_verified(candidates, texts))
+    groups = connected_components(_links(texts))
     names = materialize(documents.select("doc_id", F.when(F.col("text").rlike(WORD), F.md5("text")).alias("name")), "document-names")
     ids = names.filter("name is not null").groupBy("name").agg(F.min("doc_id").alias("first_id"))
     ids = ids.join(groups, ids["name"] == groups["node"], "left").withColumn("component", F.coalesce("component", "name"))

@@ -121,6 +121,25 @@ def test_near_copies_share_a_group(spark, nothing):
     assert near_duplicates.drop_near_duplicates(nothing).count() == 0
 
 
+@pytest.mark.parametrize("part", [near_duplicates.PART_SHINGLES, 20_000])
+def test_copies_that_are_near_the_original_only_share_its_group(spark, monkeypatch, part):
+    monkeypatch.setattr(near_duplicates, "PART_SHINGLES", part)
+    rng = random.Random(4)
+    base = [f"w{rng.randrange(9999)}" for _ in range(300)]
+    texts = []
+    for i in range(300):
+        copy = list(base)
+        for at in rng.sample(range(300), 5):
+            copy[at] = f"new{i}-{at}"
+        texts.append(" ".join(copy))
+    texts.insert(150, " ".join(base))
+    shingles = [near_duplicates.labelled_shingles(near_duplicates.word_hashes(t)) for t in texts]
+    near = {i for i, s in enumerate(shingles) if near_duplicates.similarity(shingles[150], s)}
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    groups = {r["doc_id"]: r["group_id"] for r in near_duplicates.group_near_duplicates(frame).collect()}
+    assert len(near) > 290 and {groups[i] for i in near} == {min(near)}
+
+
 def test_mix_reaches_its_targets(documents, rows, nothing):
     found = mixing.draw(documents).collect()
     assert len(found) == len(rows)
