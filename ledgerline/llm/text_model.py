@@ -4,9 +4,13 @@ The model is prediction by partial matching.  A trie holds the byte contexts of
 up to five bytes with the bytes that followed them.  A byte is predicted in the
 longest context that knows it; every longer context adds the cost of an escape,
 estimated from the number of different bytes that it saw, and the bytes that it
-knows are excluded further down.  All learning documents are counted.  The trie
-keeps the strings that make up at least a millionth of all bytes, so it has at most
-a million nodes per depth however large the corpus is.
+knows are excluded further down.  All learning documents are counted, and every
+string counts, however rare.
+
+The trie is never held whole.  Strings that agree in the two bytes before the last
+one form a branch with all that their scores depend on, and a task scores one
+branch.  Documents find the scores of their strings by a join.  Only those of the
+most common strings, at most a million, are sent to every task to spare the join.
 
 The module also scores texts by single word frequencies, as a base to compare with.
 """
@@ -25,7 +29,12 @@ from ledgerline.llm.words import running_hash, scramble, stretch_hash, word_boun
 from ledgerline.workspace import materialize
 
 DEPTH = 6
-NODES_PER_DEPTH = 1_000_000
+COMMON_STRINGS = 1_000_000
+
+# Strings are counted in heaps of about this many.
+HEAP = 2_000_000
+# Documents whose strings are looked up at a time.
+LOOKED_UP = 500
 
 # Bytes that UTF-8 never uses stand for the start and the end of a text.
 START, END = 0xFE, 0xFF
@@ -62,53 +71,26 @@ class ContextTrie:
         for strings_, counts in levels:
             context, first = np.unique(strings_ >> np.uint64(8), return_index=True)
             total, kinds = np.add.reduceat(counts, first), np.diff(np.append(first, len(counts)))
-            escapes = kinds.astype(np.float64)
             # What the next shorter context counts for the bytes known here.
             excluded = np.zeros(len(context))
             if shorter is not None:
-                # What followed the context but was too rare for the trie escapes as well.
-                at = np.minimum(np.searchsorted(shorter[0], context), len(shorter[0]) - 1)
-                escapes += np.maximum(np.where(shorter[0][at] == context, shorter[1][at], 0) - total, 0)
                 suffix = strings_ & np.uint64((1 << 8 * len(self.contexts)) - 1)
                 excluded = np.add.reduceat(shorter[1][np.searchsorted(shorter[0], suffix)], first)
-            self.contexts.append((context, total, kinds, escapes, excluded))
+            self.contexts.append((context, total, kinds, excluded))
             shorter = strings_, counts
-        self._index(*levels[-1])
-
-    def _index(self, keys: np.ndarray, counts: np.ndarray) -> None:
-        """A hash table from the longest strings to the scores of their last bytes."""
-        context, total, _, escapes, _ = self.contexts[-1]
-        at = np.searchsorted(context, keys >> np.uint64(8))
-        scores = np.log10(counts / (total[at] + escapes[at])).astype(np.float32)
-        bits = max(4, int(2 * len(keys)).bit_length())
-        self.shift = np.uint64(64 - bits)
-        self.slots = np.full(1 << bits, ~np.uint64(0))
-        self.scores = np.zeros(1 << bits, np.float32)
-        # Strings that share a slot with another one are scored the long way.
-        slots = self._slot(keys)
-        self.slots[slots], self.scores[slots] = keys, scores
-
-    def _slot(self, keys: np.ndarray) -> np.ndarray:
-        return (keys * np.uint64(0x9E3779B97F4A7C15)) >> self.shift
-
-    def score(self, wanted: np.ndarray) -> float:
-        """Log10 probability of the last bytes of the strings ``wanted``, each given the bytes before it."""
-        slots = self._slot(wanted)
-        known = self.slots[slots] == wanted
-        return float(self.scores[slots[known]].sum(dtype=np.float64) + self.by_levels(wanted[~known]).sum())
 
     def by_levels(self, wanted: np.ndarray) -> np.ndarray:
-        """The same from the longest context down, with escapes and exclusion."""
+        """Log10 probability of the last bytes of the strings ``wanted``, each given the bytes before it."""
         scores, open_ = np.zeros(len(wanted)), np.ones(len(wanted), bool)
         less, fewer = np.zeros(len(wanted)), np.zeros(len(wanted))
         for size in range(len(self.levels), 0, -1):
-            (keys, counts), (context, total, kinds, escapes, excluded) = self.levels[size - 1], self.contexts[size - 1]
+            (keys, counts), (context, total, kinds, excluded) = self.levels[size - 1], self.contexts[size - 1]
             string = wanted & np.uint64((1 << 8 * size) - 1)
             at = np.minimum(np.searchsorted(context, string >> np.uint64(8)), len(context) - 1)
             seen = open_ & (context[at] == string >> np.uint64(8))
             found = np.minimum(np.searchsorted(keys, string), len(keys) - 1)
             hit = seen & (keys[found] == string)
-            left, other = total[at] - less, escapes[at] - fewer
+            left, other = total[at] - less, kinds[at] - fewer
             scores[hit] += np.log10(counts[found[hit]] / (left + other)[hit])
             escape = seen & ~hit & (left > 0)
             scores[escape] += np.log10(other[escape] / (left + other)[escape])
@@ -117,51 +99,117 @@ class ContextTrie:
         return scores - open_ * np.log10(max(1, SYMBOLS - len(self.levels[0][0])))
 
 
+class CommonScores:
+    """A hash table from common strings to their scores."""
+
+    def __init__(self, keys: np.ndarray, scores: np.ndarray) -> None:
+        self.shift = np.uint64(64 - max(4, int(2 * len(keys)).bit_length()))
+        self.slots = np.full(1 << (64 - int(self.shift)), ~np.uint64(0))
+        self.scores = np.zeros(len(self.slots), np.float32)
+        # Of strings that share a slot only one is found here.
+        slots = self._slot(keys)
+        self.slots[slots] = keys
+        held = self.slots[slots] == keys
+        self.scores[slots[held]] = scores[held]
+
+    def _slot(self, keys: np.ndarray) -> np.ndarray:
+        return (keys * np.uint64(0x9E3779B97F4A7C15)) >> self.shift
+
+    def look_up(self, wanted: np.ndarray) -> tuple[float, np.ndarray]:
+        """The summed scores of the strings found here, and the other strings."""
+        slots = self._slot(wanted)
+        known = self.slots[slots] == wanted
+        return float(self.scores[slots[known]].sum(dtype=np.float64)), wanted[~known]
+
+
 def _texts(documents: DataFrame, learns: Column) -> DataFrame:
     return documents.select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"), F.coalesce(learns, F.lit(True)).alias("learns")
+        F.col("doc_id").cast("long").alias("key"), F.coalesce("text", F.lit("")).alias("text"), F.coalesce(learns, F.lit(True)).alias("learns")
     )
 
 
-def learn_trie(texts: DataFrame) -> ContextTrie | None:
-    """The trie over all ``text`` of rows that ``learns`` marks; None when there are none."""
+def count_strings(texts: DataFrame) -> DataFrame:
+    """Every string of the texts and how often those that ``learns`` marks have it: ``string``, ``n``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [strings(plain(t.as_py())) for t in batch.column(0)]
-            if found:
-                keys, counts = np.unique(np.concatenate(found), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["string", "n"])
-
-    longest = texts.filter("learns").select("text").mapInArrow(count, "string long, n long").groupBy("string").agg(F.sum("n").alias("n"))
-    longest = materialize(longest, "text-strings")
-    size = longest.agg(F.sum("n")).first()[0]
-    if not size:
-        return None
-    endings = F.array(*[F.struct(F.lit(i).alias("size"), F.col("string").bitwiseAND((1 << 8 * i) - 1).alias("string")) for i in range(1, DEPTH + 1)])
-    nodes = longest.select(F.explode(endings).alias("node"), "n").groupBy("node").agg(F.sum("n").alias("n"))
-    kept = nodes.filter(F.col("n") * NODES_PER_DEPTH >= size).select("node.size", "node.string", "n").toArrow()
-    sizes, keys, counts = (c.to_numpy() for c in kept.columns)
-    levels = []
-    for i in range(1, DEPTH + 1):
-        own = np.flatnonzero(sizes == i)
-        own = own[np.argsort(keys[own])]
-        levels.append((keys[own].astype(np.uint64), counts[own].astype(np.float64)))
-    return ContextTrie([level for level in levels if len(level[0])])
-
-
-def score_texts(texts: DataFrame, trie: ContextTrie | None) -> DataFrame:
-    """``doc_id``, ``learns`` and ``score``, the log10 probability of every whole text and its end."""
-    shared = texts.sparkSession.sparkContext.broadcast(trie)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        for batch in batches:
-            found = [strings(plain(t.as_py())) for t in batch.column(1)]
-            scores = [model.score(s) if model else -len(s) * float(np.log10(SYMBOLS)) for s in found]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(scores, pa.float64())], ["doc_id", "learns", "score"])
+        heaps, sizes = {True: [], False: []}, {True: 0, False: 0}
+
+        def counted(learns: bool) -> pa.RecordBatch:
+            keys, counts = np.unique(np.concatenate(heaps[learns]), return_counts=True)
+            heaps[learns], sizes[learns] = [], 0
+            return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts * learns)], ["string", "n"])
 
-    return texts.select("doc_id", "text", "learns").mapInArrow(score, "doc_id long, learns boolean, score double")
+        for batch in batches:
+            for text, learns in zip(batch.column(0), batch.column(1).to_pylist(), strict=True):
+                heaps[learns].append(strings(plain(text.as_py())))
+                sizes[learns] += len(heaps[learns][-1])
+                if sizes[learns] > HEAP:
+                    yield counted(learns)
+        yield from (counted(learns) for learns in heaps if heaps[learns])
+
+    return texts.select("text", "learns").mapInArrow(count, "string long, n long").groupBy("string").agg(F.sum("n").alias("n"))
+
+
+def score_strings(counted: DataFrame) -> DataFrame:
+    """``string``, ``n`` and ``score``, the log10 probability of the last byte given those before it."""
+    pairs = counted.filter("n > 0").groupBy(F.col("string").bitwiseAND(0xFFFF).alias("pair")).agg(F.sum("n").alias("n")).orderBy("pair").toArrow()
+    pairs, times = pairs.column(0).to_numpy().astype(np.uint64), pairs.column(1).to_numpy().astype(np.float64)
+    if not len(pairs):
+        return counted.withColumn("score", F.lit(-float(np.log10(SYMBOLS))))
+
+    def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        keys, at = np.unique(keys, return_inverse=True)
+        return keys, np.bincount(at, counts, len(keys))
+
+    single = summed(pairs & np.uint64(0xFF), times)
+
+    def score(branch: pa.Table) -> pa.Table:
+        wanted, counts = branch.column("string").to_numpy().astype(np.uint64), branch.column("n").to_numpy()
+        learned = counts > 0
+        after = pairs >> np.uint64(8) == (wanted[0] >> np.uint64(8)) & np.uint64(0xFF)
+        levels = [single, (pairs[after], times[after])]
+        levels += [summed(wanted[learned] & np.uint64((1 << 8 * size) - 1), counts[learned]) for size in range(3, DEPTH + 1)]
+        scores = ContextTrie([level for level in levels if len(level[0])]).by_levels(wanted)
+        return pa.table({"string": branch.column("string"), "n": branch.column("n"), "score": scores})
+
+    branches = counted.withColumn("branch", F.shiftright("string", 8).bitwiseAND(0xFFFF)).groupBy("branch")
+    return branches.applyInArrow(score, "string long, n long, score double")
+
+
+def common_scores(scored: DataFrame) -> CommonScores:
+    """The scores of the most common strings, at most :data:`COMMON_STRINGS`."""
+    grade = F.floor(8 * F.log2("n"))
+    least, held = None, 0
+    for row in scored.filter("n > 0").groupBy(grade.alias("grade")).count().orderBy(F.desc("grade")).collect():
+        held += row["count"]
+        if held > COMMON_STRINGS:
+            break
+        least = row["grade"]
+    common = scored.filter((F.col("n") > 0) & (grade >= F.lit(least))).select("string", "score", "n").toArrow()
+    # Where two share a slot, the later and more common one is held.
+    common = common.sort_by("n")
+    return CommonScores(common.column(0).to_numpy().astype(np.uint64), common.column(1).to_numpy())
+
+
+def score_texts(texts: DataFrame) -> DataFrame:
+    """``key`` and ``score``, the log10 probability of every whole text and its end."""
+    scored = materialize(score_strings(materialize(count_strings(texts), "text-strings")), "string-scores")
+    shared = texts.sparkSession.sparkContext.broadcast(common_scores(scored))
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (whole.slice(at, LOOKED_UP) for whole in batches for at in range(0, len(whole), LOOKED_UP)):
+            keys = batch.column(0).to_numpy()
+            found = [shared.value.look_up(strings(plain(t.as_py()))) for t in batch.column(1)]
+            rare = np.concatenate([f[1] for f in found]).view(np.int64)
+            # The sum of the common ones comes with a negative number in place of a string, which no string matches.
+            names = np.concatenate([keys, np.repeat(keys, [len(f[1]) for f in found])])
+            sums = np.concatenate([[f[0] for f in found], np.zeros(len(rare))])
+            asked = np.concatenate([keys | np.int64(-(2**63)), rare])
+            yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(asked), pa.array(sums)], ["key", "string", "sum"])
+
+    asked = texts.select("key", "text").mapInArrow(look_up, "key long, string long, sum double")
+    met = asked.join(scored.select("string", "score"), "string", "left")
+    return met.groupBy("key").agg(F.sum(F.coalesce("score", "sum")).alias("score"))
 
 
 def _packed(group: np.ndarray, columns: list[np.ndarray], names: list[str]) -> pa.RecordBatch:
@@ -192,7 +240,7 @@ def _by_group(frame: DataFrame, kinds: list[type], solve, schema: str) -> DataFr
 
 
 def score_by_words(texts: DataFrame) -> DataFrame:
-    """Word-frequency scores: ``doc_id``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score``.
+    """Word-frequency scores: ``key``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score``.
 
     Words meet their counts in groups of words, packed many to a row, and the
     parts of each document's sum are then added up in groups of documents.
@@ -229,17 +277,17 @@ def score_by_words(texts: DataFrame) -> DataFrame:
         names, doc = np.unique(docs, return_inverse=True)
         columns = [np.bincount(doc, c) for c in (sums, known, tokens)]
         columns = [pa.array(names), pa.array(columns[0]), *(pa.array(c.astype(np.int64)) for c in columns[1:])]
-        return pa.RecordBatch.from_arrays(columns, ["doc_id", "sum", "n_known", "n_tokens"])
+        return pa.RecordBatch.from_arrays(columns, ["key", "sum", "n_known", "n_tokens"])
 
-    words = texts.select("doc_id", "text", "learns").mapInArrow(count, "group int, words binary, docs binary, times binary")
+    words = texts.select("key", "text", "learns").mapInArrow(count, "group int, words binary, docs binary, times binary")
     schema = "group int, docs binary, sums binary, known binary, tokens binary, learned long, kinds long"
     parts = materialize(_by_group(words, [np.uint64, np.int64, np.int32], look_up, schema), "word-scores")
     totals = parts.agg(F.coalesce(F.sum("learned"), F.lit(0)).alias("learned"), F.coalesce(F.sum("kinds"), F.lit(0)).alias("kinds")).first()
     kinds = [np.int64, np.float64, np.int64, np.int64]
-    summed = _by_group(parts.drop("learned", "kinds"), kinds, add_up, "doc_id long, sum double, n_known long, n_tokens long")
+    summed = _by_group(parts.drop("learned", "kinds"), kinds, add_up, "key long, sum double, n_known long, n_tokens long")
     share = float(np.log10(totals["learned"] + 0.1 * (totals["kinds"] + 1)))
     return summed.select(
-        "doc_id", "n_tokens", "n_known", F.lit(totals["learned"]).cast("long").alias("train_tokens"),
+        "key", "n_tokens", "n_known", F.lit(totals["learned"]).cast("long").alias("train_tokens"),
         (F.col("sum") - F.col("n_tokens") * share).alias("base_score"),
     )
 
@@ -252,7 +300,8 @@ def score_documents(documents: DataFrame, learns: Column) -> DataFrame:
     predict.  ``doc_id`` names a document; columns other than it and ``text`` may have any name.
     """
     texts = _texts(documents, learns)
-    return score_texts(texts, learn_trie(texts)).join(score_by_words(texts), "doc_id")
+    found = texts.select("key", "learns").join(score_by_words(texts), "key").join(score_texts(texts), "key")
+    return found.withColumnRenamed("key", "doc_id")
 
 
 def held_out_scores(spark: SparkSession, folder: str) -> DataFrame:

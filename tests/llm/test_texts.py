@@ -186,14 +186,27 @@ def test_text_scores(documents, rows, nothing):
         base = sum(math.log10((count[w] + 0.1) / (total + 0.1 * (kinds + 1))) for w in words)
         assert found[doc]["base_score"] == pytest.approx(base) and found[doc]["train_tokens"] == total
         assert (found[doc]["n_tokens"], found[doc]["n_known"]) == (len(words), sum(count[w] > 0 for w in words))
-    trie = text_model.learn_trie(text_model._texts(documents, F.lit(True)))
+    counted = text_model.count_strings(text_model._texts(documents, F.lit(True)))
     for context in (b"rs ab", b"zzzzz", b"\xfe" * 5):
         before = int.from_bytes(context[-(text_model.DEPTH - 1) :], "big") << 8
-        following = np.array([before | b for b in range(256) if b != text_model.START], np.uint64)
-        assert (10 ** trie.by_levels(following)).sum() == pytest.approx(1)
+        following = counted.sparkSession.createDataFrame([(before | b, 0) for b in range(256) if b != text_model.START], "string long, n long")
+        scored = text_model.score_strings(counted.union(following).groupBy("string").agg(F.sum("n").alias("n")))
+        assert sum(10 ** r["score"] for r in scored.join(following, "string", "left_semi").collect()) == pytest.approx(1)
     assert text_model.score_documents(nothing, learns).count() == 0
 
 
+def test_rare_strings_teach_the_text_model(spark, monkeypatch):
+    texts = ["ab " * 700_000, *["quixotic zephyr"] * 2, "quixotic zephyr"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {}
+    for common in (text_model.COMMON_STRINGS, 10):
+        monkeypatch.setattr(text_model, "COMMON_STRINGS", common)
+        found[common] = {r["doc_id"]: r["score"] for r in text_model.score_documents(frame, F.col("doc_id") < 3).collect()}
+    # Strings seen twice in two million are known: after the first letter nearly every one is expected.
+    assert found[10][3] > -15
+    assert found[10] == pytest.approx(found[text_model.COMMON_STRINGS])
+
+
 def test_language_of_held_out_documents(spark, data_dir, documents, nothing):
     frame = language.held_out_languages(spark, os.path.join(data_dir, "sf0.01"))
     labels = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet")).select("doc_id", "lang")
