@@ -34,8 +34,8 @@ GROUP_BITS = 12
 SOLVED_BYTES = 8_000_000
 
 
-# Stands for a null id inside this module; it comes before all others.
-NO_ID = -(2**63)
+# Inside this module numbers below this one stand for null ids, so these come before all others.
+LEAST_ID = -(2**62)
 
 
 @dataclass(frozen=True)
@@ -193,15 +193,16 @@ def repeated_stretches(documents: DataFrame, sequence: Sequence, across: bool) -
     """Every text with its repeated windows: ``doc``, ``text``, ``stretches`` (``first`` and ``stop`` window; null for none).
 
     ``across`` leaves out windows that recur in their own document only.  Null
-    texts are empty.
+    texts are empty.  Documents without an id are told apart by their texts.
     """
     # Without nulls in the key, both joins below share one exchange of the texts.
-    key = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
+    unnamed = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(-(2**63))
+    key = F.coalesce(F.col("doc_id").cast("long"), unnamed)
     texts = documents.select(key.alias("doc"), F.coalesce("text", F.lit("")).alias("text"))
     wanted = _repeated_anchors(_packed_anchors(texts, sequence), across)
     solved = _solved(_pieces(texts, wanted, sequence), sequence)
     listed = solved.groupBy("doc").agg(F.collect_list(F.struct("first", "stop")).alias("stretches"))
-    return texts.join(listed, "doc", "left").select(F.nullif("doc", F.lit(NO_ID)).alias("doc"), "text", "stretches")
+    return texts.join(listed, "doc", "left").select(F.when(F.col("doc") >= LEAST_ID, F.col("doc")).alias("doc"), "text", "stretches")
 
 
 def covered(stretches: pa.Scalar, window: int, size: int) -> np.ndarray:

@@ -123,8 +123,10 @@ class CommonScores:
 
 
 def _texts(documents: DataFrame, learns: Column) -> DataFrame:
+    """The texts, never null, with a ``key`` that rows without an id have, too; only equal rows share one."""
     return documents.select(
-        F.col("doc_id").cast("long").alias("key"), F.coalesce("text", F.lit("")).alias("text"), F.coalesce(learns, F.lit(True)).alias("learns")
+        F.xxhash64("doc_id", "text").alias("key"), F.col("doc_id").cast("long").alias("doc_id"),
+        F.coalesce("text", F.lit("")).alias("text"), F.coalesce(learns, F.lit(True)).alias("learns"),
     )
 
 
@@ -192,7 +194,7 @@ def common_scores(scored: DataFrame) -> CommonScores:
 
 
 def score_texts(texts: DataFrame) -> DataFrame:
-    """``key`` and ``score``, the log10 probability of every whole text and its end."""
+    """``key``, ``score``, the log10 probability of every whole text and its end, and ``copies``, the rows that the score sums up."""
     scored = materialize(score_strings(materialize(count_strings(texts), "text-strings")), "string-scores")
     shared = texts.sparkSession.sparkContext.broadcast(common_scores(scored))
 
@@ -209,7 +211,7 @@ def score_texts(texts: DataFrame) -> DataFrame:
 
     asked = texts.select("key", "text").mapInArrow(look_up, "key long, string long, sum double")
     met = asked.join(scored.select("string", "score"), "string", "left")
-    return met.groupBy("key").agg(F.sum(F.coalesce("score", "sum")).alias("score"))
+    return met.groupBy("key").agg(F.sum(F.coalesce("score", "sum")).alias("score"), F.count_if(F.col("string") < 0).alias("copies"))
 
 
 def _packed(group: np.ndarray, columns: list[np.ndarray], names: list[str]) -> pa.RecordBatch:
@@ -297,11 +299,14 @@ def score_documents(documents: DataFrame, learns: Column) -> DataFrame:
 
     Returns ``doc_id``, ``learns``, ``n_tokens``, ``n_known``, ``train_tokens``,
     ``base_score`` and ``score``.  Null and empty texts have only their end to
-    predict.  ``doc_id`` names a document; columns other than it and ``text`` may have any name.
+    predict.  One row per input row, also for those without a ``doc_id``.  Columns
+    other than ``doc_id`` and ``text`` may have any name.
     """
     texts = _texts(documents, learns)
-    found = texts.select("key", "learns").join(score_by_words(texts), "key").join(score_texts(texts), "key")
-    return found.withColumnRenamed("key", "doc_id")
+    found = texts.select("key", "doc_id", "learns").join(score_by_words(texts), "key").join(score_texts(texts), "key")
+    whole = [(F.col(name) / F.col("copies")).cast("long").alias(name) for name in ("n_tokens", "n_known")]
+    parts = [(F.col(name) / F.col("copies")).alias(name) for name in ("base_score", "score")]
+    return found.select("doc_id", "learns", *whole, "train_tokens", *parts)
 
 
 def held_out_scores(spark: SparkSession, folder: str) -> DataFrame:

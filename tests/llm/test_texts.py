@@ -207,6 +207,31 @@ def test_rare_strings_teach_the_text_model(spark, monkeypatch):
     assert found[10] == pytest.approx(found[text_model.COMMON_STRINGS])
 
 
+def test_documents_without_an_id_keep_their_own_results(spark):
+    rng = random.Random(6)
+    say = lambda n: " ".join(f"w{rng.randrange(9999)}" for _ in range(n))
+    shared = say(100)
+    texts = [say(20), f"{say(5)} {shared}", f"{shared} {say(30)}", say(3), f"{say(40)} {shared}", None, "same", "same"]
+    lacking = {0, 1, 2, 6, 7}
+    with_ids = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    without = spark.createDataFrame([(None if i in lacking else i, t) for i, t in enumerate(texts)], "doc_id long, text string").coalesce(1)
+
+    def results(frame, *columns):
+        rows = [tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in frame.select("doc_id", *columns).collect()]
+        return collections.Counter(r[1:] for r in rows), sum(r[0] is None for r in rows)
+
+    scores = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
+    for run, columns in (
+        (lambda f: text_model.score_documents(f, F.lit(True)), scores),
+        (spans.remove_repeated_spans, ("kept", "n_bytes", "n_removed", "n_spans")),
+    ):
+        expected, found = results(run(with_ids), *columns), results(run(without), *columns)
+        assert (found[0], found[1]) == (expected[0], len(lacking))
+    # One of the three documents with the shared passage keeps it.
+    left = passages.remove_repeated_passages(without).collect()
+    assert sorted(r["n_removed"] for r in left) == [0] * 6 + [100, 100]
+
+
 def test_language_of_held_out_documents(spark, data_dir, documents, nothing):
     frame = language.held_out_languages(spark, os.path.join(data_dir, "sf0.01"))
     labels = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet")).select("doc_id", "lang")
