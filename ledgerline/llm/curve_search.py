@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline import tables
-from ledgerline.llm.exact_search import SHARD_ROWS, best_of_groups, contenders, ranked, usable
+from ledgerline.llm.exact_search import SHARD_ROWS, best_of_groups, contenders, ranked, usable, without_repeats
 from ledgerline.workspace import materialize
 
 CURVES = 16
@@ -94,10 +94,10 @@ def nearest_along_curves(vectors: DataFrame, is_query: Column, k: int, windows:
 
     ``vectors`` has ``vec_id`` and ``vector`` without zero vectors; ``is_query``
     picks the queries by ``vec_id``.  A query is no candidate of its own.  Of
-    equal vectors those with the smallest ids come first.  Vectors meet only
-    those with as many components.
+    equal vectors those with the smallest ids come first.  Repeated rows count
+    once.  Vectors meet only those with as many components.
     """
-    vectors = materialize(_placed(vectors), "curve-keys")
+    vectors = materialize(_placed(without_repeats(vectors)), "curve-keys")
     candidates = materialize(contenders(vectors, k), "curve-candidates")
 
     def on_curves(rows: DataFrame) -> DataFrame:

@@ -97,6 +97,17 @@ def usable(vectors: DataFrame, value: Callable[[Column], Column] = lambda x: x)
     return rows.select("vec_id", F.transform("embedding", value).alias("vector"))
 
 
+def without_repeats(vectors: DataFrame) -> DataFrame:
+    """``vectors`` with each pair of ``vec_id`` and ``vector`` once, so that repeated rows take no places among the best.
+
+    Only vectors whose id occurs again are compared; the others stay where they are.
+    """
+    again = vectors.groupBy(F.col("vec_id").alias("again")).count().filter("count > 1").select("again")
+    again = materialize(again, "repeated-ids")
+    same = F.col("vec_id").eqNullSafe(F.col("again"))
+    return vectors.join(again, same, "left_anti").union(vectors.join(again, same, "left_semi").distinct())
+
+
 def contenders(vectors: DataFrame, k: int) -> DataFrame:
     """The rows that can be among the ``k`` best of any query: of equal vectors, those with the ``k + 1`` smallest ids."""
     same = Window.partitionBy(F.xxhash64("vector"), "vector").orderBy("vec_id")
@@ -156,10 +167,10 @@ def largest_products(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
 
     ``vectors`` has ``vec_id`` and ``vector`` as :func:`usable` gives them;
     ``is_query`` picks the queries by ``vec_id``.  A query is no candidate of its
-    own.  Vectors meet only those with as many components.  Scores are exact for
-    whole numbers whose products stay below 2**53.
+    own.  Repeated rows count once.  Vectors meet only those with as many
+    components.  Scores are exact for whole numbers whose products stay below 2**53.
     """
-    vectors = materialize(vectors.withColumn("size", F.size("vector")), "search-vectors")
+    vectors = materialize(without_repeats(vectors).withColumn("size", F.size("vector")), "search-vectors")
     shards = max(LEAST_SHARDS, -(-vectors.count() // SHARD_ROWS))
     home = F.pmod(F.xxhash64("vec_id"), F.lit(shards))
     group = F.struct("size", home.alias("shard"))

@@ -45,6 +45,14 @@ def test_curve_search_finds_nine_tenths(spark):
     assert len(found & wanted) >= 0.9 * len(wanted)
 
 
+def test_repeated_rows_take_no_places(spark):
+    rows = made_up_vectors(600)
+    repeated = spark.createDataFrame(rows + rows[200:500] * 12, SCHEMA)
+    found = exact_search.largest_products(exact_search.usable(repeated), F.col("vec_id") % 100 == 0, 10).collect()
+    wanted = {(i, rank, j) for i, best in expected(rows, 100, 10) for rank, (_, j) in enumerate(best, 1)}
+    assert len(found) == len(wanted) and {(r["query_id"], r["vec_id"]) for r in found} == {(i, j) for i, _, j in wanted}
+
+
 def test_no_vectors(spark):
     vectors = exact_search.usable(spark.createDataFrame([], SCHEMA))
     assert exact_search.largest_products(vectors, F.lit(True), 3).count() == 0
