@@ -99,29 +99,63 @@ def _narrow(schema: T.StructType, paths: Iterable[tuple[str, ...]]) -> T.StructT
     return T.StructType(fields)
 
 
-def _numbers_as_text(text: Column, schema: T.StructType) -> Column:
-    """``text`` with the fractional and exponent numbers of text fields in quotes, so that they keep their digits."""
-    fields = [f for top in schema.fields for f in (top.dataType.fields if isinstance(top.dataType, T.StructType) else [top])]
-    names = sorted({f.name for f in fields if isinstance(f.dataType, T.StringType)})
-    if not names:
-        return text
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once, however often ``use`` refers to it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def _text_fields(schema: T.StructType, row: Column) -> list[tuple[str, Column]]:
+    """Name and value of the text fields of ``row``, those of nested objects included."""
+    found = []
+    for field in schema.fields:
+        if isinstance(field.dataType, T.StructType):
+            found += _text_fields(field.dataType, row[field.name])
+        elif isinstance(field.dataType, T.StringType):
+            found.append((field.name, row[field.name]))
+    return found
+
+
+def _quoted_numbers(text: Column, names: Iterable[str]) -> Column:
+    """``text`` with the numbers of the fields ``names`` in quotes, so that they keep their digits."""
     number = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
-    quoted = F.regexp_replace(text, rf'([{{,]\s*"(?:{"|".join(names)})"\s*:\s*)({number})(?=\s*[,}}])', '$1"$2"')
-    return F.when(text.rlike(r":\s*-?[0-9]+[.eE]"), quoted).otherwise(text)
+    return F.regexp_replace(text, rf'([{{,]\s*"(?:{"|".join(sorted(names))})"\s*:\s*)({number})(?=\s*[,}}])', '$1"$2"')
 
 
-def _payload(value: Column, schema: T.StructType) -> Column:
+def _payload(value: Column, schema: T.StructType, exact_balance: bool) -> Column:
     """The payload as a struct of ``schema``, null unless the whole value is one JSON object.
 
     The text is parsed inside an envelope with a closing mark: text that breaks
-    off, or goes on after the object, keeps the mark from being read.
+    off, or goes on after the object, keeps the mark from being read.  Text that
+    contains a bracket might close the envelope's list by itself, so it must
+    also fit an envelope without a list.
+
+    Parsing changes how fractional numbers in text fields are written.  A payload
+    that may hold one is parsed again with such numbers in quotes.  ``balance``
+    nearly always is such a number or looks like one, so it counts only with
+    ``exact_balance``; its value is the same either way.
     """
     envelope = T.StructType([T.StructField("items", T.ArrayType(schema)), T.StructField("end", T.IntegerType())])
-    text = F.concat(F.lit('{"items":['), _numbers_as_text(value.cast("string"), schema), F.lit('],"end":1}'))
-    parsed = F.from_json(text, envelope, JSON_OPTIONS)
-    # One element and a lambda over it: the parse runs once per row.
-    whole = F.transform(F.array(parsed), lambda p: F.when((p["end"] == 1) & (F.size(p["items"]) == 1), F.get(p["items"], 0)))
-    return F.get(whole, 0)
+    text = value.cast("string")
+
+    def parsed(payload: Column) -> Column:
+        return F.from_json(F.concat(F.lit('{"items":['), payload, F.lit('],"end":1}')), envelope, JSON_OPTIONS)
+
+    def whole(p: Column) -> Column:
+        return F.when((p["end"] == 1) & (F.size(p["items"]) == 1), F.get(p["items"], 0))
+
+    def exact(p: Column) -> Column:
+        fields = _text_fields(schema, F.get(p["items"], 0))
+        rewritten = F.lit(False)
+        for name, field in fields:
+            if name != "balance":
+                rewritten |= field.rlike(r"^-?[0-9]+\.[0-9]+(?:E-?[0-9]+)?\z")
+            elif exact_balance:
+                rewritten |= text.rlike(r'"balance"\s*:\s*-?[0-9]')
+        again = _once(parsed(_quoted_numbers(text, {name for name, _ in fields})), whole)
+        return F.when(F.coalesce(rewritten, F.lit(False)), again).otherwise(whole(p)) if fields else whole(p)
+
+    without_list = F.from_json(F.concat(F.lit('{"value":'), text, F.lit(',"end":1}')), "end int", JSON_OPTIONS)["end"] == 1
+    return F.when(~F.contains(text, F.lit("]")) | without_list, _once(parsed(text), exact))
 
 
 def _state() -> Column:
@@ -153,7 +187,7 @@ def parse(
     """
     columns = list(kind.columns if columns is None else columns)
     schema = _narrow(kind.payload, [kind.fields[c][0] for c in columns])
-    parsed = _payload(F.col("value"), schema)
+    parsed = _payload(F.col("value"), schema, exact_balance="balance" in columns)
     carried = list(keep) + (["value"] if with_state and "value" not in keep else [])
     # The parsed struct leaves a one-element explode (a Generate node).  A filter on
     # decoded columns cannot be pushed below a generator's output, so the optimizer

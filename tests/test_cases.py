@@ -225,7 +225,8 @@ def test_plans_parse_once_without_python(spark, week_messages):
     decoded = decode.decode_transfers(week_messages)
     in_range = transfers.transfers_in_range(decoded, "2025-03-03", "2025-03-09")
     plan = in_range._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("from_json(") == 1
+    # One parse for every payload, and one each for those with number text or a bracket; the filter repeats none.
+    assert plan.count("from_json(") == 3
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     usage = channels.usage_matrix(decode.decode_payments(week_messages))
     plan = usage._jdf.queryExecution().executedPlan().toString()
@@ -308,7 +309,8 @@ def test_top_senders_parse_once_and_share_the_aggregate(spark, week_messages):
     plan = ranked._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert "WindowGroupLimit" in plan
     assert "ReusedExchange" in plan
-    assert plan.count("from_json(") == 1
+    # One parse for every payload, and one each for those with number text or a bracket; the filter repeats none.
+    assert plan.count("from_json(") == 3
 
 
 def test_repeated_messages_same_without_broadcast(spark, week_messages):
@@ -343,6 +345,15 @@ def test_a_payload_cut_anywhere_is_all_null(spark, columns):
     assert all(v is not None for v in decode.parse(good, decode.TRANSFER, columns, keep=()).first())
 
 
+def test_payloads_that_close_the_envelope_are_malformed(spark):
+    # Made-up attempts to end the list or object that payloads are parsed in.
+    values = ['{"pid":"a"}],"end":1,"x":[1', '{"pid":"a"}],"end":1}', '{"pid":"a"},"end":1,"x":{}', '{"pid":"a"}],"end":1,"items":[{"pid":"b"}', '[{"pid":"a"}]']
+    good = ['{"pid":"a","x":[1,{"y":[]}]}', '{"pid":"a","note":"]}],"}', ' {"pid":"a"} ']
+    frame = spark.createDataFrame([(bytearray(v.encode()),) for v in values + good], "value binary")
+    rows = decode.parse(frame, decode.TRANSFER, ["pid"], keep=(), with_state=True).collect()
+    assert [(r["pid"], r["payload_state"]) for r in rows] == [(None, decode.MALFORMED)] * len(values) + [("a", decode.OBJECT)] * len(good)
+
+
 @pytest.mark.parametrize("number", ["25.50", "1e3", "12345678901234567.89", "-0.10", "7"])
 def test_numbers_keep_their_text(spark, number):
     # Made-up payloads; the note holds text that looks like a field.
