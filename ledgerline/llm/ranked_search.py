@@ -15,7 +15,6 @@ blocks' bounds leave a chance.  The best of all segments are merged.
 
 from __future__ import annotations
 
-import itertools
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -32,7 +31,7 @@ TERM = r"([^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+)"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 # A segment ends at whichever comes first; a task holds one at a time.
-SEGMENT_BYTES = 32_000_000
+SEGMENT_BYTES = 16_000_000
 SEGMENT_DOCUMENTS = 65_536
 
 BLOCK_DOCUMENTS = 1024
@@ -55,15 +54,19 @@ def _binary(data: np.ndarray, ends: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(data))])
 
 
-def _segment(number: int, documents: list[tuple[int, list[bytes]]]) -> pa.RecordBatch:
-    """The index rows of some documents: one per term and block, and one that lists the documents."""
+def _numbering() -> defaultdict[bytes, int]:
+    """Numbers for words, counting up from 0 as they are first asked for."""
+    numbers = defaultdict()
+    numbers.default_factory = numbers.__len__
+    return numbers
+
+
+def _segment(number: int, documents: list[tuple[int, np.ndarray]], vocabulary: dict[bytes, int]) -> pa.RecordBatch:
+    """The index rows of some documents (ids and numbered words): one per term and block, and one that lists them."""
     documents = sorted(documents, key=lambda d: (len(d[1]), d[0]))
     lengths = np.array([len(words) for _, words in documents])
-    vocabulary = defaultdict()
-    vocabulary.default_factory = vocabulary.__len__
-    words = itertools.chain.from_iterable(words for _, words in documents)
-    terms = np.fromiter(map(vocabulary.__getitem__, words), np.int64, lengths.sum())
-    pairs, counts = np.unique(terms << 32 | np.repeat(np.arange(len(documents)), lengths), return_counts=True)
+    pairs = np.concatenate([words for _, words in documents]).astype(np.int64) << 32
+    pairs, counts = np.unique(pairs | np.repeat(np.arange(len(documents)), lengths), return_counts=True)
     terms, places = pairs >> 32, pairs & 0xFFFFFFFF
     blocks = places // BLOCK_DOCUMENTS
     starts = np.flatnonzero(np.concatenate([[True], (terms[1:] != terms[:-1]) | (blocks[1:] != blocks[:-1])]))
@@ -98,18 +101,18 @@ def index_documents(documents: DataFrame) -> DataFrame:
     """
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number, held, size = TaskContext.get().partitionId() << 32, [], 0
+        number, held, size, vocabulary = TaskContext.get().partitionId() << 32, [], 0, _numbering()
         for batch in batches:
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 words = text.as_py().translate(_SEPARATED).split()
                 if words:
-                    held.append((doc, words))
+                    held.append((doc, np.fromiter(map(vocabulary.__getitem__, words), np.int32, len(words))))
                     size += len(text.as_buffer())
                 if size >= SEGMENT_BYTES or len(held) == SEGMENT_DOCUMENTS:
-                    yield _segment(number, held)
-                    number, held, size = number + 1, [], 0
+                    yield _segment(number, held, vocabulary)
+                    number, held, size, vocabulary = number + 1, [], 0, _numbering()
         if held:
-            yield _segment(number, held)
+            yield _segment(number, held, vocabulary)
 
     named = documents.filter(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
     # Segments are numbered as they are built, so every reader needs the same build.
