@@ -9,7 +9,7 @@ carries digits beyond the tenth decimal and amounts too large for the decimal.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 EXACT = "decimal(28,10)"
@@ -36,6 +36,12 @@ def total(amount: Column | str) -> Column:
     return _joined(F.sum(exact), F.sum(rest))
 
 
+def total_over(amount: Column | str, window: WindowSpec) -> Column:
+    """As :func:`total`, over the rows of a window."""
+    exact, rest = _parts(amount)
+    return _joined(F.sum(exact).over(window), F.sum(rest).over(window))
+
+
 def partial_total(amount: Column | str, name: str) -> list[Column]:
     """Aggregates that :func:`final_total` later combines across groups: exact sum and rest."""
     exact, rest = _parts(amount)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ledgerline import schemas
 from ledgerline.functions import encoding, money, parsing
-from ledgerline.operators import channels, decode, reconciliation, transfers
+from ledgerline.operators import channels, decode, reconciliation, timelines, transfers
 from ledgerline.sources.documents import DocumentStore
 from ledgerline.sources.topics import Topic, publish, read_topic
 from ledgerline.sources.warehouse import RelationalTable, export_csv, read_csv
@@ -33,6 +33,7 @@ QR_AUDIENCE = "qr_audience"
 VIRTUAL_CARD_AUDIENCE = "virtual_card_audience"
 WAREHOUSE_TRANSFERS = "warehouse_transfers"
 RECONCILIATION = "warehouse_topic_reconciliation"
+NAME_HISTORY = "customer_name_history"
 
 log = logging.getLogger(__name__)
 
@@ -173,3 +174,15 @@ def update_warehouse(spark: SparkSession, topic: Topic, table: RelationalTable,
     flattened = decode.flatten_transfers(messages, keep=("appended", "partition", "offset"))
     updated = materialize(reconciliation.updated_table(table.read(spark, **table.split), flattened), "updated-warehouse")
     target.replace(updated, text_columns=schemas.WAREHOUSE_COLUMNS)
+
+
+def store_name_history(spark: SparkSession, transfer_topic: Topic, payment_topic: Topic, store: DocumentStore) -> None:
+    """Store under which name each customer was known in which period."""
+    place = ("appended", "topic", "partition", "offset")
+
+    def decoded(topic: Topic, decoder, columns: list[str]) -> DataFrame:
+        return decoder(read_topic(spark, topic).withColumnRenamed("timestamp", "appended"), columns, keep=place)
+
+    sent = decoded(transfer_topic, decode.decode_transfers, ["sender_oid", "sender_name", "event_time"])
+    paid = decoded(payment_topic, decode.decode_payments, ["oid", "name", "event_time"])
+    store.replace(timelines.name_history(sent, paid), NAME_HISTORY)

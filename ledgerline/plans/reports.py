@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerline import schemas, tables
 from ledgerline.functions import encoding
-from ledgerline.operators import channels, customers, decode, quality, transfers
+from ledgerline.operators import channels, customers, decode, flows, quality, timelines, transfers
 from ledgerline.plans import jobs
 from ledgerline.sources.documents import DocumentStore
 from ledgerline.sources.topics import Topic, read_topic
@@ -302,6 +302,30 @@ def customer_profiles(spark: SparkSession, folder: str) -> DataFrame:
     return customers.customer_profiles(sent, _payments(spark, folder, ["event_time", "oid"]))
 
 
+_FLOW_COLUMNS = ["event_time", "sender_oid", "sender_iban", "receiver_iban", "amount"]
+
+
+def circular_transfers(spark: SparkSession, folder: str) -> DataFrame:
+    """Transfers whose money returns to the sender within a week through at most four other accounts."""
+    return flows.circular_transfers(_transfers(spark, folder, _FLOW_COLUMNS, keep=("partition", "offset")))
+
+
+def payments_with_last_incoming(spark: SparkSession, folder: str) -> DataFrame:
+    """Every card payment with the latest transfer that its customer had received by then."""
+    sent = _transfers(spark, folder, _FLOW_COLUMNS, keep=("partition", "offset"))
+    return flows.payments_with_last_incoming(_payments(spark, folder, ["oid", "event_time"], keep=("partition", "offset")), sent)
+
+
+def customer_activity_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods in which each customer was active without a pause of more than 30 days."""
+    return timelines.activity_periods(_transfers(spark, folder, ["sender_oid", "event_time"]), _payments(spark, folder, ["oid", "event_time"]))
+
+
+def channel_take_up_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """In which orders customers take up the payment channels, and how common each order is."""
+    return timelines.take_up_orders(_payments(spark, folder, ["oid", "event_time", "ptype"]))
+
+
 # Warehouse ------------------------------------------------------------------------
 
 
@@ -369,6 +393,13 @@ def warehouse_update_from_topic(spark: SparkSession, folder: str) -> DataFrame:
     return target.read(spark)
 
 
+def customer_name_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Under which name each customer was known in which period, as stored by the job."""
+    store = _store(spark, "name-history")
+    jobs.store_name_history(spark, tables.transfer_topic(spark, folder), tables.payment_topic(spark, folder), store)
+    return store.read(spark, jobs.NAME_HISTORY)
+
+
 def transfer_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     """Export flattened transfers as one CSV folder and return the export read back as text."""
     path = new_folder(spark, "transfer-csv")

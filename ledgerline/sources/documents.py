@@ -22,7 +22,7 @@ document database, where only the changed documents are written.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -95,11 +95,19 @@ class DocumentStore:
                 .save()
             )
             return
-        spark = frame.sparkSession
-        earlier = [folder for number, folder in self._versions(spark, collection) if number < batch_id]
-        merged = frame
-        if earlier:
-            previous = spark.read.format(self.format).options(**self.options).load(earlier[-1])
+
+        def merged(previous: DataFrame | None) -> DataFrame:
+            if previous is None:
+                return frame
             same_key = reduce(lambda a, b: a & b, [previous[k].eqNullSafe(frame[k]) for k in key])
-            merged = previous.join(frame, same_key, "left_anti").unionByName(frame)
-        self._write_version(merged, collection, batch_id)
+            return previous.join(frame, same_key, "left_anti").unionByName(frame)
+
+        self.advance(frame.sparkSession, collection, batch_id, merged)
+
+    def advance(
+        self, spark: SparkSession, collection: str, batch_id: int, change: Callable[[DataFrame | None], DataFrame]
+    ) -> None:
+        """Write the version of ``batch_id`` from the one before it (None at first); for collections on files."""
+        earlier = [folder for number, folder in self._versions(spark, collection) if number < batch_id]
+        previous = spark.read.format(self.format).options(**self.options).load(earlier[-1]) if earlier else None
+        self._write_version(change(previous), collection, batch_id)

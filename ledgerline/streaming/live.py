@@ -34,6 +34,7 @@ from ledgerline import schemas
 from ledgerline.functions import money, parsing
 from ledgerline.operators import channels, decode
 from ledgerline.sources.documents import DocumentStore
+from ledgerline.streaming import corrections
 
 DEFAULT_TRIGGER = "15 seconds"
 
@@ -145,9 +146,12 @@ def start_keyed(
     available_now: bool = False,
     state_partitions: int | None = None,
     document_key: str | None = None,
+    transform: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
     """Replace, after every micro-batch, only the documents of the groups that changed.
 
+    With ``transform`` the documents are worked out from the changed groups.
+
     With ``document_key`` the group key (a single column) is copied into that
     column, the store's document id.
     """
@@ -156,15 +160,15 @@ def start_keyed(
     def upsert(batch: DataFrame, batch_id: int) -> None:
         # The merge reads the batch twice (to drop replaced keys and to add the
         # rows); persisting it keeps the stateful aggregation to one run.
-        rows = batch.persist()
+        changed = (transform(batch) if transform else batch).persist()
         try:
-            ids = keys
+            rows, ids = changed, keys
             if document_key:
-                rows = rows.select(F.col(keys[0]).alias(document_key), *batch.columns)
+                rows = rows.select(F.col(keys[0]).alias(document_key), *changed.columns)
                 ids = [document_key]
             store.replace_by_key(rows, collection, ids, batch_id)
         finally:
-            batch.unpersist()
+            changed.unpersist()
 
     writer = aggregate.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     writer = _trigger(writer.foreachBatch(upsert), trigger, available_now)
@@ -172,6 +176,31 @@ def start_keyed(
         return writer.start()
 
 
+def start_corrected_totals(
+    messages: DataFrame,
+    store: DocumentStore,
+    collection: str,
+    checkpoint: str,
+    trigger: str | None = None,
+    available_now: bool = False,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
+    """Keep ``collection`` equal to each bank's totals over the newest message about every transfer.
+
+    The running sums behind it are kept beside the checkpoint.
+    """
+    sums = DocumentStore(f"{checkpoint.rstrip('/')}-sums")
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        store.replace(corrections.advance_totals(batch, batch_id, sums, collection), collection)
+
+    versions = corrections.transfer_versions(messages)
+    writer = versions.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    writer = _trigger(writer.foreachBatch(update), trigger, available_now)
+    with _state_partitions(messages.sparkSession, state_partitions):
+        return writer.start()
+
+
 def start_append(
     rows: DataFrame,
     path: str,

@@ -16,7 +16,7 @@ from ledgerline import tables
 from ledgerline.operators import transfers
 from ledgerline.sources.documents import DocumentStore
 from ledgerline.sources.topics import Topic, read_topic_stream
-from ledgerline.streaming import live
+from ledgerline.streaming import alerts, live
 from ledgerline.workspace import new_folder
 
 # Micro-batch bounds when a stream starts on a backlog: files of a file topic,
@@ -189,3 +189,57 @@ def live_payment_landing(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{work}/landing"
     _run(live.start_append(live.landing_payments(stream), path, f"{work}/checkpoint", available_now=True))
     return spark.read.parquet(path)
+
+
+def live_sender_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """Times at which a customer had made at least five transfers within a day, from the stored alerts."""
+    work = new_folder(spark, "live-bursts")
+    store = DocumentStore(f"{work}/store")
+    stream = _stream(spark, tables.transfer_topic(spark, folder))
+    _run(
+        live.start_keyed(
+            alerts.sender_days(stream),
+            store,
+            "sender_bursts",
+            ["sender_oid", "event_time"],
+            f"{work}/checkpoint",
+            available_now=True,
+            state_partitions=_state_partitions(spark),
+            transform=alerts.sender_bursts,
+        )
+    )
+    return store.read(spark, "sender_bursts")
+
+
+def live_payment_transfer_match(spark: SparkSession, folder: str) -> DataFrame:
+    """Card payments whose customer also sent transfers within a day of them, from the stored matches."""
+    work = new_folder(spark, "live-matches")
+    store = DocumentStore(f"{work}/store")
+    payments = _stream(spark, tables.payment_topic(spark, folder))
+    transfers_sent = _stream(spark, tables.transfer_topic(spark, folder))
+    _run(
+        live.start_keyed(
+            alerts.customer_days(payments, transfers_sent),
+            store,
+            "payment_matches",
+            ["partition", "offset"],
+            f"{work}/checkpoint",
+            available_now=True,
+            state_partitions=_state_partitions(spark),
+            transform=alerts.matched_payments,
+        )
+    )
+    return store.read(spark, "payment_matches")
+
+
+def live_corrected_bank_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Volume and count per receiving bank over the newest message about each transfer, from the stored totals."""
+    work = new_folder(spark, "live-corrected-totals")
+    store = DocumentStore(f"{work}/store")
+    stream = _stream(spark, tables.transfer_topic(spark, folder))
+    _run(
+        live.start_corrected_totals(
+            stream, store, "corrected_totals", f"{work}/checkpoint", available_now=True, state_partitions=_state_partitions(spark)
+        )
+    )
+    return store.read(spark, "corrected_totals")
