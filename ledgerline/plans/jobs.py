@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 
 from ledgerline import schemas
 from ledgerline.functions import encoding, money, parsing
-from ledgerline.operators import channels, decode, reconciliation, timelines, transfers
+from ledgerline.operators import channels, decode, flows, masking, reconciliation, timelines, transfers
 from ledgerline.sources.documents import DocumentStore
 from ledgerline.sources.topics import Topic, publish, read_topic
 from ledgerline.sources.warehouse import RelationalTable, export_csv, read_csv
+from ledgerline.streaming import alerts
 from ledgerline.workspace import materialize
 
 BANK_VOLUME = "bank_volume"
@@ -34,6 +35,9 @@ VIRTUAL_CARD_AUDIENCE = "virtual_card_audience"
 WAREHOUSE_TRANSFERS = "warehouse_transfers"
 RECONCILIATION = "warehouse_topic_reconciliation"
 NAME_HISTORY = "customer_name_history"
+FRAUD_CASES = "fraud_cases"
+MASKED_TRANSFERS = "masked_transfers"
+MASKED_PAYMENTS = "masked_payments"
 
 log = logging.getLogger(__name__)
 
@@ -186,3 +190,38 @@ def store_name_history(spark: SparkSession, transfer_topic: Topic, payment_topic
     sent = decoded(transfer_topic, decode.decode_transfers, ["sender_oid", "sender_name", "event_time"])
     paid = decoded(payment_topic, decode.decode_payments, ["oid", "name", "event_time"])
     store.replace(timelines.name_history(sent, paid), NAME_HISTORY)
+
+
+def fraud_cases(spark: SparkSession, topic: Topic, store: DocumentStore) -> None:
+    """Store three kinds of suspicious behaviour, and how many findings of each there are per customer.
+
+    Money that returns to its sender, bursts of transfers, and days with unusual
+    amounts are collections of their own, under the names of the columns that count them.
+    """
+    messages = read_topic(spark, topic)
+    require_rows(messages, f"topic {topic.name}")
+    flow = ["event_time", "sender_oid", "sender_iban", "receiver_iban", "amount"]
+    findings = {
+        "returned_transfers": flows.circular_transfers(decode.decode_transfers(messages, flow)),
+        "burst_alerts": alerts.sender_bursts(alerts.sender_days(messages)),
+        "unusual_days": transfers.unusual_sender_days(
+            decode.decode_transfers(messages, ["sender_oid", "event_time", "amount"], keep=("value",))
+        ),
+    }
+    found = None
+    for kind, frame in findings.items():
+        store.replace(frame, kind)
+        customers = store.read(spark, kind).select("sender_oid", F.lit(kind).alias("kind"))
+        found = customers if found is None else found.union(customers)
+    counts = [F.count_if(F.col("kind") == kind).alias(kind) for kind in findings]
+    store.replace(found.groupBy("sender_oid").agg(*counts), FRAUD_CASES)
+
+
+def masked_copy(spark: SparkSession, transfer_topic: Topic, payment_topic: Topic, store: DocumentStore, key: bytes) -> None:
+    """Store transfers and card payments for analysts, with every customer's identity replaced by means of ``key``."""
+    kept = [c for c in schemas.TRANSFER_COLUMNS if c not in ("pid", "balance")]
+    sent = decode.decode_transfers(read_topic(spark, transfer_topic), kept)
+    store.replace(masking.masked_transfers(sent, key), MASKED_TRANSFERS)
+    kept = [c for c in schemas.PAYMENT_COLUMNS if c not in ("pid", "balance")]
+    paid = decode.decode_payments(read_topic(spark, payment_topic), kept)
+    store.replace(masking.masked_payments(paid, key), MASKED_PAYMENTS)

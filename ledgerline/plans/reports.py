@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerline import schemas, tables
 from ledgerline.functions import encoding
-from ledgerline.operators import channels, customers, decode, flows, quality, timelines, transfers
+from ledgerline.operators import channels, customers, decode, flows, influence, quality, timelines, transfers
 from ledgerline.plans import jobs
 from ledgerline.sources.documents import DocumentStore
 from ledgerline.sources.topics import Topic, read_topic
@@ -316,6 +316,11 @@ def payments_with_last_incoming(spark: SparkSession, folder: str) -> DataFrame:
     return flows.payments_with_last_incoming(_payments(spark, folder, ["oid", "event_time"], keep=("partition", "offset")), sent)
 
 
+def account_influence(spark: SparkSession, folder: str) -> DataFrame:
+    """How influential each account is in the payment network."""
+    return influence.account_influence(_transfers(spark, folder, ["sender_iban", "receiver_iban", "amount"], keep=("value",)))
+
+
 def customer_activity_periods(spark: SparkSession, folder: str) -> DataFrame:
     """Periods in which each customer was active without a pause of more than 30 days."""
     return timelines.activity_periods(_transfers(spark, folder, ["sender_oid", "event_time"]), _payments(spark, folder, ["oid", "event_time"]))
@@ -393,6 +398,20 @@ def warehouse_update_from_topic(spark: SparkSession, folder: str) -> DataFrame:
     return target.read(spark)
 
 
+def fraud_case_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers to investigate, with the number of findings of each kind, as stored by the job."""
+    store = _store(spark, "fraud-cases")
+    jobs.fraud_cases(spark, tables.transfer_topic(spark, folder), store)
+    return store.read(spark, jobs.FRAUD_CASES)
+
+
+def masked_transfers(spark: SparkSession, folder: str, key: bytes) -> DataFrame:
+    """The transfers of the copy for analysts, as stored by the job."""
+    store = _store(spark, "masked-copy")
+    jobs.masked_copy(spark, tables.transfer_topic(spark, folder), tables.payment_topic(spark, folder), store, key)
+    return store.read(spark, jobs.MASKED_TRANSFERS)
+
+
 def customer_name_history(spark: SparkSession, folder: str) -> DataFrame:
     """Under which name each customer was known in which period, as stored by the job."""
     store = _store(spark, "name-history")

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import hmac
 import itertools
 import os
 from collections import Counter, defaultdict
@@ -11,8 +13,9 @@ import pytest
 from pyspark.sql import functions as F
 
 import model
+from ledgerline import launch
 from ledgerline.operators import flows
-from ledgerline.plans import reports
+from ledgerline.plans import jobs, reports
 from ledgerline.sources.documents import DocumentStore
 from ledgerline.sources.topics import Topic, read_topic_stream
 from ledgerline.streaming import alerts, live
@@ -290,3 +293,61 @@ def test_corrections_move_transfers_between_banks(spark, scratch):
         stream = read_topic_stream(spark, Topic("t", path=path))
         live.start_corrected_totals(stream, store, "totals", f"{scratch}/cp", available_now=True, state_partitions=2).awaitTermination()
         assert {r["bank"]: (r["total_volume"], r["txn_count"]) for r in store.read(spark, "totals").collect()} == wanted
+
+
+def test_account_influence(spark, folder, sent):
+    shares, payloads = defaultdict(Counter), set()
+    for m in sent:
+        source, target, amount = spaceless(m["sender_iban"]), spaceless(m["receiver_iban"]), m["amount"]
+        if None not in (source, target, amount) and source != target and 0 < amount < float("inf") and m["value"] not in payloads:
+            payloads.add(m["value"])
+            shares[source][target] += amount
+    names = {*shares, *(t for targets in shares.values() for t in targets)}
+    wanted = dict.fromkeys(names, 1 / len(names))
+    for _ in range(150):
+        idle = sum(v for name, v in wanted.items() if name not in shares)
+        following = dict.fromkeys(names, (0.15 + 0.85 * idle) / len(names))
+        for source, targets in shares.items():
+            for target, amount in targets.items():
+                following[target] += 0.85 * wanted[source] * amount / targets.total()
+        wanted = following
+    found = dict(collected(reports.account_influence(spark, folder)))
+    assert found.keys() == wanted.keys() and sum(found.values()) == pytest.approx(1)
+    assert all(found[name] == pytest.approx(value, rel=5e-4) for name, value in wanted.items())
+
+
+def test_fraud_cases_count_stored_findings(spark, folder, sent):
+    found = {r["sender_oid"]: r for r in reports.fraud_case_report(spark, folder).collect()}
+    unusual = Counter(r["sender_oid"] for r in reports.unusual_sender_days(spark, folder).collect())
+    for column, wanted in (("returned_transfers", Counter(c[2] for c in circles(sent))), ("burst_alerts", Counter(b[0] for b in bursts(sent))), ("unusual_days", unusual)):
+        assert {oid: r[column] for oid, r in found.items() if r[column]} == wanted
+    assert all(sum(r[1:]) for r in found.values())
+
+
+def test_masked_copy(spark, folder, sent, scratch):
+    key = b"made up for this test, longer than one block of the hash function is"
+    found = {(r["partition"], r["offset"]): r for r in reports.masked_transfers(spark, folder, key).collect()}
+
+    def mask(kind, value):
+        return None if value is None else f"{kind}-" + hmac.new(key, f"{kind}:{value}".encode(), hashlib.sha256).hexdigest()
+
+    assert len(found) == len(sent)
+    for m in sent:
+        r = found[m["partition"], m["offset"]]
+        assert (r["sender_oid"], r["sender_name"], r["receiver_name"]) == (mask("customer", m["sender_oid"]), mask("name", m["sender_name"]), mask("name", m["receiver_name"]))
+        assert r["sender_iban"] == mask("account", spaceless(m["sender_iban"])) and r["receiver_iban"] == mask("account", spaceless(m["receiver_iban"]))
+        assert (r["ptype"], r["receiver_bank"], r["btype"], r["amount"]) == (m["ptype"], m["receiver_bank"], m["btype"], m["amount"])
+
+
+def test_jobs_start_by_command(spark, folder, scratch):
+    found = {(r["job"], r["result"]): r["row_count"] for r in launch.jobs_from_command_line(spark, folder).collect()}
+    assert list(found) == [(job, result) for job, results in launch.RESULTS.items() for result in results]
+    assert found["transfer_batch_report", "bank_volume"] == found["live_bank_totals", "live_bank_totals"] == reports.bank_volume(spark, folder).count()
+    assert found["transfer_batch_report", "last_week_stats"] == 1
+    assert found["channel_segmentation_job", "qr_audience"] == reports.qr_audience(spark, folder).count()
+    assert found["warehouse_migration", "warehouse_transfers"] == len(model.rows(folder, "dwh_transfers"))
+    spark.read.parquet(f"{folder}/payment_messages.parquet").limit(0).write.parquet(f"{scratch}/empty")
+    with pytest.raises(jobs.EmptySourceError):
+        launch.main(["channel_segmentation_job", "--topic", f"{scratch}/empty", "--store", f"{scratch}/store"])
+    with pytest.raises(SystemExit):
+        launch.main(["live_bank_totals", "--topic", f"{scratch}/empty", "--store", f"{scratch}/store"])
