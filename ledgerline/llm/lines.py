@@ -113,6 +113,32 @@ def _near_copies(lines: DataFrame) -> DataFrame:
     return compared.filter(_one_word_apart(F.col("words"), F.col("earlier_words"))).select("place").distinct()
 
 
+def _line_count(text: Column | str) -> Column:
+    return F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit(""))) + 1
+
+
+def _kept_lines(documents: DataFrame) -> DataFrame:
+    """Every row of ``documents`` as ``row``, with the numbers of the lines that it keeps (null for none)."""
+    distinct = materialize(_distinct_lines(documents), "distinct-lines")
+    candidates = materialize(_with_words(documents, _near_candidates(distinct)), "near-lines")
+    kept = distinct.select("place").join(_near_copies(candidates), "place", "left_anti")
+    per_document = kept.groupBy(F.col("place.doc_id").alias("of_doc"), F.col("place.version").alias("of_version")).agg(
+        F.sort_array(F.collect_list("place.line")).alias("kept")
+    )
+    rows = documents.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("version"))
+    same = rows["doc_id"].eqNullSafe(per_document["of_doc"]) & (rows["version"] == per_document["of_version"])
+    return rows.join(per_document, same, "left").select("row", "kept")
+
+
+def _remaining_text() -> Column:
+    """The text of ``row`` with only its ``kept`` lines."""
+    # As the argument of a lambda the split text is worked out once, not for every line.
+    join_kept = lambda lines: F.array_join(F.transform("kept", lambda i: F.get(lines, i)), "\n")
+    some = F.get(F.transform(F.array(F.split("row.text", "\n")), join_kept), 0)
+    whole = F.size("kept") == _line_count("row.text")
+    return F.when(F.col("row.text").isNull() | whole, F.col("row.text")).when(F.col("kept").isNull(), F.lit("")).otherwise(some)
+
+
 def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     """``documents`` with only the lines that repeat no earlier line, exactly or but for one word.
 
@@ -123,23 +149,13 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     ``doc_id`` and ``text`` are one document and keep the same lines.  Other
     columns pass through whatever their names.
     """
-    distinct = materialize(_distinct_lines(documents), "distinct-lines")
-    candidates = materialize(_with_words(documents, _near_candidates(distinct)), "near-lines")
-    kept = distinct.select("place").join(_near_copies(candidates), "place", "left_anti")
-    per_document = kept.groupBy(F.col("place.doc_id").alias("of_doc"), F.col("place.version").alias("of_version")).agg(
-        F.sort_array(F.collect_list("place.line")).alias("kept")
-    )
-    rows = documents.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("version"))
-    same = rows["doc_id"].eqNullSafe(per_document["of_doc"]) & (rows["version"] == per_document["of_version"])
-    with_kept = rows.join(per_document, same, "left").select("row", F.split("row.text", "\n").alias("lines"), "kept")
-    text = F.array_join(F.transform("kept", lambda i: F.get("lines", i)), "\n")
-    text = F.when(F.col("row.text").isNotNull(), F.coalesce(text, F.lit("")))
-    return with_kept.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    return _kept_lines(documents).select(F.col("row").withField("text", _remaining_text()).alias("row")).select("row.*")
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document of ``folder`` with its remaining text, and how many lines were removed."""
-    count = F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit(""))) + 1
-    documents = tables.table(spark, folder, "documents").select("doc_id", "text", count.alias("n_lines"))
-    left = F.when(F.col("text") == "", 0).otherwise(count)
-    return remove_repeated_lines(documents).select("doc_id", "text", "n_lines", (F.col("n_lines") - left).alias("n_removed"))
+    """Every document of ``folder`` with its remaining text, and how many lines were removed (null for null texts)."""
+    kept = _kept_lines(tables.table(spark, folder, "documents").select("doc_id", "text"))
+    removed = F.col("n_lines") - F.coalesce(F.size("kept"), F.lit(0))
+    return kept.select("row.doc_id", _remaining_text().alias("text"), _line_count("row.text").alias("n_lines"), "kept").select(
+        "doc_id", "text", "n_lines", F.when(F.col("n_lines").isNotNull(), removed).alias("n_removed")
+    )

@@ -241,3 +241,13 @@ def test_language_of_held_out_documents(spark, data_dir, documents, nothing):
     assert {(r["lang_pred"], r["score"]) for r in unlabelled.collect()} == {("und", 0.0)}
     assert language.identify(nothing.withColumn("lang", F.lit("en"))).count() == 0
     assert hashlib.sha256(language.cut(b"x" * 300).tobytes()).digest() == hashlib.sha256((b"x" * 300).ljust(512, b"\0")).digest()
+
+
+def test_removed_lines_are_counted(spark, tmp_path):
+    texts = ["one two", "one two\n", "", "\n\n", "one two\nthree", None, "three\nfour\nfour", "three"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    frame.write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r["doc_id"]: tuple(r)[1:] for r in lines.documents_without_repeated_lines(spark, str(tmp_path)).collect()}
+    assert found == {
+        0: ("one two", 1, 0), 1: ("", 2, 1), 2: ("", 1, 0), 3: ("\n\n", 3, 0), 4: ("three", 2, 1), 5: (None, None, None), 6: ("four", 3, 2), 7: ("", 1, 1),
+    }
