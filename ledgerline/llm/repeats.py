@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.words import scramble
+from ledgerline.workspace import materialize
 
 # Anchors and fragments are dealt out by this many bits of the anchor.
 GROUP_BITS = 12
@@ -92,31 +93,32 @@ def _packed_anchors(texts: DataFrame, sequence: Sequence) -> DataFrame:
             if not found:
                 continue
             anchors, starts, counts = (np.concatenate(x) for x in zip(*found, strict=True))
-            docs = np.repeat(batch.column(0).to_numpy(zero_copy_only=False), [len(f[0]) for f in found])
+            sizes = [len(f[0]) for f in found]
+            docs, versions = (np.repeat(batch.column(i).to_numpy(), sizes) for i in (0, 2))
             groups = (anchors >> np.uint64(64 - GROUP_BITS)).astype(np.int32)
             order = np.argsort(groups, kind="stable")
             names, at = np.unique(groups[order], return_index=True)
-            parts = [np.split(x[order], at[1:]) for x in (anchors, docs, starts, counts)] if len(names) else [[]] * 4
+            parts = [np.split(x[order], at[1:]) for x in (anchors, docs, versions, starts, counts)] if len(names) else [[]] * 5
             columns = [pa.array(names, pa.int32()), *(pa.array([p.tobytes() for p in x], pa.binary()) for x in parts)]
-            yield pa.RecordBatch.from_arrays(columns, ["group", "anchors", "docs", "starts", "counts"])
+            yield pa.RecordBatch.from_arrays(columns, ["group", "anchors", "docs", "versions", "starts", "counts"])
 
-    return texts.mapInArrow(pack, "group int, anchors binary, docs binary, starts binary, counts binary")
+    return texts.mapInArrow(pack, "group int, anchors binary, docs binary, versions binary, starts binary, counts binary")
 
 
 def _repeated_anchors(packed: DataFrame, across: bool) -> DataFrame:
     """The fragments whose anchor occurs again (``across``: in another document)."""
 
     def unpack(rows: list[list[bytes]]) -> pa.RecordBatch:
-        kinds = (np.uint64, np.int64, np.int32, np.int32)
-        anchors, docs, starts, counts = (np.frombuffer(b"".join(x), k) for x, k in zip(zip(*rows, strict=True), kinds, strict=True))
+        kinds = (np.uint64, np.int64, np.int32, np.int32, np.int32)
+        anchors, docs, versions, starts, counts = (np.frombuffer(b"".join(x), k) for x, k in zip(zip(*rows, strict=True), kinds, strict=True))
         order = np.argsort(anchors, kind="stable")
-        anchors, docs, starts, counts = anchors[order], docs[order], starts[order], counts[order]
+        anchors, docs, versions, starts, counts = (x[order] for x in (anchors, docs, versions, starts, counts))
         first = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1]]))
         size = np.diff(np.append(first, len(anchors)))
         again = np.minimum.reduceat(docs, first) != np.maximum.reduceat(docs, first) if across else size > 1
         keep = np.repeat(again, size) | (~np.bool_(across) & (counts < 0))
-        columns = [anchors.view(np.int64)[keep], docs[keep], starts[keep], np.abs(counts[keep])]
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["anchor", "doc", "start", "count"])
+        columns = [anchors.view(np.int64)[keep], docs[keep], versions[keep], starts[keep], np.abs(counts[keep])]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["anchor", "doc", "version", "start", "count"])
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group, rows = None, []
@@ -130,7 +132,9 @@ def _repeated_anchors(packed: DataFrame, across: bool) -> DataFrame:
         if rows:
             yield unpack(rows)
 
-    return packed.repartition("group").sortWithinPartitions("group").mapInArrow(find, "anchor long, doc long, start int, count int")
+    return packed.repartition("group").sortWithinPartitions("group").mapInArrow(
+        find, "anchor long, doc long, version int, start int, count int"
+    )
 
 
 def _pieces(texts: DataFrame, wanted: DataFrame, sequence: Sequence) -> DataFrame:
@@ -138,17 +142,18 @@ def _pieces(texts: DataFrame, wanted: DataFrame, sequence: Sequence) -> DataFram
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc, text, listed in zip(batch.column(0), batch.column(1), batch.column(2), strict=True):
+            for doc, text, version, listed in zip(*batch.columns, strict=True):
                 data, starts, ends = sequence.cut(text.as_py())
                 anchors, first, counts = (listed.values.field(i).to_numpy() for i in range(3))
                 last = np.minimum(first + counts + sequence.window - 2, len(ends) - 1)
                 pieces = [data[a:b] for a, b in zip(starts[first].tolist(), ends[last].tolist(), strict=True)]
-                columns = [pa.array(anchors), pa.array(np.full(len(first), doc.as_py(), np.int64)), pa.array(first), pa.array(counts), pa.array(pieces, pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, ["anchor", "doc", "start", "count", "piece"])
+                names = [np.full(len(first), doc.as_py(), np.int64), np.full(len(first), version.as_py(), np.int32)]
+                columns = [pa.array(c) for c in (anchors, *names, first, counts)]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(pieces, pa.binary())], ["anchor", "doc", "version", "start", "count", "piece"])
 
-    listed = wanted.groupBy("doc").agg(F.collect_list(F.struct("anchor", "start", "count")).alias("listed"))
-    joined = texts.join(listed, "doc").select("doc", "text", "listed")
-    return joined.mapInArrow(cut, "anchor long, doc long, start int, count int, piece binary")
+    listed = wanted.groupBy("doc", "version").agg(F.collect_set(F.struct("anchor", "start", "count")).alias("listed"))
+    joined = texts.join(listed, ["doc", "version"]).select("doc", "text", "version", "listed")
+    return joined.mapInArrow(cut, "anchor long, doc long, version int, start int, count int, piece binary")
 
 
 def _solved(pieces: DataFrame, sequence: Sequence) -> DataFrame:
@@ -156,24 +161,24 @@ def _solved(pieces: DataFrame, sequence: Sequence) -> DataFrame:
 
     def solve(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
         table = pa.Table.from_batches(rows)
-        docs, starts, counts = (table.column(i).to_numpy() for i in (1, 2, 3))
-        flags = sequence.repeated(table.column(4).to_pylist(), docs, counts)
+        docs, versions, starts, counts = (table.column(i).to_numpy() for i in (1, 2, 3, 4))
+        flags = sequence.repeated(table.column(5).to_pylist(), docs, counts)
         # A stretch ends where its fragment does.
         owner = np.repeat(np.arange(len(docs)), counts)
         begins = flags & np.concatenate([[True], ~flags[:-1] | (owner[1:] != owner[:-1])])
         ends = flags & np.concatenate([~flags[1:] | (owner[1:] != owner[:-1]), [True]])
         at = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
         first, last = np.flatnonzero(begins), np.flatnonzero(ends)
-        columns = [docs[owner[first]], starts[owner[first]] + at[first], starts[owner[last]] + at[last] + 1]
-        kinds = (pa.int64(), pa.int32(), pa.int32())
-        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["doc", "first", "stop"])
+        columns = [docs[owner[first]], versions[owner[first]], starts[owner[first]] + at[first], starts[owner[last]] + at[last] + 1]
+        kinds = (pa.int64(), pa.int32(), pa.int32(), pa.int32())
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["doc", "version", "first", "stop"])
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, size, anchor = [], 0, None
         for batch in batches:
             anchors = batch.column(0).to_numpy()
             borders = np.flatnonzero(np.concatenate([[len(anchors) > 0 and anchors[0] != anchor], anchors[1:] != anchors[:-1]]))
-            sizes = np.cumsum(batch.column(4).nbytes / max(1, len(anchors)) * np.ones(len(anchors)))
+            sizes = np.cumsum(batch.column(5).nbytes / max(1, len(anchors)) * np.ones(len(anchors)))
             start = 0
             for border in borders.tolist():
                 if size + (sizes[border] - sizes[start]) > SOLVED_BYTES:
@@ -186,23 +191,28 @@ def _solved(pieces: DataFrame, sequence: Sequence) -> DataFrame:
         if sum(map(len, waiting)):
             yield solve(waiting)
 
-    return pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(collect, "doc long, first int, stop int")
+    return pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(collect, "doc long, version int, first int, stop int")
 
 
 def repeated_stretches(documents: DataFrame, sequence: Sequence, across: bool) -> DataFrame:
     """Every text with its repeated windows: ``doc``, ``text``, ``stretches`` (``first`` and ``stop`` window; null for none).
 
     ``across`` leaves out windows that recur in their own document only.  Null
-    texts are empty.  Documents without an id are told apart by their texts.
+    texts are empty.  Documents without an id, and those that share one, are told
+    apart by their texts.  Rows that agree in both count as documents of their own
+    that share an id.
     """
     # Without nulls in the key, both joins below share one exchange of the texts.
     unnamed = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(-(2**63))
     key = F.coalesce(F.col("doc_id").cast("long"), unnamed)
-    texts = documents.select(key.alias("doc"), F.coalesce("text", F.lit("")).alias("text"))
+    shared = materialize(documents.groupBy(key.alias("doc")).count().filter("count > 1").select("doc", F.lit(True).alias("shared")), "shared-ids")
+    texts = documents.select(key.alias("doc"), F.coalesce("text", F.lit("")).alias("text")).join(shared, "doc", "left")
+    # The version is 0 for nearly all documents, so it takes no room in shuffles.
+    texts = texts.select("doc", "text", F.when(F.col("shared"), F.hash("text")).otherwise(0).alias("version"))
     wanted = _repeated_anchors(_packed_anchors(texts, sequence), across)
     solved = _solved(_pieces(texts, wanted, sequence), sequence)
-    listed = solved.groupBy("doc").agg(F.collect_list(F.struct("first", "stop")).alias("stretches"))
-    return texts.join(listed, "doc", "left").select(F.when(F.col("doc") >= LEAST_ID, F.col("doc")).alias("doc"), "text", "stretches")
+    listed = solved.groupBy("doc", "version").agg(F.collect_list(F.struct("first", "stop")).alias("stretches"))
+    return texts.join(listed, ["doc", "version"], "left").select(F.when(F.col("doc") >= LEAST_ID, F.col("doc")).alias("doc"), "text", "stretches")
 
 
 def covered(stretches: pa.Scalar, window: int, size: int) -> np.ndarray:

@@ -251,3 +251,15 @@ def test_removed_lines_are_counted(spark, tmp_path):
     assert found == {
         0: ("one two", 1, 0), 1: ("", 2, 1), 2: ("", 1, 0), 3: ("\n\n", 3, 0), 4: ("three", 2, 1), 5: (None, None, None), 6: ("four", 3, 2), 7: ("", 1, 1),
     }
+
+
+def test_documents_that_share_an_id_keep_their_own_results(spark):
+    rng = random.Random(9)
+    say = lambda n: " ".join(f"w{rng.randrange(9999)}" for _ in range(n))
+    shared, other = say(100), say(100)
+    texts = [(1, f"{shared} {say(9)}"), (2, f"{say(300)} {shared}"), (2, f"{shared} {say(5)}"), (2, "short"), (3, other), (3, other)]
+    frame = spark.createDataFrame(texts, "doc_id long, text string")
+    found = sorted((r["doc_id"], r["n_words"], r["n_removed"]) for r in passages.remove_repeated_passages(frame).collect())
+    assert found == [(1, 109, 0), (2, 1, 0), (2, 105, 100), (2, 400, 100), (3, 100, 0), (3, 100, 0)]
+    cut = sorted((r["doc_id"], r["n_spans"], len(r["kept"])) for r in spans.remove_repeated_spans(frame).collect())
+    assert [c[:2] for c in cut] == [(1, 1), (2, 0), (2, 1), (2, 1), (3, 1), (3, 1)] and cut[-1][2] == cut[-2][2] == 0
