@@ -32,7 +32,7 @@ from ledgerline.workspace import materialize
 GROUP_BITS = 12
 
 # Fragments of several anchors are solved together up to this many bytes.
-SOLVED_BYTES = 8_000_000
+SOLVED_BYTES = 3_000_000
 
 
 # Inside this module numbers below this one stand for null ids, so these come before all others.
