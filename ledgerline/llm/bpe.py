@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex, normalizers, pre_tokenizers
 
 from ledgerline import tables
 
@@ -36,6 +37,8 @@ WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
 RARE = re.compile("[\U00010000-\U0010ffff]")
 
+NEWER_LOWER_CASE = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
+
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 
 # Words whose tokens a worker remembers; the memory is emptied when it is full.
@@ -49,21 +52,28 @@ def byte_alphabet() -> list[str]:
     return [chr(b) if b in printable else chr(next(free)) for b in range(256)]
 
 
-def plain_pattern(pattern: str, last: int) -> re.Pattern:
-    """``pattern`` for the standard library, its letter, number and white-space classes written out up to ``last``.
-
-    Sets that end within the first 65,536 characters are looked up in a table, larger ones range by range.
-    """
-    members: dict[str, list[list[int]]] = {"L": [], "N": []}
+def character_ranges(last: int) -> dict[str, str]:
+    """Letters (``L``), numbers (``N``) and characters that Python does not know yet (``Cn``) up to ``last``, as ranges for a pattern."""
+    members: dict[str, list[list[int]]] = {"L": [], "N": [], "Cn": []}
     for code in range(last + 1):
-        ranges = members.get(unicodedata.category(chr(code))[0])
+        category = unicodedata.category(chr(code))
+        ranges = members.get(category if category == "Cn" else category[0])
         if ranges and ranges[-1][1] == code - 1:
             ranges[-1][1] = code
         elif ranges is not None:
             ranges.append([code, code])
-    for name, ranges in members.items():
-        pattern = pattern.replace(rf"\p{{{name}}}", "".join(f"\\U{a:08x}-\\U{b:08x}" for a, b in ranges))
-    return re.compile(pattern.replace(r"\s", WHITE_SPACE))
+    return {name: "".join(f"\\U{a:08x}-\\U{b:08x}" for a, b in ranges) for name, ranges in members.items()}
+
+
+def plain_patterns(pattern: str, last: int) -> tuple[re.Pattern, re.Pattern]:
+    """``pattern`` for the standard library, its classes written out up to ``last``, and a pattern for characters unknown to Python.
+
+    Sets that end within the first 65,536 characters are looked up in a table, larger ones range by range.
+    """
+    ranges = character_ranges(last)
+    for name in ("L", "N"):
+        pattern = pattern.replace(rf"\p{{{name}}}", ranges[name])
+    return re.compile(pattern.replace(r"\s", WHITE_SPACE)), re.compile(f"[{ranges['Cn']}]")
 
 
 class BytePairCodec:
@@ -77,8 +87,10 @@ class BytePairCodec:
         self.ranks = {pair: rank for rank, pair in enumerate(merges)}
         self.special = {t["content"]: t["id"] for t in definition["added_tokens"]}
         splits = [p for p in definition["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split"]
-        self.common_pieces = plain_pattern(splits[0]["pattern"]["Regex"], 0xFFFF)
-        self.pieces = plain_pattern(splits[0]["pattern"]["Regex"], sys.maxunicode)
+        pattern = splits[0]["pattern"]["Regex"]
+        self.common = plain_patterns(pattern, 0xFFFF)
+        self.all = plain_patterns(pattern, sys.maxunicode)
+        self.newer_splitter = pre_tokenizers.Split(Regex(pattern), "removed", invert=True)
         self.specials = re.compile("(" + "|".join(re.escape(s) for s in sorted(self.special, key=len, reverse=True)) + ")")
         self.alphabet = byte_alphabet()
         self.matcher = ahocorasick.Automaton()
@@ -172,6 +184,17 @@ class BytePairCodec:
         packed = self.words[word] = np.array(self.encode_word(word), np.uint32).tobytes()
         return packed
 
+    def _split(self, text: str) -> list[str]:
+        """The words of ``text`` in lower case."""
+        if text.isascii():
+            return self.common[0].findall(text.lower())
+        pieces, unknown = self.all if RARE.search(text) else self.common
+        if unknown.search(text):
+            # Python's tables lack these characters; those of the tokenizers library are newer.
+            return [word for word, _ in self.newer_splitter.pre_tokenize_str(NEWER_LOWER_CASE.normalize_str(text))]
+        # A capital sigma has one small form here, wherever it stands in a word.
+        return pieces.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
+
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a text; special tokens written in it become their ids."""
         packed = []
@@ -179,11 +202,8 @@ class BytePairCodec:
             if part in self.special:
                 packed.append(np.uint32(self.special[part]).tobytes())
             elif part:
-                # A capital sigma has one small form here, wherever it stands in a word.
-                lower = (part if part.isascii() else unicodedata.normalize("NFC", part).replace("Σ", "σ")).lower()
-                pieces = self.pieces if RARE.search(lower) else self.common_pieces
                 known = self.words.get
-                packed.extend([known(word) or self._packed(word) for word in pieces.findall(lower)])
+                packed.extend([known(word) or self._packed(word) for word in self._split(part)])
         return np.frombuffer(b"".join(packed), np.uint32)
 
     def decode(self, ids: np.ndarray) -> bytes:
@@ -219,10 +239,14 @@ def encode(documents: DataFrame, vocabulary: str) -> DataFrame:
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = load_codec(name)
-        for doc_id, text in _rows(batches):
-            ids = codec.encode(text)
-            row = {"doc_id": [doc_id], "ids": pa.array([ids.astype(np.int32)], pa.list_(pa.int32())), "decoded": [codec.decode(ids).decode()]}
-            yield pa.RecordBatch.from_pydict(row, pa.schema([("doc_id", pa.int64()), ("ids", pa.list_(pa.int32())), ("decoded", pa.string())]))
+        for batch in batches:
+            ids = [codec.encode(text.as_py()) for text in batch.column(1)]
+            columns = [
+                batch.column(0),
+                pa.array([i.astype(np.int32) for i in ids], pa.list_(pa.int32())),
+                pa.array([codec.decode(i).decode() for i in ids], pa.string()),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "decoded"])
 
     return _columns(documents).mapInArrow(convert, "doc_id long, ids array<int>, decoded string")
 
@@ -240,9 +264,9 @@ def digest(documents: DataFrame, vocabulary: str) -> DataFrame:
         numbers = [str(i) for i in range(len(codec.offsets))]
         for batch in batches:
             found: dict[str, list] = {"doc_id": [], "n_tokens": [], "ids_sha256": [], "decoded_sha256": []}
-            for doc_id, text in _rows([batch]):
-                ids = codec.encode(text)
-                found["doc_id"].append(doc_id)
+            for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
+                ids = codec.encode(text.as_py())
+                found["doc_id"].append(doc_id.as_py())
                 found["n_tokens"].append(len(ids))
                 found["ids_sha256"].append(hashlib.sha256(" ".join(map(numbers.__getitem__, ids.tolist())).encode()).hexdigest())
                 found["decoded_sha256"].append(hashlib.sha256(codec.decode(ids)).hexdigest())
@@ -261,12 +285,6 @@ def _columns(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
 
 
-def _rows(batches: Iterator[pa.RecordBatch] | list[pa.RecordBatch]) -> Iterator[tuple[int | None, str]]:
-    for batch in batches:
-        for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
-            yield doc_id.as_py(), text.as_py()
-
-
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts and digests of all documents of ``folder``, by the vocabulary in ``TOKENIZER_DIR``."""
     return digest(tables.table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline import tables
+from ledgerline.workspace import materialize
 
 UNDETERMINED = "und"
 
@@ -144,16 +145,21 @@ def learn(documents: DataFrame, may_learn: Column | None = None) -> LanguageMode
 
     The sample holds at most :data:`TEXTS_PER_LANGUAGE` texts of each language,
     chosen by a hash of the text, with :data:`WINDOWS_PER_TEXT` pieces spread
-    over each text.  Rows without letters teach nothing.
+    over each text.  Equal texts count once, and rows without letters teach nothing.
     """
     usable = F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
     usable = usable if may_learn is None else usable & may_learn
-    chosen = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
+    texts = documents.filter(usable).select("lang", F.xxhash64("text").alias("hash"), "text")
+    # Hashes are spread evenly, so those below a threshold are about twice as many texts as are wanted of a language.
+    share = F.lit(2 * TEXTS_PER_LANGUAGE) / F.approx_count_distinct("hash")
+    shares = materialize(texts.groupBy("lang").agg(share.alias("share")), "language-shares")
     step = F.greatest(F.lit(0), F.length("text") - WINDOW) / F.lit(max(1, WINDOWS_PER_TEXT - 1))
     pieces = [F.substring("text", F.floor(step * i).cast("int") + 1, F.lit(WINDOW)) for i in range(WINDOWS_PER_TEXT)]
+    chosen = Window.partitionBy("lang").orderBy("hash")
     sample = (
-        documents.filter(usable).select("lang", "text").withColumn("at", F.row_number().over(chosen))
-        .filter(F.col("at") <= TEXTS_PER_LANGUAGE).select("lang", "at", F.array_distinct(F.array(*pieces)).alias("pieces"))
+        texts.join(shares, "lang").filter(F.col("hash") / F.lit(2.0**64) + 0.5 <= F.col("share"))
+        .groupBy("lang", "hash").agg(F.min(F.array_distinct(F.array(*pieces))).alias("pieces"))
+        .withColumn("at", F.row_number().over(chosen)).filter(F.col("at") <= TEXTS_PER_LANGUAGE)
         .collect()
     )
     languages = sorted({row["lang"] for row in sample})

@@ -172,6 +172,12 @@ def test_tokens_match_the_tokenizers_library(documents, rows, nothing):
     for _ in range(3000):
         text = "".join(rng.choice([*"abAetTsS'\".1ß éΣσİ<|> ", "<|endoftext|>", "😀"]) for _ in range(rng.randint(0, 40)))
         assert codec.encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    # Every character there is, between letters, also those newer than Python's tables.
+    characters = [chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    for at in range(0, len(characters), 50):
+        text = "".join(f"a{c}b " for c in characters[at : at + 50])
+        if at < 0x32000 or at % 5000 == 0:
+            assert codec.encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
     assert bpe.encode(nothing, path).count() == 0
 
 
