@@ -13,11 +13,12 @@ branch.  Documents find the scores of their strings by a join.  Only those of th
 most common strings, at most a million, are sent to every task to spare the join.
 
 The module also scores texts by single word frequencies, as a base to compare with.
+Words are numbers like the strings are, and are counted and looked up the same way.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline import tables
-from ledgerline.llm.words import running_hash, scramble, stretch_hash, word_bounds
+from ledgerline.llm.words import running_hash, stretch_hash, word_bounds, word_count
 from ledgerline.workspace import materialize
 
 DEPTH = 6
@@ -41,8 +42,8 @@ START, END = 0xFE, 0xFF
 # Every byte but the one for the start can come next.
 SYMBOLS = 255
 
+# The end of a text among words; words themselves are hashes of 63 bits.
 _END_WORD = np.uint64(0x5851F42D4C957F2D)
-GROUPS = 256
 
 
 def plain(text: str) -> np.ndarray:
@@ -61,6 +62,11 @@ def strings(data: np.ndarray) -> np.ndarray:
     return numbers
 
 
+def words(data: np.ndarray) -> np.ndarray:
+    """Every word, and the end, as a number."""
+    return np.append(stretch_hash(running_hash(data), *word_bounds(data)) >> np.uint64(1), _END_WORD)
+
+
 class ContextTrie:
     """Counts of strings of each length, and what they say about the next byte."""
 
@@ -105,7 +111,7 @@ class CommonScores:
     def __init__(self, keys: np.ndarray, scores: np.ndarray) -> None:
         self.shift = np.uint64(64 - max(4, int(2 * len(keys)).bit_length()))
         self.slots = np.full(1 << (64 - int(self.shift)), ~np.uint64(0))
-        self.scores = np.zeros(len(self.slots), np.float32)
+        self.scores = np.zeros(len(self.slots), scores.dtype)
         # Of strings that share a slot only one is found here.
         slots = self._slot(keys)
         self.slots[slots] = keys
@@ -130,8 +136,8 @@ def _texts(documents: DataFrame, learns: Column) -> DataFrame:
     )
 
 
-def count_strings(texts: DataFrame) -> DataFrame:
-    """Every string of the texts and how often those that ``learns`` marks have it: ``string``, ``n``."""
+def count_strings(texts: DataFrame, cut: Callable[[np.ndarray], np.ndarray] = strings) -> DataFrame:
+    """Every string (or word, by ``cut``) of the texts and how often those that ``learns`` marks have it: ``string``, ``n``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         heaps, sizes = {True: [], False: []}, {True: 0, False: 0}
@@ -143,7 +149,7 @@ def count_strings(texts: DataFrame) -> DataFrame:
 
         for batch in batches:
             for text, learns in zip(batch.column(0), batch.column(1).to_pylist(), strict=True):
-                heaps[learns].append(strings(plain(text.as_py())))
+                heaps[learns].append(cut(plain(text.as_py())))
                 sizes[learns] += len(heaps[learns][-1])
                 if sizes[learns] > HEAP:
                     yield counted(learns)
@@ -178,8 +184,8 @@ def score_strings(counted: DataFrame) -> DataFrame:
     return branches.applyInArrow(score, "string long, n long, score double")
 
 
-def common_scores(scored: DataFrame) -> CommonScores:
-    """The scores of the most common strings, at most :data:`COMMON_STRINGS`."""
+def common_scores(scored: DataFrame, kind: type) -> CommonScores:
+    """The scores of the most common strings, at most :data:`COMMON_STRINGS`, held as numbers of type ``kind``."""
     grade = F.floor(8 * F.log2("n"))
     least, held = None, 0
     for row in scored.filter("n > 0").groupBy(grade.alias("grade")).count().orderBy(F.desc("grade")).collect():
@@ -190,18 +196,21 @@ def common_scores(scored: DataFrame) -> CommonScores:
     common = scored.filter((F.col("n") > 0) & (grade >= F.lit(least))).select("string", "score", "n").toArrow()
     # Where two share a slot, the later and more common one is held.
     common = common.sort_by("n")
-    return CommonScores(common.column(0).to_numpy().astype(np.uint64), common.column(1).to_numpy())
+    return CommonScores(common.column(0).to_numpy().astype(np.uint64), common.column(1).to_numpy().astype(kind))
 
 
-def score_texts(texts: DataFrame) -> DataFrame:
-    """``key``, ``score``, the log10 probability of every whole text and its end, and ``copies``, the rows that the score sums up."""
-    scored = materialize(score_strings(materialize(count_strings(texts), "text-strings")), "string-scores")
-    shared = texts.sparkSession.sparkContext.broadcast(common_scores(scored))
+def sum_scores(texts: DataFrame, scored: DataFrame, cut: Callable[[np.ndarray], np.ndarray], kind: type) -> DataFrame:
+    """The summed scores of all strings (or words, by ``cut``) of every text.
+
+    Returns ``key``, ``score``, ``copies``, the rows that the score sums up, and
+    ``unknown``, how many of their strings no learning text has.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(common_scores(scored, kind))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (whole.slice(at, LOOKED_UP) for whole in batches for at in range(0, len(whole), LOOKED_UP)):
             keys = batch.column(0).to_numpy()
-            found = [shared.value.look_up(strings(plain(t.as_py()))) for t in batch.column(1)]
+            found = [shared.value.look_up(cut(plain(t.as_py()))) for t in batch.column(1)]
             rare = np.concatenate([f[1] for f in found]).view(np.int64)
             # The sum of the common ones comes with a negative number in place of a string, which no string matches.
             names = np.concatenate([keys, np.repeat(keys, [len(f[1]) for f in found])])
@@ -210,87 +219,31 @@ def score_texts(texts: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(asked), pa.array(sums)], ["key", "string", "sum"])
 
     asked = texts.select("key", "text").mapInArrow(look_up, "key long, string long, sum double")
-    met = asked.join(scored.select("string", "score"), "string", "left")
-    return met.groupBy("key").agg(F.sum(F.coalesce("score", "sum")).alias("score"), F.count_if(F.col("string") < 0).alias("copies"))
-
-
-def _packed(group: np.ndarray, columns: list[np.ndarray], names: list[str]) -> pa.RecordBatch:
-    """One row per group with the packed values of each column."""
-    order = np.argsort(group, kind="stable")
-    groups, first = np.unique(group[order], return_index=True)
-    parts = [pa.array([p.tobytes() for p in np.split(c[order], first[1:])], pa.binary()) for c in columns]
-    return pa.RecordBatch.from_arrays([pa.array(groups.astype(np.int32)), *parts], ["group", *names])
-
+    met = asked.join(scored.select("string", "score", "n"), "string", "left")
+    score, copies = F.sum(F.coalesce("score", "sum")), F.count_if(F.col("string") < 0)
+    return met.groupBy("key").agg(score.alias("score"), copies.alias("copies"), F.count_if(F.col("n") == 0).alias("unknown"))
 
-def _by_group(frame: DataFrame, kinds: list[type], solve, schema: str) -> DataFrame:
-    """``solve`` applied to the unpacked columns of each ``group``."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group, rows = None, []
-        unpack = lambda: solve(*(np.frombuffer(b"".join(c), k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)))
-        for batch in batches:
-            for name, *row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if rows and name != group:
-                    yield unpack()
-                    rows = []
-                group = name
-                rows.append(row)
-        if rows:
-            yield unpack()
-
-    return frame.repartition("group").sortWithinPartitions("group").mapInArrow(run, schema)
+def score_texts(texts: DataFrame) -> DataFrame:
+    """``key`` and ``score``, the log10 probability of every whole text and its end."""
+    scored = materialize(score_strings(materialize(count_strings(texts), "text-strings")), "string-scores")
+    return sum_scores(texts, scored, strings, np.float32).select("key", (F.col("score") / F.col("copies")).alias("score"))
 
 
 def score_by_words(texts: DataFrame) -> DataFrame:
-    """Word-frequency scores: ``key``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score``.
+    """Word-frequency scores: ``key``, ``n_unknown``, ``train_tokens``, ``word_sum`` and ``share``.
 
-    Words meet their counts in groups of words, packed many to a row, and the
-    parts of each document's sum are then added up in groups of documents.
+    A text's score is ``word_sum`` less ``share`` for each of its tokens.
     """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for text in batch.column(1):
-                data = plain(text.as_py())
-                words = stretch_hash(running_hash(data), *word_bounds(data))
-                found.append(np.unique(np.append(words, _END_WORD), return_counts=True))
-            if found:
-                words, times = (np.concatenate(x) for x in zip(*found, strict=True))
-                sizes = [len(f[0]) for f in found]
-                docs, learns = (np.repeat(batch.column(i).to_numpy(zero_copy_only=False), sizes) for i in (0, 2))
-                columns = [words, docs, np.where(learns, times, -times).astype(np.int32)]
-                yield _packed(scramble(words) % np.uint64(GROUPS), columns, ["words", "docs", "times"])
-
-    def look_up(words: np.ndarray, docs: np.ndarray, times: np.ndarray) -> pa.RecordBatch:
-        _, word = np.unique(words, return_inverse=True)
-        learned = np.bincount(word, np.maximum(times, 0))
-        times = np.abs(times)
-        names, doc = np.unique(docs, return_inverse=True)
-        sums = np.bincount(doc, times * np.log10(learned + 0.1)[word])
-        known = np.bincount(doc, times * (learned > 0)[word]).astype(np.int64)
-        tokens = np.bincount(doc, times).astype(np.int64)
-        found = _packed(scramble(names.view(np.uint64)) % np.uint64(GROUPS), [names, sums, known, tokens], ["docs", "sums", "known", "tokens"])
-        totals = np.zeros((2, len(found)), np.int64)
-        totals[:, 0] = learned.sum(), (learned > 0).sum()
-        return pa.RecordBatch.from_arrays([*found.columns, *map(pa.array, totals)], [*found.schema.names, "learned", "kinds"])
-
-    def add_up(docs: np.ndarray, sums: np.ndarray, known: np.ndarray, tokens: np.ndarray) -> pa.RecordBatch:
-        names, doc = np.unique(docs, return_inverse=True)
-        columns = [np.bincount(doc, c) for c in (sums, known, tokens)]
-        columns = [pa.array(names), pa.array(columns[0]), *(pa.array(c.astype(np.int64)) for c in columns[1:])]
-        return pa.RecordBatch.from_arrays(columns, ["key", "sum", "n_known", "n_tokens"])
-
-    words = texts.select("key", "text", "learns").mapInArrow(count, "group int, words binary, docs binary, times binary")
-    schema = "group int, docs binary, sums binary, known binary, tokens binary, learned long, kinds long"
-    parts = materialize(_by_group(words, [np.uint64, np.int64, np.int32], look_up, schema), "word-scores")
-    totals = parts.agg(F.coalesce(F.sum("learned"), F.lit(0)).alias("learned"), F.coalesce(F.sum("kinds"), F.lit(0)).alias("kinds")).first()
-    kinds = [np.int64, np.float64, np.int64, np.int64]
-    summed = _by_group(parts.drop("learned", "kinds"), kinds, add_up, "key long, sum double, n_known long, n_tokens long")
-    share = float(np.log10(totals["learned"] + 0.1 * (totals["kinds"] + 1)))
+    counted = materialize(count_strings(texts, words), "text-words")
+    totals = counted.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("learned"), F.count_if(F.col("n") > 0).alias("kinds")).first()
+    summed = sum_scores(texts, counted.withColumn("score", F.log10(F.col("n") + 0.1)), words, np.float64)
     return summed.select(
-        "key", "n_tokens", "n_known", F.lit(totals["learned"]).cast("long").alias("train_tokens"),
-        (F.col("sum") - F.col("n_tokens") * share).alias("base_score"),
+        "key",
+        (F.col("unknown") / F.col("copies")).cast("long").alias("n_unknown"),
+        F.lit(totals["learned"]).cast("long").alias("train_tokens"),
+        (F.col("score") / F.col("copies")).alias("word_sum"),
+        F.lit(float(np.log10(totals["learned"] + 0.1 * (totals["kinds"] + 1)))).alias("share"),
     )
 
 
@@ -303,10 +256,11 @@ def score_documents(documents: DataFrame, learns: Column) -> DataFrame:
     other than ``doc_id`` and ``text`` may have any name.
     """
     texts = _texts(documents, learns)
-    found = texts.select("key", "doc_id", "learns").join(score_by_words(texts), "key").join(score_texts(texts), "key")
-    whole = [(F.col(name) / F.col("copies")).cast("long").alias(name) for name in ("n_tokens", "n_known")]
-    parts = [(F.col(name) / F.col("copies")).alias(name) for name in ("base_score", "score")]
-    return found.select("doc_id", "learns", *whole, "train_tokens", *parts)
+    named = texts.select("key", "doc_id", "learns", (word_count("text") + 1).alias("n_tokens"))
+    return named.join(score_by_words(texts), "key").join(score_texts(texts), "key").select(
+        "doc_id", "learns", "n_tokens", (F.col("n_tokens") - F.col("n_unknown")).alias("n_known"), "train_tokens",
+        (F.col("word_sum") - F.col("n_tokens") * F.col("share")).alias("base_score"), "score",
+    )
 
 
 def held_out_scores(spark: SparkSession, folder: str) -> DataFrame:
