@@ -23,11 +23,11 @@ WINDOW_WORDS = 13
 GRAM_WORDS = 5
 
 
-def _grams(text: str) -> np.ndarray:
+def _grams(text: str, length: int) -> np.ndarray:
     words = word_hashes(text)
-    size = max(0, len(words) - GRAM_WORDS + 1)
+    size = max(0, len(words) - length + 1)
     grams = np.zeros(size, np.uint64)
-    for i in range(GRAM_WORDS):
+    for i in range(length):
         grams = scramble(grams + words[i : i + size])
     return grams
 

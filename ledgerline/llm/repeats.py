@@ -12,7 +12,12 @@ anchor is a fragment.  Three steps follow.
 3. A group of fragments is small enough for one task, which finds the repeated
    windows by the method given.
 
-Nothing is sampled: each window lies in exactly one fragment.
+Each window lies in exactly one fragment, and all texts are searched.
+
+A passage that very many texts share would bring all their fragments into one
+group.  A look at some of the texts tells which anchors are that common.  Windows
+with such an anchor skip the three steps: each travels on its own, as a hash, and
+Spark spreads them by it.
 """
 
 from __future__ import annotations
@@ -28,8 +33,15 @@ from pyspark.sql import functions as F
 from ledgerline.llm.words import scramble
 from ledgerline.workspace import materialize
 
-# Anchors and fragments are dealt out by this many bits of the anchor.
-GROUP_BITS = 12
+# Anchors are dealt out into groups of about this many fragments, and into 4,096 groups at least.
+GROUP_FRAGMENTS = 1_000_000
+LEAST_GROUP_BITS = 12
+
+# Anchors of more fragments than this are common; of a large collection, those of more than a millionth of all.
+COMMON_FRAGMENTS = 50_000
+COMMON_SHARE = 1e-6
+# The share of texts that is looked at to find them.
+LOOKED_AT = 1 / 64
 
 # Fragments of several anchors are solved together up to this many bytes.
 SOLVED_BYTES = 3_000_000
@@ -43,17 +55,20 @@ LEAST_ID = -(2**62)
 class Sequence:
     """How texts become sequences, and which windows count as repeated.
 
-    ``grams(text)`` gives one hash per gram; ``cut(text)`` the bytes of the text
-    and the start and end byte of each unit.  ``repeated(pieces, docs, counts)``
+    ``grams(text, size)`` gives one hash for every ``size`` units in a row; ``cut(text)``
+    the bytes of the text and the start and end byte of each unit.  ``repeated(pieces, docs, counts)``
     returns one flag per window for fragments that begin with ``counts`` windows.
     """
 
     window: int
     gram: int
-    grams: Callable[[str], np.ndarray]
+    grams: Callable[[str, int], np.ndarray]
     cut: Callable[[str], tuple[bytes, np.ndarray, np.ndarray]]
     repeated: Callable[[list[bytes], np.ndarray, np.ndarray], np.ndarray]
 
+    def fragments(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        return fragments(self.grams(text, self.gram), self.window - self.gram + 1)
+
 
 def sliding_minimum(values: np.ndarray, span: int) -> np.ndarray:
     """The least of every ``span`` neighbours, by doubling the stretch looked at."""
@@ -84,18 +99,60 @@ def fragments(grams: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray, np.
     return scramble(anchors), starts.astype(np.int32), np.where(nearby, -counts, counts).astype(np.int32)
 
 
-def _packed_anchors(texts: DataFrame, sequence: Sequence) -> DataFrame:
-    """The anchors of all texts, one row per batch and group."""
+def _common_anchors(texts: DataFrame, sequence: Sequence) -> tuple[np.ndarray, int]:
+    """Anchors with too many fragments for one task, about a million at most, and the bits that number the groups of the others."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text in batch.column(0):
+                yield pa.RecordBatch.from_arrays([pa.array(sequence.fragments(text.as_py())[0].view(np.int64))], ["anchor"])
+
+    seen = texts.select("text").sample(LOOKED_AT, seed=0).mapInArrow(find, "anchor long")
+    counted = materialize(seen.groupBy("anchor").count(), "anchors-seen")
+    total = (counted.agg(F.sum("count")).first()[0] or 0) / LOOKED_AT
+    least = max(COMMON_FRAGMENTS, COMMON_SHARE * total) * LOOKED_AT
+    common = counted.filter(F.col("count") > least).select("anchor").toArrow().column(0).to_numpy()
+    return np.sort(common.view(np.uint64)), max(LEAST_GROUP_BITS, int(total / GROUP_FRAGMENTS).bit_length())
+
+
+def _repeated_among_common(texts: DataFrame, sequence: Sequence, common: np.ndarray, across: bool) -> DataFrame:
+    """Repeated windows with a common anchor, each as a stretch of its own."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc, text, version in zip(*batch.columns, strict=True):
+                anchors, starts, counts = sequence.fragments(text.as_py())
+                chosen = np.repeat(np.isin(anchors, common), np.abs(counts))
+                if chosen.any():
+                    first = np.flatnonzero(chosen)
+                    hashes = sequence.grams(text.as_py(), sequence.window)[first].view(np.int64)
+                    names = [np.full(len(first), doc.as_py(), np.int64), np.full(len(first), version.as_py(), np.int32)]
+                    columns = [pa.array(c) for c in (hashes, *names, first.astype(np.int32))]
+                    yield pa.RecordBatch.from_arrays(columns, ["hash", "doc", "version", "first"])
+
+    windows = texts.mapInArrow(find, "hash long, doc long, version int, first int")
+    met = windows.groupBy("hash").agg(F.min("doc").alias("earliest"), F.max("doc").alias("latest"), F.count("*").alias("n"))
+    again = met.filter("earliest < latest" if across else "n > 1")
+    repeated = windows.join(again, "hash").filter(F.col("doc") > F.col("earliest") if across else F.lit(True))
+    return repeated.select("doc", "version", "first", (F.col("first") + 1).alias("stop"))
+
+
+def _packed_anchors(texts: DataFrame, sequence: Sequence, common: np.ndarray, bits: int) -> DataFrame:
+    """The anchors of all texts that are not ``common``, one row per batch and group."""
+
+    def rare(text: str) -> list[np.ndarray]:
+        found = sequence.fragments(text)
+        return [x[~np.isin(found[0], common)] for x in found] if len(common) else found
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [fragments(sequence.grams(t.as_py()), sequence.window - sequence.gram + 1) for t in batch.column(1)]
+            found = [rare(t.as_py()) for t in batch.column(1)]
             if not found:
                 continue
             anchors, starts, counts = (np.concatenate(x) for x in zip(*found, strict=True))
             sizes = [len(f[0]) for f in found]
             docs, versions = (np.repeat(batch.column(i).to_numpy(), sizes) for i in (0, 2))
-            groups = (anchors >> np.uint64(64 - GROUP_BITS)).astype(np.int32)
+            groups = (anchors >> np.uint64(64 - bits)).astype(np.int32)
             order = np.argsort(groups, kind="stable")
             names, at = np.unique(groups[order], return_index=True)
             parts = [np.split(x[order], at[1:]) for x in (anchors, docs, versions, starts, counts)] if len(names) else [[]] * 5
@@ -209,8 +266,11 @@ def repeated_stretches(documents: DataFrame, sequence: Sequence, across: bool) -
     texts = documents.select(key.alias("doc"), F.coalesce("text", F.lit("")).alias("text")).join(shared, "doc", "left")
     # The version is 0 for nearly all documents, so it takes no room in shuffles.
     texts = texts.select("doc", "text", F.when(F.col("shared"), F.hash("text")).otherwise(0).alias("version"))
-    wanted = _repeated_anchors(_packed_anchors(texts, sequence), across)
+    common, bits = _common_anchors(documents.select(F.coalesce("text", F.lit("")).alias("text")), sequence)
+    wanted = _repeated_anchors(_packed_anchors(texts, sequence, common, bits), across)
     solved = _solved(_pieces(texts, wanted, sequence), sequence)
+    if len(common):
+        solved = solved.union(_repeated_among_common(texts, sequence, common, across))
     listed = solved.groupBy("doc", "version").agg(F.collect_list(F.struct("first", "stop")).alias("stretches"))
     return texts.join(listed, ["doc", "version"], "left").select(F.when(F.col("doc") >= LEAST_ID, F.col("doc")).alias("doc"), "text", "stretches")
 

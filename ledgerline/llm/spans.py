@@ -28,8 +28,8 @@ def _hashes(data: bytes, length: int) -> np.ndarray:
     return stretch_hash(running, starts, starts + length)
 
 
-def _grams(text: str) -> np.ndarray:
-    return _hashes(text.encode(), GRAM_BYTES)
+def _grams(text: str, length: int) -> np.ndarray:
+    return _hashes(text.encode(), length)
 
 
 def _cut(text: str) -> tuple[bytes, np.ndarray, np.ndarray]:

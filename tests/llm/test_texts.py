@@ -15,7 +15,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.llm import bpe, language, lines, mixing, near_duplicates, passages, spans, text_model
+from ledgerline.llm import bpe, language, lines, mixing, near_duplicates, passages, repeats, spans, text_model
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, source string, size int, `a b` string"
@@ -50,7 +50,15 @@ def nothing(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
-def test_passages_match_brute_force(documents, rows, nothing):
+@pytest.fixture(params=["grouped", "spread"])
+def anchors(request, monkeypatch):
+    """Windows meet in groups by their anchor, or, where an anchor is common, one by one."""
+    if request.param == "spread":
+        monkeypatch.setattr(repeats, "LOOKED_AT", 1.0)
+        monkeypatch.setattr(repeats, "COMMON_FRAGMENTS", 4)
+
+
+def test_passages_match_brute_force(documents, rows, nothing, anchors):
     found = {r["doc_id"]: r for r in passages.remove_repeated_passages(documents).collect()}
     first = {}
     for doc, text, *_ in rows:
@@ -65,7 +73,7 @@ def test_passages_match_brute_force(documents, rows, nothing):
     assert passages.remove_repeated_passages(nothing).count() == 0
 
 
-def test_spans_match_brute_force(documents, rows, nothing):
+def test_spans_match_brute_force(documents, rows, nothing, anchors):
     found = {r["doc_id"]: r for r in spans.remove_repeated_spans(documents).collect()}
     data = {doc: (text or "").encode() for doc, text, *_ in rows}
     count = collections.Counter(d[i : i + 400] for d in data.values() for i in range(len(d) - 399))
