@@ -194,6 +194,21 @@ def predict(documents: DataFrame, model: LanguageModel) -> DataFrame:
     return kept.mapInArrow(label, schema)
 
 
+def keep_recognised(documents: DataFrame, model: LanguageModel, least_score: float) -> DataFrame:
+    """The rows of ``documents`` in a language of ``model`` that is at least as likely as ``least_score``.
+
+    Columns other than ``text`` may have any name.
+    """
+    at = documents.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [name != UNDETERMINED and score >= least_score for name, score in _predictions(model, batch.column(at))]
+            yield batch.filter(pa.array(found, pa.bool_()))
+
+    return documents.mapInArrow(keep, documents.schema)
+
+
 def _predictions(model: LanguageModel, texts: pa.Array) -> Iterator[tuple[str, float]]:
     for value in texts:
         text = value.as_py()
