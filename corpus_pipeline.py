@@ -22,8 +22,7 @@ LEAST_LANGUAGE_SCORE = 0.4
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in a language that the labelled ones teach; texts without letters and unclear ones go."""
-    known = F.col("lang_pred") != language.UNDETERMINED
-    return language.identify(docs).filter(known & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select(*docs.columns)
+    return language.keep_recognised(docs, language.learn(docs), LEAST_LANGUAGE_SCORE)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
