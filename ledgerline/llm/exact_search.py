@@ -60,9 +60,11 @@ class BallTree:
     def search(self, query_ids: np.ndarray, queries: np.ndarray, known: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the ``k`` best per query, -inf where there are fewer.
 
-        ``known`` is a score that ``k`` vectors elsewhere reach; lower ones aren't looked for.
+        ``known`` is a score that ``k`` vectors elsewhere reach; lower ones are left out.
+        The same two vectors have the same score in every tree.
         """
         ids = np.full((len(queries), k), np.iinfo(np.int64).max)
+        places = np.zeros((len(queries), k), np.int64)
         scores = np.full((len(queries), k), -np.inf)
         lengths = np.sqrt((queries**2).sum(1))
         waiting = [(self.root, np.arange(len(queries)))]
@@ -84,9 +86,13 @@ class BallTree:
             found[query_ids[active][:, None] == self.ids[rows][None]] = -np.inf
             all_scores = np.concatenate([scores[active], found], 1)
             all_ids = np.concatenate([ids[active], np.broadcast_to(self.ids[rows], found.shape)], 1)
+            all_places = np.concatenate([places[active], np.broadcast_to(rows, found.shape)], 1)
             best = np.lexsort((all_ids, -all_scores), axis=1)[:, :k]
             ids[active], scores[active] = np.take_along_axis(all_ids, best, 1), np.take_along_axis(all_scores, best, 1)
-        return ids, scores
+            places[active] = np.take_along_axis(all_places, best, 1)
+        # A matrix product rounds by the shape of its matrices; these sums don't.
+        sums = (queries[:, None] * self.vectors[places]).sum(2)
+        return ids, np.where((scores > -np.inf) & (sums >= known[:, None]), sums, -np.inf)
 
 
 def usable(vectors: DataFrame, value: Callable[[Column], Column] = lambda x: x) -> DataFrame:

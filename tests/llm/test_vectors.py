@@ -45,6 +45,18 @@ def test_curve_search_finds_nine_tenths(spark):
     assert len(found & wanted) >= 0.9 * len(wanted)
 
 
+def test_curve_search_finds_long_vectors_elsewhere(spark):
+    random = np.random.default_rng(1)
+    # Made-up vectors in five directions, those of the last much longer than the others.
+    towards = random.integers(0, 5, 3000)
+    vectors = random.normal(size=(5, 64))[towards] + 0.3 * random.normal(size=(3000, 64))
+    vectors[towards == 4] *= 30
+    rows = [(i, v, "x") for i, v in enumerate(vectors.tolist())]
+    found = curve_search.nearest_along_curves(exact_search.usable(spark.createDataFrame(rows, SCHEMA)), F.col("vec_id") % 20 == 0, 20)
+    found = [(r["query_id"], r["rank"], r["vec_id"]) for r in found.orderBy("query_id", "rank").collect()]
+    assert found == [(i, rank, j) for i, best in expected(rows, 20, 20) for rank, (_, j) in enumerate(best, 1)]
+
+
 def test_repeated_rows_take_no_places(spark):
     rows = made_up_vectors(600)
     repeated = spark.createDataFrame(rows + rows[200:500] * 12, SCHEMA)
