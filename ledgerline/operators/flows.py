@@ -14,8 +14,9 @@ from ledgerline.workspace import materialize
 
 HOUR = 3_600_000_000
 
-# Money counts as returned within this time, after at most five transfers.
+# Money counts as returned within this time, after at most so many transfers.
 RETURN_TIME = 168 * HOUR
+MOST_TRANSFERS = 5
 
 _LEG = ["sender", "first", "started"]
 
@@ -31,21 +32,35 @@ def owners(transfers: DataFrame) -> DataFrame:
     return sent.where("owner is not null and account is not null").distinct()
 
 
-def _longer(paths: DataFrame, legs: DataFrame) -> DataFrame:
+def _week(micros: Column | str) -> Column:
+    return F.floor((F.col(micros) if isinstance(micros, str) else micros) / RETURN_TIME)
+
+
+def _led_on(paths: DataFrame, legs: DataFrame) -> DataFrame:
     """``paths`` continued by one later transfer, with the earliest arrival at each customer.
 
-    Both sides also meet by the week, so a customer with very many transfers is
-    spread over as many tasks as there are weeks.
+    Only customers less busy than the path's first one pass money on.
     """
-    weeks = F.explode(F.sequence(F.floor(F.col("arrived") / RETURN_TIME), F.floor((F.col("started") + RETURN_TIME) / RETURN_TIME)))
-    waiting = paths.select("*", weeks.alias("week")).withColumnRenamed("holder", "payer")
-    moves = legs.select(
-        F.col("sender").alias("payer"), F.floor(F.col("started") / RETURN_TIME).alias("week"), F.col("first").alias("holder"), F.col("started").alias("moved")
-    )
-    in_time = (F.col("moved") > F.col("arrived")) & (F.col("moved") <= F.col("started") + RETURN_TIME)
+    weeks = F.explode(F.sequence(_week("arrived"), _week(F.col("started") + RETURN_TIME)))
+    waiting = paths.where("holder < sender").select("*", weeks.alias("week")).withColumnRenamed("holder", "payer")
+    moves = legs.select(F.col("sender").alias("payer"), _week("started").alias("week"), "holder", F.col("started").alias("moved"))
+    in_time = (F.col("moved") > F.col("arrived")) & (F.col("moved") <= F.col("started") + RETURN_TIME) & (F.col("holder") != F.col("sender"))
     return waiting.join(moves, ["payer", "week"]).where(in_time).groupBy(*_LEG, "holder").agg(F.min("moved").alias("arrived"))
 
 
+def _led_to(paths: DataFrame, legs: DataFrame) -> DataFrame:
+    """``paths`` preceded by one earlier transfer, with its earliest arrival at each path's last customer.
+
+    Only customers less busy than the path's last one pass money on.
+    """
+    weeks = F.explode(F.sequence(_week(F.col("arrived") - RETURN_TIME), _week("started")))
+    following = paths.where("sender < holder").select(
+        F.col("sender").alias("first"), weeks.alias("week"), F.col("started").alias("moved"), "holder", "arrived")
+    moves = legs.select(*_LEG, _week("started").alias("week"))
+    in_time = (F.col("moved") > F.col("started")) & (F.col("arrived") <= F.col("started") + RETURN_TIME) & (F.col("holder") != F.col("sender"))
+    return moves.join(following, ["first", "week"]).where(in_time).groupBy(*_LEG, "holder").agg(F.min("arrived").alias("arrived"))
+
+
 def circular_transfers(transfers: DataFrame) -> DataFrame:
     """Transfers whose money comes back to a customer's accounts within a week, through at most four others.
 
@@ -56,9 +71,10 @@ def circular_transfers(transfers: DataFrame) -> DataFrame:
     starting message: ``hops``, the fewest transfers that bring the money back,
     and ``returned_at``, the earliest time at which any chain does.
 
-    Chains of up to three transfers are built forwards, keeping only the
-    earliest arrival at each customer.  They close with chains of one or two
-    that lead back to the sender, found in one sorted pass per pair of customers.
+    Every chain is put together at the busiest customer that it passes: from the
+    transfers that lead there and those that lead on, back to the sender, found in
+    one sorted pass per pair of customers.  Both parts pass less busy customers
+    only, so what a very busy one receives is never paired with all that it sends.
     """
     known = transfers.where("event_time is not null and sender_oid is not null and sender_iban is not null and receiver_iban is not null")
     sent = materialize(
@@ -68,25 +84,35 @@ def circular_transfers(transfers: DataFrame) -> DataFrame:
     )
     owned = materialize(sent.select(F.col("sender").alias("owner"), F.col("from_account").alias("account")).distinct(), "account-owners")
     received = sent.join(owned, "account").withColumnRenamed("owner", "first")
-    legs = materialize(received.select(*_LEG).distinct(), "customer-transfers")
-
-    one = legs.select(*_LEG, F.col("first").alias("holder"), F.col("started").alias("arrived"))
-    two = materialize(_longer(one, legs), "two-transfers")
-    three = _longer(two, legs)
-    paths = [one.withColumn("length", F.lit(1)), two.withColumn("length", F.lit(2)), three.withColumn("length", F.lit(3))]
-    # A path that closes a chain starts where the other ends, and ends where that one started.
-    asking = paths[0].union(paths[1]).union(paths[2]).select(
-        *_LEG, "length", F.col("sender").alias("home"), "holder", F.col("arrived").alias("at"), F.lit(None).cast("long").alias("back"))
+    moves = materialize(received.where("sender != first").select(*_LEG).distinct(), "customer-transfers")
+
+    # Customers are ordered by how many pairs of an incoming and an outgoing transfer they have. One without can't be in a chain.
+    busy = moves.groupBy(F.col("sender").alias("id")).agg(F.count("*").alias("sends"))
+    busy = busy.join(moves.groupBy(F.col("first").alias("id")).agg(F.count("*").alias("receives")), "id")
+    busy = materialize(busy.select("id", F.struct((F.col("sends") * F.col("receives")).alias("pairs"), "id").alias("customer")), "busy-customers")
+    for end in ("sender", "first"):
+        moves = moves.join(busy.select(F.col("id").alias(end), F.col("customer").alias(f"{end}_customer")), end)
+    legs = moves.select(F.col("sender_customer").alias("sender"), F.col("first_customer").alias("first"), "started")
+    legs = materialize(legs.select("*", F.col("first").alias("holder"), F.col("started").alias("arrived")), "ranked-transfers")
+
+    leading_there, leading_on = [legs], [legs]
+    for _ in range(MOST_TRANSFERS - 2):
+        leading_there.append(materialize(_led_to(leading_there[-1], legs), "paths-there"))
+        leading_on.append(materialize(_led_on(leading_on[-1], legs), "paths-on"))
     nothing = [F.lit(None).cast(legs.schema[name].dataType).alias(name) for name in _LEG]
-    closing = paths[0].union(paths[1]).select(
-        *nothing, "length", F.col("holder").alias("home"), F.col("sender").alias("holder"), F.col("started").alias("at"), F.col("arrived").alias("back"))
+    together = None
+    for length, (there, on) in enumerate(zip(leading_there, leading_on, strict=True), 1):
+        asking = there.select(*_LEG, F.lit(length).alias("length"), F.col("sender").alias("home"), "holder", F.col("arrived").alias("at"), F.lit(None).cast("long").alias("back"))
+        closing = on.select(*nothing, F.lit(length).alias("length"), F.col("holder").alias("home"), F.col("sender").alias("holder"), F.col("started").alias("at"), F.col("arrived").alias("back"))
+        together = asking.union(closing) if together is None else together.union(asking).union(closing)
     later = Window.partitionBy("home", "holder").orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, -1)
-    backs = [F.min(F.when(F.col("length") == n, F.col("back"))).over(later).alias(f"back_{n}") for n in (1, 2)]
-    found = asking.union(closing).select("*", *backs).where("started is not null")
-    ends = F.array(*(F.struct((F.col("length") + n).alias("hops"), F.col(f"back_{n}").alias("returned")) for n in (1, 2)))
-    returned = found.select(*_LEG, F.inline(ends)).where(F.col("returned") <= F.col("started") + RETURN_TIME)
+    lengths = range(1, MOST_TRANSFERS)
+    backs = [F.min(F.when(F.col("length") == n, F.col("back"))).over(later).alias(f"back_{n}") for n in lengths]
+    found = together.select("*", *backs).where("started is not null")
+    ends = F.array(*(F.struct((F.col("length") + n).alias("hops"), F.col(f"back_{n}").alias("returned")) for n in lengths))
+    returned = found.select(*_LEG, F.inline(ends)).where((F.col("returned") <= F.col("started") + RETURN_TIME) & (F.col("hops") <= MOST_TRANSFERS))
     best = [F.min("hops").alias("hops"), F.min("returned").alias("returned")]
-    returned = returned.groupBy(*_LEG).agg(*best)
+    returned = returned.groupBy(F.col("sender.id").alias("sender"), F.col("first.id").alias("first"), "started").agg(*best)
 
     own = owned.withColumnRenamed("owner", "sender")
     starts = received.join(own, ["sender", "account"], "left_anti").join(returned, _LEG)

@@ -124,6 +124,23 @@ def test_circles_among_few_busy_customers(spark):
     assert flows.circular_transfers(frame.limit(0)).count() == 0
 
 
+def test_a_busy_customers_transfers_are_not_paired(spark, monkeypatch):
+    start, size, stored = dt.datetime(2025, 1, 1, tzinfo=model.UTC), 600, []
+    # Made-up transfers: every customer pays the hub, which later pays each of them.
+    there = [(0, i, f"c{i}", f"c{i}", "hub", start + dt.timedelta(minutes=i), 1.0) for i in range(size)]
+    back = [(1, i, "hub", "hub", f"c{i}", start + dt.timedelta(minutes=size + i), 1.0) for i in range(size)]
+    schema = "partition int, offset long, sender_oid string, sender_iban string, receiver_iban string, event_time timestamp, amount double"
+
+    def counted(frame, purpose, materialize=flows.materialize):
+        stored.append(materialize(frame, purpose))
+        return stored[-1]
+
+    monkeypatch.setattr(flows, "materialize", counted)
+    found = collected(flows.circular_transfers(spark.createDataFrame(there + back, schema)))
+    assert_same(found, [(0, i, f"c{i}", micros(m[5]), 1.0, 2, micros(back[i][5])) for i, m in enumerate(there)])
+    assert max(table.count() for table in stored) <= 2 * size
+
+
 def test_payments_with_last_incoming(spark, folder, sent, paid):
     accounts, received = defaultdict(set), defaultdict(list)
     for m in sent:
