@@ -92,27 +92,30 @@ def circular_transfers(transfers: DataFrame) -> DataFrame:
     busy = materialize(busy.select("id", F.struct((F.col("sends") * F.col("receives")).alias("pairs"), "id").alias("customer")), "busy-customers")
     for end in ("sender", "first"):
         moves = moves.join(busy.select(F.col("id").alias(end), F.col("customer").alias(f"{end}_customer")), end)
-    legs = moves.select(F.col("sender_customer").alias("sender"), F.col("first_customer").alias("first"), "started")
-    legs = materialize(legs.select("*", F.col("first").alias("holder"), F.col("started").alias("arrived")), "ranked-transfers")
+    legs = materialize(moves.select(F.col("sender_customer").alias("sender"), F.col("first_customer").alias("first"), "started"), "ranked-transfers")
+    legs = legs.select("*", F.col("first").alias("holder"), F.col("started").alias("arrived"))
 
     leading_there, leading_on = [legs], [legs]
     for _ in range(MOST_TRANSFERS - 2):
         leading_there.append(materialize(_led_to(leading_there[-1], legs), "paths-there"))
         leading_on.append(materialize(_led_on(leading_on[-1], legs), "paths-on"))
-    nothing = [F.lit(None).cast(legs.schema[name].dataType).alias(name) for name in _LEG]
     together = None
     for length, (there, on) in enumerate(zip(leading_there, leading_on, strict=True), 1):
-        asking = there.select(*_LEG, F.lit(length).alias("length"), F.col("sender").alias("home"), "holder", F.col("arrived").alias("at"), F.lit(None).cast("long").alias("back"))
-        closing = on.select(*nothing, F.lit(length).alias("length"), F.col("holder").alias("home"), F.col("sender").alias("holder"), F.col("started").alias("at"), F.col("arrived").alias("back"))
+        asking = there.select(
+            F.col("sender.id").alias("home"), F.col("holder.id").alias("holder"), F.col("arrived").alias("at"), F.lit(length).alias("length"),
+            F.col("first.id").alias("first"), "started", F.lit(None).cast("long").alias("back"))
+        closing = on.select(
+            F.col("holder.id").alias("home"), F.col("sender.id").alias("holder"), F.col("started").alias("at"), F.lit(length).alias("length"),
+            F.lit(None).cast("string").alias("first"), F.lit(None).cast("long").alias("started"), F.col("arrived").alias("back"))
         together = asking.union(closing) if together is None else together.union(asking).union(closing)
     later = Window.partitionBy("home", "holder").orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, -1)
     lengths = range(1, MOST_TRANSFERS)
     backs = [F.min(F.when(F.col("length") == n, F.col("back"))).over(later).alias(f"back_{n}") for n in lengths]
     found = together.select("*", *backs).where("started is not null")
     ends = F.array(*(F.struct((F.col("length") + n).alias("hops"), F.col(f"back_{n}").alias("returned")) for n in lengths))
-    returned = found.select(*_LEG, F.inline(ends)).where((F.col("returned") <= F.col("started") + RETURN_TIME) & (F.col("hops") <= MOST_TRANSFERS))
+    returned = found.select(F.col("home").alias("sender"), "first", "started", F.inline(ends)).where((F.col("returned") <= F.col("started") + RETURN_TIME) & (F.col("hops") <= MOST_TRANSFERS))
     best = [F.min("hops").alias("hops"), F.min("returned").alias("returned")]
-    returned = returned.groupBy(F.col("sender.id").alias("sender"), F.col("first.id").alias("first"), "started").agg(*best)
+    returned = materialize(returned.groupBy(*_LEG).agg(*best), "returned-transfers")
 
     own = owned.withColumnRenamed("owner", "sender")
     starts = received.join(own, ["sender", "account"], "left_anti").join(returned, _LEG)

@@ -28,7 +28,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.workspace import finished_outputs, remove_folder
+from ledgerline.workspace import finished_outputs, remove_folder, short_lived_shuffles
 
 KEPT_VERSIONS = 2
 
@@ -56,7 +56,8 @@ class DocumentStore:
 
     def _write_version(self, frame: DataFrame, collection: str, number: int) -> None:
         folder = f"{self._path(collection)}/version-{number}-{uuid.uuid4().hex}"
-        frame.write.format(self.format).options(**self.options).save(folder)
+        with short_lived_shuffles(frame.sparkSession):
+            frame.write.format(self.format).options(**self.options).save(folder)
         written = self._written.setdefault(collection, [])
         written.append(folder)
         while len(written) > KEPT_VERSIONS:

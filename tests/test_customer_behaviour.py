@@ -20,6 +20,7 @@ from ledgerline.sources.documents import DocumentStore
 from ledgerline.sources.topics import Topic, read_topic_stream
 from ledgerline.streaming import alerts, live
 from ledgerline.streaming import reports as live_reports
+from ledgerline.workspace import materialize
 
 DAY = dt.timedelta(days=1)
 WEEK = 7 * DAY
@@ -333,6 +334,20 @@ def test_account_influence(spark, folder, sent):
     assert all(found[name] == pytest.approx(value, rel=5e-4) for name, value in wanted.items())
 
 
+def test_stored_steps_leave_no_shuffle_files(spark, scratch):
+    blocks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+
+    def shuffle_files():
+        return {name for name in blocks.getAllFiles().mkString("\n").split("\n") if "/shuffle_" in name}
+
+    before = shuffle_files()
+    grouped = spark.range(10_000).groupBy((F.col("id") % 100).alias("key")).count()
+    materialize(grouped)
+    DocumentStore(scratch).replace(grouped, "grouped")
+    assert shuffle_files() <= before
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "false"
+
+
 def test_fraud_cases_count_stored_findings(spark, folder, sent):
     found = {r["sender_oid"]: r for r in reports.fraud_case_report(spark, folder).collect()}
     unusual = Counter(r["sender_oid"] for r in reports.unusual_sender_days(spark, folder).collect())
