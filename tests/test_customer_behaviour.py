@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 import model
 from ledgerline import launch
-from ledgerline.operators import flows
+from ledgerline.operators import flows, influence
 from ledgerline.plans import jobs, reports
 from ledgerline.sources.documents import DocumentStore
 from ledgerline.sources.topics import Topic, read_topic_stream
@@ -334,6 +334,25 @@ def test_account_influence(spark, folder, sent):
     assert all(found[name] == pytest.approx(value, rel=5e-4) for name, value in wanted.items())
 
 
+def test_only_senders_are_ranked_again_and_again(spark, monkeypatch):
+    stored = defaultdict(list)
+
+    def counted(frame, purpose, materialize=influence.materialize):
+        stored[purpose].append(materialize(frame, purpose))
+        return stored[purpose][-1]
+
+    monkeypatch.setattr(influence, "materialize", counted)
+    # Made-up transfers: two accounts pay each other, and one of them pays many that send nothing.
+    rows = [("a", "b", 50.0, b"1"), ("b", "a", 50.0, b"2"), *(("a", f"c{i}", 1.0, f"c{i}".encode()) for i in range(50))]
+    found = dict(collected(influence.account_influence(spark.createDataFrame(rows, "sender_iban string, receiver_iban string, amount double, value binary"))))
+    # a = 1 + 0.85 b and b = 1 + 0.85 a / 2; each c = 1 + 0.85 a / 100
+    a = 1.85 / (1 - 0.85**2 / 2)
+    wanted = {"a": a, "b": 1 + 0.425 * a, **{f"c{i}": 1 + 0.0085 * a for i in range(50)}}
+    assert found == {name: pytest.approx(value / sum(wanted.values()), rel=5e-4) for name, value in wanted.items()}
+    repeated = [table for tables in stored.values() if len(tables) > 1 for table in tables]
+    assert repeated and all(table.count() == 2 for table in repeated)
+
+
 def test_stored_steps_leave_no_shuffle_files(spark, scratch):
     blocks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
 
